@@ -1,20 +1,21 @@
-"""Reference SQL of the queries whose result plain SQL can state.
+"""Collects the reference SQL of every query that plain SQL can state.
 
-Each query's SQL lives in ``sql/<query>.sql`` beside this module and is
-written for DuckDB over views named after the input tables.  Tests run it
-and compare with the Spark result.
+Each ``<QUERY>_SQL`` constant in the ``*_sql`` modules beside the plans is
+DuckDB SQL over views named after the input tables; tests run it and compare
+its rows with the Spark query of the same name.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+from tidemark.plans import backtest_sql, features_sql, prices_sql, runs_sql, universe_sql
+
+SQL_MODULES = (prices_sql, features_sql, universe_sql, backtest_sql, runs_sql)
 
 
 def oracle_queries() -> dict[str, str]:
-    folder = resources.files("tidemark.plans") / "sql"
     out: dict[str, str] = {}
-    if folder.is_dir():
-        for item in sorted(folder.iterdir(), key=lambda p: p.name):
-            if item.name.endswith(".sql"):
-                out[item.name[:-4]] = item.read_text()
+    for module in SQL_MODULES:
+        for name, value in vars(module).items():
+            if name.endswith("_SQL") and isinstance(value, str) and name.isupper():
+                out[name[: -len("_SQL")].lower()] = value
     return out
