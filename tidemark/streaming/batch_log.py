@@ -1,0 +1,55 @@
+"""Tables maintained by a stream as a log of per-micro-batch changes.
+
+Each micro-batch writes its changed rows under ``<root>/batch_id=<N>``,
+overwriting that one folder, so a replayed batch rewrites the same rows and
+is applied exactly once.  Readers take, for every key, the row of the latest
+batch that touched it (merge on read).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH = "batch_id"
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Overwrite the changes of one micro-batch (idempotent on replay)."""
+    df.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
+
+
+def read_log(spark: SparkSession, root: str) -> DataFrame | None:
+    """All batches of a log with their ``batch_id``; None before the first batch."""
+    try:
+        return spark.read.parquet(root)
+    except AnalysisException as err:
+        cond = err.getCondition() if hasattr(err, "getCondition") else None
+        if cond in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA") or "Path does not exist" in str(err):
+            return None
+        raise
+
+
+def latest_rows(log: DataFrame, keys: Sequence[str], upto_batch: int | None = None) -> DataFrame:
+    """For each key, the row written by the latest batch (up to ``upto_batch``)."""
+    if upto_batch is not None:
+        log = log.where(F.col(BATCH) <= upto_batch)
+    values = [c for c in log.columns if c not in (*keys, BATCH)]
+    best = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
+    return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def latest_groups(log: DataFrame, refreshed: DataFrame, group_keys: Sequence[str], upto_batch: int | None = None) -> DataFrame:
+    """Rows of each group from the latest batch that refreshed the group.
+
+    ``refreshed`` lists ``(group_keys, batch_id)`` for every refresh, so a group
+    whose latest refresh produced no rows correctly yields no rows.
+    """
+    if upto_batch is not None:
+        refreshed = refreshed.where(F.col(BATCH) <= upto_batch)
+    last = refreshed.groupBy(*group_keys).agg(F.max(BATCH).alias(BATCH))
+    columns = [c for c in log.columns if c != BATCH]
+    return log.join(last, [*group_keys, BATCH], "left_semi").select(*columns)
