@@ -3,33 +3,56 @@
 A window ``partitionBy(g).orderBy(x)`` sends a whole group to one task.  When
 a group can hold a large share of all rows (one model's scores, one watch
 list's lines), this module computes the same running totals with a
-range-partitioned, two-level prefix sum instead:
+two-level prefix sum instead:
 
-1. range-partition the rows on ``(group, order)``; partitions then hold
-   consecutive, non-overlapping slices of each group's order;
-2. total every (partition, group) slice - a table of at most
-   partitions x groups rows - and prefix-sum those totals per group;
-3. prefix-sum within each slice and add the slice's offset.
+1. cut the order column into slices at fixed quantile bounds (computed once,
+   so every consumer of the slicing agrees), so each slice holds a
+   contiguous stretch of every group's order;
+2. total every (group, slice) pair - a table of at most groups x slices
+   rows - and prefix-sum those totals per group;
+3. prefix-sum within each (group, slice) and add the slice's offset.
 
-Each task sorts one balanced slice; no task ever holds a whole group.
+Each task sorts one balanced (group, slice) stretch; no task ever holds a
+whole group, however skewed the groups are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "_slice"
+_SLICE = "_slice"
+_ORDER = "_order_value"
 
 
-def _slices(df: DataFrame, num_slices: int | None) -> int:
+def _num_slices(df: DataFrame, num_slices: int | None) -> int:
     if num_slices:
         return num_slices
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
+def slice_by_order(df: DataFrame, order_col: str, num_slices: int, relative_error: float = 0.001) -> DataFrame:
+    """Add ``_slice``: a slice number that never decreases as ``order_col`` grows.
+
+    The slice bounds are approximate quantiles of the order column, so slices
+    are balanced; the assignment is a deterministic binary search.
+    """
+    numeric = df.withColumn(_ORDER, F.col(order_col).cast("double"))
+    probs = [i / num_slices for i in range(1, num_slices)]
+    bounds = numeric.approxQuantile(_ORDER, probs, relative_error) if probs else []
+    splits = sorted({b for b in bounds if b is not None and not math.isnan(b) and not math.isinf(b)})
+    if not splits:
+        return numeric.withColumn(_SLICE, F.lit(0.0)).drop(_ORDER)
+    bucketizer = Bucketizer(
+        splits=[-math.inf, *splits, math.inf], inputCol=_ORDER, outputCol=_SLICE, handleInvalid="keep"
+    )
+    return bucketizer.transform(numeric).drop(_ORDER)
+
+
 def running_totals(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -41,25 +64,21 @@ def running_totals(
     """Add ``<v>_before`` for each value column: its sum over rows of the same
     group that come earlier in ``order_col`` order.
 
-    ``order_col`` must be unique within a group (aggregate ties first).  With
-    ``inclusive`` the current row is counted too.  Rows keep all their columns.
+    ``order_col`` must be numeric, non-null and unique within a group
+    (aggregate ties first).  With ``inclusive`` the current row is counted
+    too.  Rows keep all their columns.
     """
-    n = _slices(df, num_slices)
-    sliced = df.repartitionByRange(n, *[F.col(g) for g in group_cols], F.col(order_col)).withColumn(
-        _PART, F.spark_partition_id()
-    )
-    totals = sliced.groupBy(_PART, *group_cols).agg(*[F.sum(v).alias(v) for v in value_cols])
-    prior_slices = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    sliced = slice_by_order(df, order_col, _num_slices(df, num_slices))
+    totals = sliced.groupBy(_SLICE, *group_cols).agg(*[F.sum(v).alias(v) for v in value_cols])
+    prior = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        _PART, *group_cols,
-        *[F.coalesce(F.sum(v).over(prior_slices), F.lit(0)).alias(f"{v}_offset") for v in value_cols],
+        _SLICE, *group_cols,
+        *[F.coalesce(F.sum(v).over(prior), F.lit(0)).alias(f"{v}_offset") for v in value_cols],
     )
     end = Window.currentRow if inclusive else -1
-    within = Window.partitionBy(_PART, *group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
-    local = sliced.withColumns(
-        {f"{v}_local": F.coalesce(F.sum(v).over(within), F.lit(0)) for v in value_cols}
-    )
-    joined = local.join(offsets, on=[_PART, *group_cols], how="inner")
+    within = Window.partitionBy(_SLICE, *group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
+    local = sliced.withColumns({f"{v}_local": F.coalesce(F.sum(v).over(within), F.lit(0)) for v in value_cols})
+    joined = local.join(offsets, on=[_SLICE, *group_cols], how="inner")
     return joined.select(
         *df.columns,
         *[(F.col(f"{v}_offset") + F.col(f"{v}_local")).alias(f"{v}_before") for v in value_cols],
