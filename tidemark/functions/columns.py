@@ -9,9 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space at either end of a string.  Spark's ``trim`` only removes
-# the ASCII space, so tabs and wide spaces need a regular expression.
-_EDGE_WHITE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
+# The Unicode White_Space code points: tab to carriage return, space, next
+# line, no-break space, Ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.  Spark's ``trim`` only removes the ASCII space.
+WHITE_SPACE_CODE_POINTS = (
+    [*range(0x0009, 0x000E), 0x0020, 0x0085, 0x00A0, 0x1680, *range(0x2000, 0x200B),
+     0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+WHITE_SPACE = "".join(chr(c) for c in WHITE_SPACE_CODE_POINTS)
 
 
 def col_of(c: str | Column) -> Column:
@@ -19,8 +25,11 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip_white_space(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space (spaces, tabs, ...)."""
-    return F.regexp_replace(col_of(c), _EDGE_WHITE_SPACE, "")
+    """Remove leading and trailing Unicode white space (spaces, tabs, ...).
+
+    A character-set trim, not a regular expression: it scans only the ends.
+    """
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def normalize_ticker(c: str | Column) -> Column:

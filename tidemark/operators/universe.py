@@ -22,7 +22,9 @@ def kept_lines(lines: DataFrame) -> DataFrame:
 
     Returns ``list_id, line_no, ticker`` (upper case), repeats included.
     """
-    text = strip_white_space(F.regexp_replace(F.col("line"), r"^\x{FEFF}", ""))
+    line = F.col("line")
+    without_bom = F.when(line.startswith("\ufeff"), F.substring(line, 2, 1 << 30)).otherwise(line)
+    text = strip_white_space(without_bom)
     cleaned = lines.select("list_id", "line_no", text.alias("t"))
     return cleaned.where((F.col("t") != "") & ~F.col("t").startswith("#")).select(
         "list_id", "line_no", F.upper("t").alias("ticker")

@@ -38,7 +38,12 @@ def materialized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, test, _ = split.train_test(features(spark, data_dir))
+    """The crossover rule on the test side.
+
+    The feature table is stored once: the split probe and every consumer of
+    the predictions then read it instead of recomputing the windows.
+    """
+    _, test, _ = split.train_test(materialized_features(spark, data_dir))
     return models.predict_baseline(test)
 
 
