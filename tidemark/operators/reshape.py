@@ -20,6 +20,25 @@ from pyspark.sql.types import StructType
 from tidemark.sources.prices import PRICE_COLUMNS, VALUE_COLUMNS
 
 
+def resolve_date_column(frame: DataFrame) -> str:
+    """The bar-date column of a vendor frame: ``date``, else ``datetime``, else the first column."""
+    names = {normalize_field_name(c): c for c in frame.columns}
+    for wanted in ("date", "datetime"):
+        if wanted in names:
+            return names[wanted]
+    return frame.columns[0]
+
+
+def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
+    """Bag union aligned by column name; columns absent from a frame are null."""
+    if not frames:
+        raise ValueError("nothing to union")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def normalize_field_name(name: str) -> str:
     """'Adj Close' -> 'adj_close': trimmed, lower-cased, spaces to underscores."""
     return name.strip().lower().replace(" ", "_")
@@ -37,15 +56,18 @@ def _group(ticker: str, getters: dict[str, Column]) -> Column:
     return F.struct(F.lit(ticker.strip().upper()).alias("ticker"), *values)
 
 
-def unpivot_wide_prices(wide: DataFrame, date_col: str = "date", tickers: Sequence[str] | None = None) -> DataFrame:
+def unpivot_wide_prices(wide: DataFrame, date_col: str | None = None, tickers: Sequence[str] | None = None) -> DataFrame:
     """Long price rows (date, ticker, open, high, low, close, adj_close, volume).
 
+    The date column is ``date_col`` or, by default, the one
+    :func:`resolve_date_column` finds; its values are truncated to dates.
     Groups with a null close (ticker absent that day) are dropped.  A flat
     frame (no struct columns) holds the fields of a single ticker, named in
     ``tickers``.
     """
+    date_col = date_col or resolve_date_column(wide)
     known = set(VALUE_COLUMNS)
-    structs = [f for f in wide.schema.fields if isinstance(f.dataType, StructType)]
+    structs = [f for f in wide.schema.fields if isinstance(f.dataType, StructType) and f.name != date_col]
     groups: list[Column] = []
     if not structs:
         if tickers is None or len(tickers) != 1:
@@ -69,5 +91,5 @@ def unpivot_wide_prices(wide: DataFrame, date_col: str = "date", tickers: Sequen
                 groups.append(_group(t, getters))
         else:
             raise ValueError("no header level of the wide frame holds tickers")
-    long = wide.select(F.col(date_col).cast("date").alias("date"), F.inline(F.array(*groups)))
+    long = wide.select(F.to_date(F.col(f"`{date_col}`")).alias("date"), F.inline(F.array(*groups)))
     return long.where(F.col("close").isNotNull()).select(*PRICE_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,25 +89,31 @@ SUMMARY_TABLES = {
 def run_summary(run_files: DataFrame, output_dir: str, only_timestamped: bool = False) -> DataFrame:
     """Summary job: write the four cross-run tables as CSV and count their rows.
 
-    Missing, empty or unreadable files simply contribute no rows.  Returns one
-    row per result kind with its row count and distinct runs (zeros for a
-    kind with no readable file).
+    Missing, empty or unreadable files simply contribute no rows.  The four
+    tables are independent, so their jobs are submitted together and Spark
+    schedules them side by side.  Returns one row per result kind with its
+    row count and distinct runs (zeros for a kind with no readable file).
     """
     lg = RunLogs.of(run_files, only_timestamped)
     spark = run_files.sparkSession
-    counts = []
-    for kind, name in SUMMARY_TABLES.items():
+
+    def write_and_count(kind: str) -> DataFrame:
+        path = f"{output_dir}/{SUMMARY_TABLES[kind]}"
         table = lg.table(kind)
-        write_report_csv(table, f"{output_dir}/{name}")
-        stored = spark.read.schema(table.schema).option("header", True).csv(f"{output_dir}/{name}")
-        counts.append(stored.agg(
+        write_report_csv(table, path)
+        stored = spark.read.schema(table.schema).option("header", True).csv(path)
+        counted = stored.agg(
             F.lit(kind).alias("result_kind"),
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("run_id").alias("runs"),
-        ))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
+        )
+        return spark.createDataFrame(counted.collect(), counted.schema)
+
+    with ThreadPoolExecutor(max_workers=len(SUMMARY_TABLES)) as pool:
+        parts = list(pool.map(write_and_count, SUMMARY_TABLES))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
