@@ -335,6 +335,21 @@ def benchmark_runtime_by_ticker_count(benchmarks: DataFrame) -> DataFrame:
     )
 
 
+def benchmark_throughput(benchmarks: DataFrame) -> DataFrame:
+    """Feature-job throughput (rows per second) per engine, partition count and
+    ticker count: the mean over cells with a positive runtime and known rows,
+    and the fastest cell."""
+    rate = F.when((F.col("runtime_seconds") > 0) & F.col("rows").isNotNull(),
+                  F.col("rows") / F.col("runtime_seconds"))
+    return benchmarks.select("engine", "partitions", "ticker_count", rate.alias("rps")).groupBy(
+        "engine", "partitions", "ticker_count"
+    ).agg(
+        F.avg("rps").alias("mean_rows_per_second"),
+        F.max("rps").alias("best_rows_per_second"),
+        F.count("rps").alias("cells"),
+    )
+
+
 def hourly_rate(rate_card: DataFrame, instance_type: str, region: str) -> float:
     """The hourly price of one (instance type, region); exactly one row must match."""
     rows = rate_card.where(

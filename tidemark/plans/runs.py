@@ -150,6 +150,10 @@ def benchmark_runtime_by_ticker_count(spark: SparkSession, data_dir: str) -> Dat
     return rn.benchmark_runtime_by_ticker_count(logs(spark, data_dir).table("benchmark"))
 
 
+def benchmark_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rn.benchmark_throughput(logs(spark, data_dir).table("benchmark"))
+
+
 def estimate_run_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return rn.estimate_run_cost(logs(spark, data_dir).table("stage"), read_table(spark, data_dir, RATE_CARD))
 

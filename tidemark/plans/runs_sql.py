@@ -225,6 +225,13 @@ SELECT strategy, ticker_limit, avg(cumulative_return) AS mean_cumulative_return,
        avg(sharpe_ratio) AS mean_sharpe_ratio, avg(max_drawdown) AS mean_max_drawdown, count(*) AS rows
 FROM table_backtest WHERE ticker_limit IS NOT NULL GROUP BY strategy, ticker_limit"""
 
+BENCHMARK_THROUGHPUT_SQL = f"""{with_tables('benchmark')}
+SELECT engine, partitions, ticker_count, avg(rps) AS mean_rows_per_second, max(rps) AS best_rows_per_second,
+       count(rps) AS cells
+FROM (SELECT *, CASE WHEN runtime_seconds > 0 AND rows IS NOT NULL THEN rows / runtime_seconds END AS rps
+      FROM table_benchmark)
+GROUP BY engine, partitions, ticker_count"""
+
 RATE = "(SELECT hourly_usd FROM rate_card WHERE instance_type = 'gp.large' AND region = 'north-1')"
 
 ESTIMATE_RUN_COST_SQL = f"""{with_tables('stage')}
