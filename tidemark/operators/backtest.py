@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import nan_to_null
+from tidemark.operators.ranking import running_totals
 from tidemark.sources.prices import require_columns
 
 DEFAULT_COST_RATE = 0.001
@@ -332,8 +333,8 @@ def cost_sensitivity_sweep(
 def model_leaderboard(report: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:
     """Rank models by the model strategy's Sharpe ratio; ties share a rank.
 
-    The report holds two rows per model, so the ranking window covers a
-    table whose size is the number of models.
+    rank = 1 + the number of models with a strictly greater Sharpe ratio,
+    computed with the sliced running totals rather than one global window.
     """
     model_rows = report.where(F.col("strategy") == MODEL_STRATEGY).select(
         *keys, "sharpe_ratio", "cumulative_return"
@@ -341,9 +342,13 @@ def model_leaderboard(report: DataFrame, keys: Sequence[str] = ("model",)) -> Da
     hold = report.where(F.col("strategy") == BUY_HOLD_STRATEGY).select(
         *keys, F.col("cumulative_return").alias("_hold")
     )
-    ranked = model_rows.join(hold, list(keys), "left").withColumn(
-        "rank", F.rank().over(Window.orderBy(F.col("sharpe_ratio").desc())).cast("long")
+    per_value = model_rows.groupBy(F.negative("sharpe_ratio").alias("_neg_sharpe")).agg(
+        F.count(F.lit(1)).alias("_models")
     )
+    ranks = running_totals(per_value, [], "_neg_sharpe", ["_models"]).select(
+        F.negative("_neg_sharpe").alias("sharpe_ratio"), (F.col("_models_before") + 1).alias("rank")
+    )
+    ranked = model_rows.join(hold, list(keys), "left").join(ranks, "sharpe_ratio", "left")
     return ranked.select(
         *keys, "rank", "sharpe_ratio", "cumulative_return",
         (F.col("cumulative_return") - F.col("_hold")).alias("excess_return"),

@@ -70,6 +70,7 @@ def running_totals(
     """
     sliced = slice_by_order(df, order_col, _num_slices(df, num_slices))
     totals = sliced.groupBy(_SLICE, *group_cols).agg(*[F.sum(v).alias(v) for v in value_cols])
+    # At most (groups x slices) rows; without groups, at most ``num_slices`` rows in one window.
     prior = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         _SLICE, *group_cols,

@@ -13,10 +13,10 @@ from tidemark.operators.features import (
     crossover_signal, forward_return_expr, ma_name, moving_average_expr, panel_window,
 )
 from tidemark.operators.features import daily_returns as daily_return_rows
-from tidemark.plans.models import baseline_test_predictions
+from tidemark.plans.models import baseline_test_predictions, store_predictions
 from tidemark.plans.prices import panel
 from tidemark.sources.prices import PRICE_COLUMNS, require_columns, write_report_csv
-from tidemark.sources.tables import SIGNALS, read_table, shared_work_dir
+from tidemark.sources.tables import SIGNALS, ensure_checkpoint_dir, read_table, shared_work_dir
 
 
 def signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +95,17 @@ def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the 5/20 crossover did against equal-weight buy-and-hold after costs
-    on the test side (split 2024-01-01)."""
-    preds = baseline_test_predictions(spark, data_dir).withColumn("model", F.lit("baseline"))
-    report = bt.backtest_report(preds)
-    return report.drop("model")
+    on the test side (split 2024-01-01).
+
+    As in the training-then-backtest workflow, the baseline's predictions are
+    stored partitioned by model and the backtest reads the stored copy.
+    """
+    out = shared_work_dir(spark, "crossover")
+    store_predictions(baseline_test_predictions(spark, data_dir).withColumn("model", F.lit("baseline")),
+                      f"{out}/predictions")
+    report = run_backtest(spark.read.parquet(f"{out}/predictions"), f"{out}/backtest_metrics",
+                          f"{out}/equity_curve")
+    return spark.read.schema(report.schema).option("header", True).csv(f"{out}/backtest_metrics").drop("model")
 
 
 def ticker_level_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +117,11 @@ def cost_sensitivity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bt.model_leaderboard(bt.backtest_report(signals(spark, data_dir)))
+    """Models ranked by risk-adjusted return; the (two rows per model) report is
+    stored once because the ranking reads it three times."""
+    ensure_checkpoint_dir(spark)
+    report = bt.backtest_report(signals(spark, data_dir)).checkpoint(eager=True)
+    return bt.model_leaderboard(report)
 
 
 def evaluate_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,12 @@ def evaluate_predictions(predictions: DataFrame, split_date: dt.date, keys=("mod
     )
 
 
+def store_predictions(predictions: DataFrame, path: str) -> None:
+    """Write predictions partitioned by model, replacing only the models present."""
+    (predictions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("model").parquet(path))
+
+
 def run_training(
     spark: SparkSession,
     feature_table: DataFrame,
@@ -116,8 +122,7 @@ def run_training(
     all_preds = scored[0]
     for df in scored[1:]:
         all_preds = all_preds.unionByName(df)
-    (all_preds.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("model").parquet(predictions_path))
+    store_predictions(all_preds, predictions_path)
     stored = spark.read.parquet(predictions_path).where(F.col("model").isin(*which))
     evaluated = evaluate_predictions(stored, cut)
     stamped = evaluated.withColumn(
