@@ -4,19 +4,24 @@ A batch is every bar line whose arrival (``received_at``) falls on one UTC
 calendar day.  Batches are applied in day order; each commit merges one or
 more pending days into the stored table and records the last day applied.
 
-Layout under the store root (all written with Spark):
-
-* ``snapshots/version=<k>/`` - the whole table after commit ``k``, keeping
-  each key's winning bar time and arrival so later lines rank correctly;
-* ``commits/version=<k>/`` - one row ``(version, last_day)``.  Spark's
-  output committer publishes the file only when the write succeeds, so a
-  commit is either visible whole or absent.
-
-Restart reads the greatest visible commit and resumes with the next day.  A
-stop between a snapshot and its commit simply redoes that commit.  The
+The table is stored copy-on-write by month of the bar date, so a commit
+rewrites only the months its lines touch (the current month plus the months
+of late or restated bars), not the whole table:
+
+* ``data/version=<k>/month=<yyyy-MM>/`` - the rows of the months commit ``k``
+  rewrote, keeping each key's winning bar time and arrival so that later
+  lines rank correctly;
+* ``commits/version=<k>/`` - the manifest of commit ``k``: one row per month
+  ``(version, last_day, month, data_version)`` naming the commit whose data
+  holds that month.  Spark's output committer publishes the file only when
+  the write succeeds, so a commit is either visible whole or absent.
+
+Restart reads the greatest visible commit and resumes with the next day; a
+stop between the data write and the manifest simply redoes that commit.  The
 merge is a maximum under a total order, so replaying an applied day changes
 nothing and applying several days in one commit equals applying them one by
-one.
+one.  Manifests and the list of pending days are bounded by the calendar,
+not by the data.
 """
 
 from __future__ import annotations
@@ -33,6 +38,8 @@ from tidemark.streaming.batch_log import read_log
 
 STORED_COLUMNS = ["date", "ticker", "bar_time", "received_at", *VALUE_COLUMNS]
 MICROS_PER_DAY = 86_400_000_000
+EMPTY_PRICES = ("date date, ticker string, open double, high double, low double, close double, "
+                "adj_close double, volume double")
 
 
 def arrival_day(received_at: Column) -> Column:
@@ -40,15 +47,33 @@ def arrival_day(received_at: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(received_at) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def last_commit(spark: SparkSession, store_root: str) -> tuple[int, dt.date | None]:
-    """``(version, last_day)`` of the latest visible commit; ``(0, None)`` when empty."""
-    commits = read_log(spark, f"{store_root}/commits")
-    if commits is None:
-        return 0, None
-    row = commits.orderBy(F.col("version").desc()).select("version", "last_day").first()
-    if row is None:
-        return 0, None
-    return int(row["version"]), dt.date.fromisoformat(str(row["last_day"]))
+def month_of(date: Column) -> Column:
+    return F.date_format(date, "yyyy-MM")
+
+
+class Manifest:
+    """The latest commit: its version, last applied day and month -> data version."""
+
+    def __init__(self, version: int, last_day: dt.date | None, months: dict[str, int]):
+        self.version = version
+        self.last_day = last_day
+        self.months = months
+
+    @classmethod
+    def latest(cls, spark: SparkSession, store_root: str) -> "Manifest":
+        commits = read_log(spark, f"{store_root}/commits")
+        if commits is None:
+            return cls(0, None, {})
+        top = commits.agg(F.max("version")).first()[0]
+        if top is None:
+            return cls(0, None, {})
+        rows = commits.where(F.col("version") == top).select("last_day", "month", "data_version").collect()
+        last_day = dt.date.fromisoformat(rows[0]["last_day"]) if rows else None
+        return cls(int(top), last_day, {r["month"]: int(r["data_version"]) for r in rows if r["month"]})
+
+    def paths(self, store_root: str, months=None) -> list[str]:
+        chosen = self.months if months is None else {m: self.months[m] for m in months if m in self.months}
+        return [f"{store_root}/data/version={v}/month={m}" for m, v in sorted(chosen.items())]
 
 
 def reduce_to_winners(lines: DataFrame) -> DataFrame:
@@ -57,31 +82,48 @@ def reduce_to_winners(lines: DataFrame) -> DataFrame:
     return win.select("date", "ticker", *[F.col(f"w.{c}").alias(c) for c in WINNER_ORDER])
 
 
-def stored_table(spark: SparkSession, store_root: str, version: int | None = None) -> DataFrame | None:
-    if version is None:
-        version, _ = last_commit(spark, store_root)
-    if version == 0:
-        return None
-    return spark.read.parquet(f"{store_root}/snapshots/version={version}")
+def last_commit(spark: SparkSession, store_root: str) -> tuple[int, dt.date | None]:
+    """``(version, last_day)`` of the latest visible commit; ``(0, None)`` when empty."""
+    m = Manifest.latest(spark, store_root)
+    return m.version, m.last_day
+
+
+def arrivals_between(bars: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Lines that arrived on UTC days ``first_day..last_day``.
+
+    A plain range on ``received_at`` reaches the Parquet scan, so files and
+    row groups of other days are skipped.
+    """
+    start = dt.datetime.combine(first_day, dt.time(), tzinfo=dt.timezone.utc)
+    end = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+    return bars.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
 
 
 def apply_days(
-    spark: SparkSession, bars: DataFrame, store_root: str, first_day: dt.date, last_day: dt.date
-) -> int:
-    """Merge the batches of ``first_day..last_day`` and commit; returns the new version."""
-    version, _ = last_commit(spark, store_root)
-    day = arrival_day(F.col("received_at"))
-    batch = accepted_lines(bars.where((day >= F.lit(first_day)) & (day <= F.lit(last_day))))
-    candidates = reduce_to_winners(batch).select(*STORED_COLUMNS)
-    current = stored_table(spark, store_root, version)
-    if current is not None:
-        candidates = current.select(*STORED_COLUMNS).unionByName(candidates)
-    merged = reduce_to_winners(candidates).select(*STORED_COLUMNS)
-    new_version = version + 1
-    merged.write.mode("overwrite").parquet(f"{store_root}/snapshots/version={new_version}")
-    spark.createDataFrame([(new_version, last_day.isoformat())], "version long, last_day string").coalesce(1) \
+    spark: SparkSession, bars: DataFrame, store_root: str, first_day: dt.date, last_day: dt.date,
+    manifest: Manifest | None = None,
+) -> Manifest:
+    """Merge the batches of ``first_day..last_day``, rewriting only the months they
+    touch, and commit; returns the new manifest."""
+    manifest = manifest or Manifest.latest(spark, store_root)
+    batch = reduce_to_winners(accepted_lines(arrivals_between(bars, first_day, last_day)))
+    batch = batch.select(*STORED_COLUMNS).withColumn("month", month_of(F.col("date")))
+    touched = [r["month"] for r in batch.select("month").distinct().collect()]
+    candidates = batch
+    current_paths = manifest.paths(store_root, touched)
+    if current_paths:
+        current = spark.read.parquet(*current_paths).select(*STORED_COLUMNS)
+        candidates = candidates.unionByName(current.withColumn("month", month_of(F.col("date"))))
+    new_version = manifest.version + 1
+    merged = reduce_to_winners(candidates).withColumn("month", month_of(F.col("date")))
+    # Rebalance by month: few, evenly sized files per month directory.
+    (merged.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
+     .parquet(f"{store_root}/data/version={new_version}"))
+    months = {**manifest.months, **{m: new_version for m in touched}}
+    rows = [(new_version, last_day.isoformat(), m, v) for m, v in sorted(months.items())]
+    spark.createDataFrame(rows, "version long, last_day string, month string, data_version long").coalesce(1) \
         .write.mode("overwrite").parquet(f"{store_root}/commits/version={new_version}")
-    return new_version
+    return Manifest(new_version, last_day, months)
 
 
 def upsert_daily_batches(
@@ -95,12 +137,12 @@ def upsert_daily_batches(
 
     ``days_per_commit`` groups consecutive pending days into one commit (a
     catch-up after downtime); ``max_commits`` stops early, as a scheduler's
-    time budget would.  Returns the number of commits made.  The list of
-    pending days is bounded by the calendar, not by the data.
+    time budget would.  Returns the number of commits made.
     """
-    _, done = last_commit(spark, store_root)
+    manifest = Manifest.latest(spark, store_root)
+    done = manifest.last_day
     day = arrival_day(F.col("received_at"))
-    pending = bars.select(day.alias("day")).distinct()
+    pending = bars.select(day.alias("day")).where(F.col("day").isNotNull()).distinct()
     if done is not None:
         pending = pending.where(F.col("day") > F.lit(done))
     days = [r["day"] for r in pending.orderBy("day").collect()]
@@ -109,18 +151,17 @@ def upsert_daily_batches(
         if max_commits is not None and commits >= max_commits:
             break
         chunk = days[i:i + days_per_commit]
-        apply_days(spark, bars, store_root, chunk[0], chunk[-1])
+        manifest = apply_days(spark, bars, store_root, chunk[0], chunk[-1], manifest)
         commits += 1
     return commits
 
 
 def read_stored_prices(spark: SparkSession, store_root: str) -> DataFrame:
     """The stored clean price table at its latest commit."""
-    current = stored_table(spark, store_root)
-    if current is None:
-        return spark.createDataFrame([], "date date, ticker string, open double, high double, low double, "
-                                         "close double, adj_close double, volume double")
-    return current.select(*PRICE_COLUMNS)
+    paths = Manifest.latest(spark, store_root).paths(store_root)
+    if not paths:
+        return spark.createDataFrame([], EMPTY_PRICES)
+    return spark.read.parquet(*paths).select(*PRICE_COLUMNS)
 
 
 def incremental_price_upsert(spark: SparkSession, data_dir: str, days_per_commit: int = 366) -> DataFrame:
