@@ -1,21 +1,56 @@
 """Position ledger maintained while scored signals stream in, in any order.
 
-Each micro-batch stores its cleaned signals in a batch log and recomputes the
-ledger of exactly the (model, ticker) series it touched, from every stored
-signal of those series.  A signal dated before earlier arrivals therefore
-corrects the previous position, turnover, cost and return of the rows after
-it.  The ledger is, per series, the rows of its latest recomputation.
+A ledger row depends only on its own signal and on the prediction of the
+row before it in the series order (date, prediction, future_return, label).
+Rows equal in that order key are interchangeable: the first takes the
+previous key's prediction as its previous position, the repeats take their
+own.  The ledger is therefore stored per order key with its repeat count.
+
+Each micro-batch stores its cleaned signals in a batch log, recomputes the
+keys of the (model, ticker) series it touched, and writes only the keys that
+changed: keys that gained rows, and the key right after each of them (whose
+previous position changed).  For a daily batch that is about one key per
+series.  The ledger is the latest stored version of every key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.backtest import DEFAULT_COST_RATE, clean_signals, position_ledger
+from tidemark.operators.backtest import DEFAULT_COST_RATE, LEDGER_COLUMNS, clean_signals
 from tidemark.streaming import batch_log
 
 SERIES = ["model", "ticker"]
+ORDER = ["date", "prediction", "future_return", "label"]
+KEY = [*SERIES, *ORDER]
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
+    """Equi-join on ``cols`` where null equals null (still planned as a hash or sort-merge join)."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(r[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    joined = left.join(r, cond, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*[f"_r_{c}" for c in cols])
+
+
+def _ledger_rows(keys: DataFrame, cost_rate: float) -> DataFrame:
+    """Expand (key, repeats, previous key's prediction) into ledger rows."""
+    copies = keys.select(*KEY, "_prev", F.posexplode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_copy", "_x"))
+    previous = F.when(F.col("_copy") == 0, F.coalesce(F.col("_prev"), F.lit(0.0))).otherwise(F.col("prediction"))
+    trade = F.abs(F.col("prediction") - previous)
+    return copies.select(
+        *SERIES, *ORDER, "_copy",
+        previous.alias("previous_position"),
+        trade.alias("trade_size"),
+        (trade * F.lit(cost_rate)).alias("transaction_cost"),
+        (F.col("prediction") * F.col("future_return") - trade * F.lit(cost_rate)).alias("strategy_return"),
+        F.col("future_return").alias("buy_hold_return"),
+    )
 
 
 def start_signal_ledger(
@@ -30,11 +65,18 @@ def start_signal_ledger(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch_log.write_batch(clean_signals(batch), f"{root}/signals", batch_id)
-        stored = spark.read.parquet(f"{root}/signals").where(f"{batch_log.BATCH} <= {batch_id}")
-        touched = spark.read.parquet(f"{root}/signals/{batch_log.BATCH}={batch_id}").select(*SERIES).distinct()
-        series = stored.join(touched, SERIES, "left_semi").drop(batch_log.BATCH)
-        batch_log.write_batch(position_ledger(series, cost_rate), f"{root}/ledger", batch_id)
-        batch_log.write_batch(touched, f"{root}/refreshed", batch_id)
+        new = spark.read.parquet(f"{root}/signals/{batch_log.BATCH}={batch_id}")
+        new_keys = new.select(*KEY).distinct().withColumn("_new", F.lit(True))
+        stored = spark.read.parquet(f"{root}/signals").where(F.col(batch_log.BATCH) <= batch_id)
+        series = stored.join(new.select(*SERIES).distinct(), SERIES, "left_semi")
+        keyed = series.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"))
+        w = Window.partitionBy(*SERIES).orderBy(*ORDER)
+        flagged = _null_safe_join(keyed, new_keys, KEY, "left").withColumns({
+            "_prev": F.lag("prediction").over(w),
+            "_changed": F.coalesce(F.col("_new"), F.lit(False)),
+        }).withColumn("_affected", F.col("_changed") | F.coalesce(F.lag("_changed").over(w), F.lit(False)))
+        affected = flagged.where(F.col("_affected"))
+        batch_log.write_batch(_ledger_rows(affected, cost_rate), f"{root}/ledger", batch_id)
 
     writer = (
         signal_stream.writeStream.outputMode("append")
@@ -45,9 +87,12 @@ def start_signal_ledger(
 
 
 def read_ledger(spark: SparkSession, root: str, upto_batch: int | None = None) -> DataFrame:
-    """The maintained ledger: each series' rows from its latest recomputation."""
+    """The maintained ledger: the latest stored version of every order key."""
     rows = batch_log.read_log(spark, f"{root}/ledger")
-    refreshed = batch_log.read_log(spark, f"{root}/refreshed")
-    if rows is None or refreshed is None:
+    if rows is None:
         raise FileNotFoundError(f"no ledger batch has been stored under {root}")
-    return batch_log.latest_groups(rows, refreshed, SERIES, upto_batch)
+    if upto_batch is not None:
+        rows = rows.where(F.col(batch_log.BATCH) <= upto_batch)
+    last = rows.groupBy(*KEY).agg(F.max(batch_log.BATCH).alias(batch_log.BATCH))
+    current = _null_safe_join(rows, last, [*KEY, batch_log.BATCH], "left_semi")
+    return current.select(*SERIES[:1], "date", "ticker", *LEDGER_COLUMNS[2:])
