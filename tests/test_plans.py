@@ -24,3 +24,15 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_backtest_plan_has_no_python(spark, sf001):
     plan = plan_text(backtest.strategy_summary(spark, sf001))
     assert "EvalPython" not in plan
+
+
+def test_date_range_reaches_the_scan(spark, sf001):
+    plan = plan_text(prices.select_date_range(spark, sf001, "2020-01-01", "2021-01-01"))
+    assert "PushedFilters: [IsNotNull(bar_time), GreaterThanOrEqual(bar_time," in plan
+
+
+def test_date_range_at_the_scan_equals_filtering_the_panel(spark, sf001):
+    from pyspark.sql import functions as F
+    got = prices.select_date_range(spark, sf001, "2020-01-01", "2021-01-01")
+    want = prices.panel(spark, sf001).where((F.col("date") >= "2020-01-01") & (F.col("date") < "2021-01-01"))
+    assert sorted(got.collect()) == sorted(want.collect())

@@ -119,6 +119,22 @@ def select_date_range(panel: DataFrame, start: str | None = "2018-01-01", end: s
     return panel.where(cond)
 
 
+def bars_in_date_range(bars: DataFrame, start: str | None = "2018-01-01", end: str | None = None) -> DataFrame:
+    """Raw lines whose bar date lies in ``[start, end)``, as a range on ``bar_time``.
+
+    The one-bar-per-day rule works within whole days, so building the panel
+    from these lines equals filtering the panel by date; unlike a filter on
+    the derived date, this range reaches the Parquet scan and skips row
+    groups outside it.
+    """
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("bar_time") >= F.lit(start).cast("date").cast("timestamp_ntz"))
+    if end is not None:
+        cond = cond & (F.col("bar_time") < F.lit(end).cast("date").cast("timestamp_ntz"))
+    return bars.where(cond)
+
+
 def late_flag(date_col: Column, received_col: Column, late_after_days: int) -> Column:
     """True when arrival is more than N days after midnight UTC of the bar date.
 

@@ -54,8 +54,11 @@ def restated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.restated_bars(bars(spark, data_dir))
 
 
-def select_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.select_date_range(panel(spark, data_dir), start="2018-01-01", end=None)
+def select_date_range(
+    spark: SparkSession, data_dir: str, start: str | None = "2018-01-01", end: str | None = None
+) -> DataFrame:
+    """Panel rows with ``start <= date < end``; the range is applied at the scan."""
+    return ingest.clean_price_panel(ingest.bars_in_date_range(bars(spark, data_dir), start, end))
 
 
 def approx_distinct_tickers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
