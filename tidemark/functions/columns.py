@@ -21,6 +21,7 @@ WHITE_SPACE = "".join(chr(c) for c in WHITE_SPACE_CODE_POINTS)
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

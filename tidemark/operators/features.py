@@ -28,6 +28,7 @@ TARGET_COLUMNS = ["future_return", "label", "baseline_prediction"]
 
 
 def panel_window(entity: str = "ticker", time: str = "date") -> Window:
+    """The window every feature shares: one ticker's rows in date order."""
     return Window.partitionBy(entity).orderBy(time)
 
 
@@ -37,14 +38,17 @@ def trailing(w: Window, rows: int) -> Window:
 
 
 def ma_name(w: int) -> str:
+    """Column name of the moving average over ``w`` rows."""
     return f"ma{w}"
 
 
 def volatility_name(w: int) -> str:
+    """Column name of the rolling volatility over ``w`` rows."""
     return f"rolling_volatility_{w}"
 
 
 def lag_name(k: int) -> str:
+    """Column name of the daily return ``k`` rows earlier."""
     return f"return_lag_{k}"
 
 
@@ -74,6 +78,7 @@ def volume_change_expr(w: Window) -> Column:
 
 
 def moving_average_expr(w: Window, rows: int, full_only: bool = False) -> Column:
+    """Trailing mean close over ``rows`` rows; with ``full_only`` null until the window is full."""
     frame = trailing(w, rows)
     avg = F.avg("close").over(frame)
     return F.when(F.count("close").over(frame) == rows, avg) if full_only else avg
@@ -108,6 +113,7 @@ def daily_returns(panel: DataFrame) -> DataFrame:
 
 
 def volume_change(panel: DataFrame) -> DataFrame:
+    """Bar-to-bar relative volume change of every panel row."""
     w = panel_window()
     return panel.select("ticker", "date", volume_change_expr(w).alias("volume_change"))
 
@@ -119,12 +125,14 @@ def moving_averages(panel: DataFrame, windows: Sequence[int] = DEFAULT_MA_WINDOW
 
 
 def rolling_volatility(panel: DataFrame, window: int = DEFAULT_VOLATILITY_WINDOW) -> DataFrame:
+    """Trailing sample deviation of daily returns of every panel row."""
     w = panel_window()
     with_ret = panel.select("ticker", "date", daily_return_expr(w).alias("daily_return"))
     return with_ret.select("ticker", "date", volatility_expr(w, window).alias(volatility_name(window)))
 
 
 def lagged_returns(panel: DataFrame, lags: Sequence[int] = DEFAULT_RETURN_LAGS) -> DataFrame:
+    """Daily returns of earlier rows, aligned to every panel row."""
     w = panel_window()
     with_ret = panel.select("ticker", "date", daily_return_expr(w).alias("daily_return"))
     return with_ret.select(
@@ -133,6 +141,7 @@ def lagged_returns(panel: DataFrame, lags: Sequence[int] = DEFAULT_RETURN_LAGS)
 
 
 def forward_return_labels(panel: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """Forward return over ``horizon`` rows and the direction label of every panel row."""
     w = panel_window()
     fr = panel.select("ticker", "date", forward_return_expr(w, horizon).alias("future_return"))
     return fr.withColumn("label", direction_label(F.col("future_return")))

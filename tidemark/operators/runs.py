@@ -72,6 +72,7 @@ def number(c: Column) -> Column:
 
 
 def typed(c: Column, kind: str) -> Column:
+    """Convert a text field to its column type: text, whole number or number."""
     if kind == "whole":
         return whole_number(c)
     if kind == "number":
@@ -288,6 +289,7 @@ def representative_benchmarks(benchmarks: DataFrame) -> DataFrame:
 
 
 def stage_runtime_totals(stages: DataFrame) -> DataFrame:
+    """Stage rows with a known ticker limit, flagging whole-run totals."""
     return stages.where(F.col("ticker_limit").isNotNull()).select(
         "run_id", "ticker_limit", "model", "stage", "runtime_seconds",
         F.coalesce(F.col("stage") == "total_pipeline", F.lit(False)).alias("is_total"),
@@ -295,6 +297,7 @@ def stage_runtime_totals(stages: DataFrame) -> DataFrame:
 
 
 def stage_runtime_by_limit(totals: DataFrame) -> DataFrame:
+    """Mean runtime, rows and distinct runs per model, stage and ticker limit."""
     return totals.groupBy("model", "stage", "ticker_limit").agg(
         F.avg("runtime_seconds").alias("mean_runtime_seconds"),
         F.count(F.lit(1)).alias("rows"),
@@ -303,6 +306,7 @@ def stage_runtime_by_limit(totals: DataFrame) -> DataFrame:
 
 
 def model_quality_by_limit(model_metrics: DataFrame) -> DataFrame:
+    """Mean accuracy, F1 and ROC area per model and ticker limit."""
     return model_metrics.where(F.col("ticker_limit").isNotNull()).groupBy("model", "ticker_limit").agg(
         F.avg("accuracy").alias("mean_accuracy"),
         F.avg("f1").alias("mean_f1"),
@@ -312,6 +316,7 @@ def model_quality_by_limit(model_metrics: DataFrame) -> DataFrame:
 
 
 def strategy_metrics_by_limit(backtest_metrics: DataFrame) -> DataFrame:
+    """Mean cumulative return, Sharpe ratio and drawdown per strategy and ticker limit."""
     return backtest_metrics.where(F.col("ticker_limit").isNotNull()).groupBy("strategy", "ticker_limit").agg(
         F.avg("cumulative_return").alias("mean_cumulative_return"),
         F.avg("sharpe_ratio").alias("mean_sharpe_ratio"),
@@ -321,6 +326,7 @@ def strategy_metrics_by_limit(backtest_metrics: DataFrame) -> DataFrame:
 
 
 def benchmark_runtime_by_limit(representative: DataFrame) -> DataFrame:
+    """Mean feature-job runtime per engine and run size over representative cells."""
     return representative.groupBy("engine", "ticker_limit").agg(
         F.avg("runtime_seconds").alias("mean_runtime_seconds"),
         F.count(F.lit(1)).alias("cells"),
@@ -328,6 +334,7 @@ def benchmark_runtime_by_limit(representative: DataFrame) -> DataFrame:
 
 
 def benchmark_runtime_by_ticker_count(benchmarks: DataFrame) -> DataFrame:
+    """Mean runtime and rows per engine, partition count and ticker count."""
     return benchmarks.groupBy("engine", "partitions", "ticker_count").agg(
         F.avg("runtime_seconds").alias("mean_runtime_seconds"),
         F.avg("rows").alias("mean_rows"),
@@ -371,6 +378,7 @@ def estimate_run_cost(
     stages: DataFrame, rate_card: DataFrame, instance_type: str = "gp.large", region: str = "north-1",
     instances: int = 1,
 ) -> DataFrame:
+    """Cost of every logged stage at one instance type's hourly rate."""
     rate = hourly_rate(rate_card, instance_type, region)
     return stages.select(
         "run_id", "stage", "runtime_seconds",
@@ -384,6 +392,7 @@ def benchmark_cell_cost(
     benchmarks: DataFrame, rate_card: DataFrame, instance_type: str = "gp.large", region: str = "north-1",
     instances: int = 1,
 ) -> DataFrame:
+    """Cost of every benchmark cell at one instance type's hourly rate."""
     rate = hourly_rate(rate_card, instance_type, region)
     return benchmarks.select(
         "run_id", "engine", "ticker_count", "partitions", "runtime_seconds",

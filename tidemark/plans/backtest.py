@@ -20,28 +20,34 @@ from tidemark.sources.tables import SIGNALS, ensure_checkpoint_dir, read_table,
 
 
 def signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplied predictions table."""
     return read_table(spark, data_dir, SIGNALS)
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplied predictions cleaned for backtesting."""
     return bt.clean_signals(signals(spark, data_dir))
 
 
 def ledger(spark: SparkSession, data_dir: str, cost_rate: float = bt.DEFAULT_COST_RATE) -> DataFrame:
+    """The position ledger of the supplied predictions at ``cost_rate``."""
     return bt.position_ledger(clean(spark, data_dir), cost_rate)
 
 
 def clean_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplied predictions with unusable rows dropped and positions clipped to [0, 1]."""
     return clean(spark, data_dir).select(
         "model", "date", "ticker", "future_return", "label", "prediction", "baseline_prediction"
     )
 
 
 def position_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Previous position, turnover, cost and net return of every cleaned signal."""
     return ledger(spark, data_dir)
 
 
 def portfolio_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-weight daily portfolio per model."""
     return bt.portfolio_daily(ledger(spark, data_dir))
 
 
@@ -54,18 +60,22 @@ def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drawdown from the running equity peak for both strategies of every model."""
     return bt.drawdown_series(bt.equity_curve(bt.portfolio_daily(ledger(spark, data_dir))))
 
 
 def strategy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk and return summary of the model strategy and of buy-and-hold per model."""
     return bt.strategy_summary(bt.portfolio_daily(ledger(spark, data_dir)))
 
 
 def classification_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts and positive-class precision, recall and F1 per model."""
     return bt.classification_summary(clean(spark, data_dir))
 
 
 def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tickers and rows of cleaned signals per model."""
     return bt.prediction_coverage(clean(spark, data_dir))
 
 
@@ -109,10 +119,12 @@ def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_level_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's strategy performance on every single ticker."""
     return bt.ticker_level_backtest(ledger(spark, data_dir))
 
 
 def cost_sensitivity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model strategy's summary per model over a grid of cost rates."""
     return bt.cost_sensitivity_sweep(signals(spark, data_dir))
 
 
@@ -125,10 +137,12 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, accuracy, class-weighted F1 and exact ROC area of supplied predictions per model."""
     return metrics.evaluate_signals(signals(spark, data_dir))
 
 
 def approx_auc_binned(spark: SparkSession, data_dir: str, bins: int = 1000) -> DataFrame:
+    """ROC area per model from a curve thinned to at most ``bins`` + 1 thresholds."""
     return metrics.approx_auc_binned(signals(spark, data_dir), bins)
 
 
@@ -175,6 +189,7 @@ def crossover_sweep(
 
 
 def crossover_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crossover rules over a grid of fast and slow windows, backtested on the test period."""
     return crossover_sweep(panel(spark, data_dir).select(*PRICE_COLUMNS))
 
 
@@ -199,6 +214,7 @@ def ticker_performance(returns: DataFrame) -> DataFrame:
 
 
 def ticker_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buy-and-hold return and risk of every ticker over its clean history."""
     return ticker_performance(daily_return_rows(panel(spark, data_dir)))
 
 
@@ -219,4 +235,5 @@ def return_quantiles(returns: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate tail percentiles of each ticker's daily returns."""
     return return_quantiles(daily_return_rows(panel(spark, data_dir)))

@@ -99,6 +99,7 @@ coverage AS (SELECT model, count(DISTINCT ticker) AS tickers, count(*) AS predic
 
 
 def report_select(models_source: str) -> str:
+    """The report's final SELECT over the models of ``models_source``."""
     return f"""
 SELECT m.model, s.strategy,
   CAST(coalesce(x.periods, 0) AS BIGINT) AS periods,

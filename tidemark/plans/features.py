@@ -16,34 +16,42 @@ from tidemark.sources.tables import shared_work_dir
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close-to-close return of every panel row."""
     return feat.daily_returns(panel(spark, data_dir))
 
 
 def volume_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guarded bar-to-bar volume change of every panel row."""
     return feat.volume_change(panel(spark, data_dir))
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 5, 10 and 20-row mean close of every panel row."""
     return feat.moving_averages(panel(spark, data_dir))
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 20-row sample volatility of daily returns of every panel row."""
     return feat.rolling_volatility(panel(spark, data_dir))
 
 
 def lagged_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily returns 1, 2, 3 and 5 rows earlier for every panel row."""
     return feat.lagged_returns(panel(spark, data_dir))
 
 
 def forward_return_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-bar return and direction label of every panel row."""
     return feat.forward_return_labels(panel(spark, data_dir))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table computed from the raw bars, not stored."""
     return feat.build_feature_table(panel(spark, data_dir))
 
 
 def full_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with rolling features only once their window is full."""
     return feat.full_window_features(panel(spark, data_dir))
 
 

@@ -16,14 +16,17 @@ METRIC_COLUMNS = ["timestamp_utc", "model", "split_date", "test_rows", "accuracy
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table computed from the raw bars."""
     return build_feature_table(panel(spark, data_dir))
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature row's side of the chronological split and the split date used."""
     return split.time_split(features(spark, data_dir)).select("ticker", "date", "split", "split_date")
 
 
 def label_balance_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class balance, coverage and date range of each side of the split."""
     return split.label_balance_by_split(split.time_split(features(spark, data_dir)))
 
 
@@ -48,16 +51,19 @@ def baseline_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_crossover_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5/20 crossover rule's predictions on the test side."""
     return baseline_test_predictions(spark, data_dir)
 
 
 def logistic_regression_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic-regression direction scores on the test side."""
     train, test, _ = split.train_test(materialized_features(spark, data_dir))
     _, scored = models.predict_logistic_regression(train, test)
     return scored
 
 
 def random_forest_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-forest direction scores on the test side."""
     train, test, _ = split.train_test(materialized_features(spark, data_dir))
     _, scored = models.predict_random_forest(train, test)
     return scored

@@ -13,6 +13,7 @@ SQL_MODULES = (prices_sql, features_sql, universe_sql, backtest_sql, runs_sql)
 
 
 def oracle_queries() -> dict[str, str]:
+    """Query name -> DuckDB SQL for every query with reference SQL."""
     out: dict[str, str] = {}
     for module in SQL_MODULES:
         for name, value in vars(module).items():

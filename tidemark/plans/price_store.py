@@ -48,6 +48,7 @@ def arrival_day(received_at: Column) -> Column:
 
 
 def month_of(date: Column) -> Column:
+    """``yyyy-MM`` of a date: the storage partition of a bar."""
     return F.date_format(date, "yyyy-MM")
 
 

@@ -10,10 +10,12 @@ from tidemark.sources.tables import BARS, read_table, shared_work_dir
 
 
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw vendor bar lines."""
     return read_table(spark, data_dir, BARS)
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean price panel of the raw bars."""
     return ingest.clean_price_panel(bars(spark, data_dir))
 
 
@@ -47,10 +49,12 @@ def quarantine_rejected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor: lines accepted, rejected by reason, superseded, kept and late."""
     return ingest.bar_quality_report(bars(spark, data_dir))
 
 
 def restated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars delivered in more than one version."""
     return ingest.restated_bars(bars(spark, data_dir))
 
 
@@ -62,4 +66,5 @@ def select_date_range(
 
 
 def approx_distinct_tickers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted lines and an estimate of distinct tickers per bar date."""
     return ingest.approx_distinct_tickers_by_day(bars(spark, data_dir))

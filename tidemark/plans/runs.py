@@ -38,43 +38,53 @@ class RunLogs:
 
 
 def logs(spark: SparkSession, data_dir: str, only_timestamped: bool = False) -> RunLogs:
+    """The run logs of the ``run_files`` table in ``data_dir``."""
     return RunLogs.of(read_table(spark, data_dir, RUN_FILES), only_timestamped)
 
 
 def discover_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Experiment run folders with their file counts."""
     return rn.discover_runs(read_table(spark, data_dir, RUN_FILES))
 
 
 def locate_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file the summaries read for every run and result kind."""
     return logs(spark, data_dir).located
 
 
 def parse_run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's metadata as key and value rows."""
     return logs(spark, data_dir).metadata
 
 
 def infer_run_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticker limit, model and provenance of every run."""
     return logs(spark, data_dir).attributes
 
 
 def experiment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One overview row per run: attributes, exit status and result files present."""
     lg = logs(spark, data_dir)
     return rn.experiment_runs(lg.runs, lg.attributes, lg.metadata, lg.located)
 
 
 def experiment_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model metrics rows of all runs with provenance."""
     return logs(spark, data_dir).table("model")
 
 
 def experiment_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest metrics rows of all runs with provenance."""
     return logs(spark, data_dir).table("backtest")
 
 
 def experiment_benchmark_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark cells of all runs with provenance."""
     return logs(spark, data_dir).table("benchmark")
 
 
 def experiment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage timings of all runs, provenance filled from run metadata."""
     return logs(spark, data_dir).table("stage")
 
 
@@ -118,49 +128,61 @@ def run_summary(run_files: DataFrame, output_dir: str, only_timestamped: bool =
 
 
 def summarize_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary job: the four cross-run tables stored as CSV, with row counts."""
     out = shared_work_dir(spark, "summary")
     return run_summary(read_table(spark, data_dir, RUN_FILES), out)
 
 
 def representative_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark cells that represent each run's size."""
     return rn.representative_benchmarks(logs(spark, data_dir).table("benchmark"))
 
 
 def stage_runtime_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage rows with whole-run totals flagged."""
     return rn.stage_runtime_totals(logs(spark, data_dir).table("stage"))
 
 
 def stage_runtime_by_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean stage runtimes by model and ticker limit."""
     return rn.stage_runtime_by_limit(rn.stage_runtime_totals(logs(spark, data_dir).table("stage")))
 
 
 def model_quality_by_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean model quality by ticker limit."""
     return rn.model_quality_by_limit(logs(spark, data_dir).table("model"))
 
 
 def strategy_metrics_by_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean backtest metrics per strategy by ticker limit."""
     return rn.strategy_metrics_by_limit(logs(spark, data_dir).table("backtest"))
 
 
 def benchmark_runtime_by_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean feature-job runtime per engine by run size."""
     return rn.benchmark_runtime_by_limit(rn.representative_benchmarks(logs(spark, data_dir).table("benchmark")))
 
 
 def benchmark_runtime_by_ticker_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean feature-job runtime per engine and partitions by ticker count."""
     return rn.benchmark_runtime_by_ticker_count(logs(spark, data_dir).table("benchmark"))
 
 
 def benchmark_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature-job rows per second per engine, partitions and ticker count."""
     return rn.benchmark_throughput(logs(spark, data_dir).table("benchmark"))
 
 
 def estimate_run_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of every logged stage on one gp.large instance in north-1."""
     return rn.estimate_run_cost(logs(spark, data_dir).table("stage"), read_table(spark, data_dir, RATE_CARD))
 
 
 def benchmark_cell_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of every benchmark cell on one gp.large instance in north-1."""
     return rn.benchmark_cell_cost(logs(spark, data_dir).table("benchmark"), read_table(spark, data_dir, RATE_CARD))
 
 
 def latest_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest logged evaluation of each model."""
     return rn.latest_model_metrics(logs(spark, data_dir).table("model"))

@@ -14,6 +14,7 @@ INTEGER = "'^[+-]?[0-9]+$'"
 
 
 def ws_trim(expr: str) -> str:
+    """SQL that trims Unicode white space from both ends of ``expr``."""
     return f"regexp_replace({expr}, {WS_EDGES}, '', 'g')"
 
 
@@ -128,6 +129,7 @@ rows_{kind} AS (
 
 
 def result_table(kind: str) -> str:
+    """CTE ``table_<kind>``: parsed rows of one kind with run provenance."""
     cols = ", ".join(f"x.{name}" for name, _ in RESULT_SCHEMAS[kind])
     return f"""
 table_{kind} AS (
@@ -148,6 +150,7 @@ table_stage AS (
 
 
 def with_tables(*kinds: str) -> str:
+    """The WITH clause defining the cross-run tables of the given kinds."""
     parts = [RUNS]
     for k in kinds:
         parts.append(csv_rows(k))

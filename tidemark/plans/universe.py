@@ -11,14 +11,17 @@ from tidemark.sources.tables import UNIVERSE_LINES, read_table
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watch-list lines table."""
     return read_table(spark, data_dir, UNIVERSE_LINES)
 
 
 def resolve_universe(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
+    """Ordered, de-duplicated tickers of every watch list."""
     return uv.resolve_universe(lines(spark, data_dir), limit)
 
 
 def missing_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested tickers without any price data."""
     return uv.missing_tickers(uv.resolve_universe(lines(spark, data_dir)), bars(spark, data_dir))
 
 
@@ -35,8 +38,10 @@ def filter_universe(spark: SparkSession, data_dir: str, list_id: int | None = No
 
 
 def first_n_tickers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` panel tickers alphabetically."""
     return uv.first_n_tickers(bars(spark, data_dir), n)
 
 
 def universe_coverage_by_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per watch list: tickers found, missing and the history they cover."""
     return uv.universe_coverage_by_list(lines(spark, data_dir), panel(spark, data_dir))
