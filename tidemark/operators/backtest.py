@@ -206,22 +206,21 @@ def strategy_summary(daily: DataFrame, keys: Sequence[str] = ("model",)) -> Data
     return summarize_returns(strategy_returns(daily, keys), [*keys, "strategy"])
 
 
-def classification_summary(clean: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:
-    """Confusion counts and positive-class precision, recall and F1.
-
-    Label and position are truncated toward zero, so a 0.667 position is
-    class 0; rows with a null label are left out.
-    """
+def _confusion_aggregates() -> list[Column]:
+    """tp, fp, tn, fn over rows with a label, after truncating label and position."""
     lab = F.col("label").try_cast("long")
     pred = F.col("prediction").try_cast("long")
-    rows = clean.where(lab.isNotNull()).select(*keys, lab.alias("l"), pred.alias("p"))
-    pos_l, pos_p = F.col("l") == 1, F.col("p") == 1
-    counts = rows.groupBy(*keys).agg(
-        F.count_if(pos_l & pos_p).alias("tp"),
-        F.count_if(~pos_l & pos_p).alias("fp"),
-        F.count_if(~pos_l & ~pos_p).alias("tn"),
-        F.count_if(pos_l & ~pos_p).alias("fn"),
-    )
+    has = lab.isNotNull()
+    pos_l, pos_p = lab == 1, pred == 1
+    return [
+        F.count_if(has & pos_l & pos_p).alias("tp"),
+        F.count_if(has & ~pos_l & pos_p).alias("fp"),
+        F.count_if(has & ~pos_l & ~pos_p).alias("tn"),
+        F.count_if(has & pos_l & ~pos_p).alias("fn"),
+    ]
+
+
+def _confusion_rates(counts: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     tp, fp, tn, fn = (F.col(c) for c in ("tp", "fp", "tn", "fn"))
     zero = F.lit(0.0)
     precision = F.coalesce(F.try_divide(tp.cast("double"), tp + fp), zero)
@@ -232,6 +231,7 @@ def classification_summary(clean: DataFrame, keys: Sequence[str] = ("model",)) -
         F.coalesce(F.try_divide((tp + tn).cast("double"), tp + fp + tn + fn), zero).alias("accuracy"),
         precision.alias("precision"),
         recall.alias("recall"),
+        *carry,
     )
     return out.withColumn(
         "f1",
@@ -239,6 +239,18 @@ def classification_summary(clean: DataFrame, keys: Sequence[str] = ("model",)) -
     )
 
 
+def classification_summary(clean: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:
+    """Confusion counts and positive-class precision, recall and F1.
+
+    Label and position are truncated toward zero, so a 0.667 position is
+    class 0; rows with a null label are left out.
+    """
+    counts = clean.groupBy(*keys).agg(*_confusion_aggregates())
+    return _confusion_rates(counts, keys).select(
+        *keys, "rows", "tp", "fp", "tn", "fn", "accuracy", "precision", "recall", "f1"
+    )
+
+
 def prediction_coverage(clean: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:
     """Exact distinct tickers and row count per key."""
     return clean.groupBy(*keys).agg(
@@ -266,15 +278,21 @@ def backtest_report(
     clean = clean_signals(signals, keys)
     ledger = position_ledger(clean, cost_rate, keys)
     summary = strategy_summary(portfolio_daily(ledger, keys), keys)
-    quality = classification_summary(clean, keys).select(*keys, "accuracy", "f1")
-    coverage = prediction_coverage(clean, keys)
+    # Classification quality and coverage come from one aggregation of the clean rows.
+    counts = clean.groupBy(*keys).agg(
+        *_confusion_aggregates(),
+        F.count_distinct("ticker").alias("tickers"),
+        F.count(F.lit(1)).alias("prediction_rows"),
+    )
+    quality = _confusion_rates(counts, keys, carry=["tickers", "prediction_rows"]).select(
+        *keys, "accuracy", "f1", "tickers", "prediction_rows"
+    )
     present = signals.select(*keys).distinct().select(
         *keys, F.explode(F.array(*[F.lit(s) for s in STRATEGIES])).alias("strategy")
     )
     report = (
         present.join(summary.withColumn("_has", F.lit(True)), [*keys, "strategy"], "left")
         .join(quality, list(keys), "left")
-        .join(coverage, list(keys), "left")
     )
     has = F.col("_has").isNotNull()
 
@@ -294,15 +312,25 @@ def backtest_report(
 
 
 def ticker_level_backtest(ledger: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:
-    """Strategy performance of every key on every single ticker."""
-    per_day = ledger.groupBy(*keys, "ticker", "date").agg(F.avg("strategy_return").alias("r"))
-    summary = summarize_returns(per_day, [*keys, "ticker"]).select(
-        *keys, "ticker", "periods", "cumulative_return", "sharpe_ratio", "max_drawdown", "win_rate"
+    """Strategy performance of every key on every single ticker.
+
+    The ticker's daily series is the mean strategy return of its rows that
+    date; position and turnover sums ride along in the same aggregation.
+    """
+    per_day = ledger.groupBy(*keys, "ticker", "date").agg(
+        F.avg("strategy_return").alias("r"),
+        F.sum("prediction").alias("_positions"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("trade_size").alias("_trades"),
     )
-    activity = ledger.groupBy(*keys, "ticker").agg(
-        F.avg("prediction").alias("mean_position"), F.sum("trade_size").alias("trades")
+    summary = summarize_returns(per_day, [*keys, "ticker"], extra=[
+        (F.sum("_positions") / F.sum("_rows")).alias("mean_position"),
+        F.sum("_trades").alias("trades"),
+    ])
+    return summary.select(
+        *keys, "ticker", "periods", "cumulative_return", "sharpe_ratio", "max_drawdown", "win_rate",
+        "mean_position", "trades",
     )
-    return summary.join(activity, [*keys, "ticker"], "inner")
 
 
 DEFAULT_COST_GRID = (0.0, 0.0005, 0.001, 0.0025, 0.005)

@@ -180,10 +180,15 @@ def crossover_sweep(
                          F.inline(grid))
     keys = ["fast", "slow"]
     led = bt.position_ledger(fanned, cost_rate, keys)
-    daily = led.groupBy(*keys, "date").agg(F.avg("strategy_return").alias("r"))
-    summary = bt.summarize_returns(daily, keys)
-    positions = fanned.groupBy(*keys).agg(F.avg("prediction").alias("mean_position"))
-    return summary.join(positions, keys, "inner").select(
+    daily = led.groupBy(*keys, "date").agg(
+        F.avg("strategy_return").alias("r"),
+        F.sum("prediction").alias("_positions"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    summary = bt.summarize_returns(
+        daily, keys, extra=[(F.sum("_positions") / F.sum("_rows")).alias("mean_position")]
+    )
+    return summary.select(
         *keys, "periods", "cumulative_return", "sharpe_ratio", "max_drawdown", "win_rate", "mean_position"
     )
 
