@@ -103,3 +103,20 @@ def test_upsert_resumes_and_replays_safely(spark, days_per_commit):
     assert final == sorted(clean_price_panel(bars).collect())
     assert upsert_daily_batches(spark, bars, store, days_per_commit) == 0
     assert sorted(read_stored_prices(spark, store).collect()) == final
+
+
+def test_compaction_keeps_the_table_and_prunes_old_changes(spark):
+    from tidemark.streaming.batch_log import ChangeLog
+
+    root = shared_work_dir(spark, "test-compaction")
+    log = ChangeLog(root, ["k"])
+    schema = "k string, v double"
+    log.write_batch(spark.createDataFrame([("a", 1.0), ("b", 1.0)], schema), 0)
+    log.write_batch(spark.createDataFrame([("a", 2.0)], schema), 1)
+    before = sorted(log.current(spark).collect())
+    log.compact(spark, 1)
+    log.write_batch(spark.createDataFrame([("c", 3.0)], schema), 2)
+    assert sorted(log.current(spark).collect()) == sorted(before + [("c", 3.0)])
+    assert sorted(log.current(spark, upto_batch=1).collect()) == before
+    versions = log.versions(spark).select("batch_id").distinct().collect()
+    assert sorted(r[0] for r in versions) == [1, 2]

@@ -1,9 +1,18 @@
 """Tables maintained by a stream as a log of per-micro-batch changes.
 
-Each micro-batch writes its changed rows under ``<root>/batch_id=<N>``,
-overwriting that one folder, so a replayed batch rewrites the same rows and
-is applied exactly once.  Readers take, for every key, the row of the latest
-batch that touched it (merge on read).
+Layout under a log's root:
+
+* ``changes/batch_id=<N>/`` - the rows micro-batch ``N`` changed, written by
+  overwriting that one folder, so a replayed batch rewrites the same rows and
+  is applied exactly once;
+* ``base/upto=<N>/`` - an optional compacted copy of the table as of batch
+  ``N``, and ``compactions/upto=<N>/`` - a marker written after the copy
+  succeeded.
+
+Readers take the latest marked base and only the changes after it (the
+``batch_id`` filter prunes older folders), then keep, for every key, the
+row of the latest batch that wrote it (merge on read).  Compaction never
+rewrites a folder a reader may be using.
 """
 
 from __future__ import annotations
@@ -17,15 +26,9 @@ from pyspark.sql import functions as F
 BATCH = "batch_id"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Overwrite the changes of one micro-batch (idempotent on replay)."""
-    df.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
-
-
-def read_log(spark: SparkSession, root: str) -> DataFrame | None:
-    """All batches of a log with their ``batch_id``; None before the first batch."""
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(root)
+        return spark.read.parquet(path)
     except AnalysisException as err:
         cond = err.getCondition() if hasattr(err, "getCondition") else None
         if cond in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA") or "Path does not exist" in str(err):
@@ -33,23 +36,79 @@ def read_log(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def latest_rows(log: DataFrame, keys: Sequence[str], upto_batch: int | None = None) -> DataFrame:
-    """For each key, the row written by the latest batch (up to ``upto_batch``)."""
-    if upto_batch is not None:
-        log = log.where(F.col(BATCH) <= upto_batch)
-    values = [c for c in log.columns if c not in (*keys, BATCH)]
-    best = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
-    return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to ``<root>/batch_id=<N>`` (idempotent on replay)."""
+    df.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
+
+
+def read_log(spark: SparkSession, root: str) -> DataFrame | None:
+    """A plain batch-partitioned folder with its ``batch_id``; None if empty."""
+    return _read_or_none(spark, root)
 
 
-def latest_groups(log: DataFrame, refreshed: DataFrame, group_keys: Sequence[str], upto_batch: int | None = None) -> DataFrame:
-    """Rows of each group from the latest batch that refreshed the group.
+class ChangeLog:
+    """A keyed table kept as per-batch changes, with optional compaction."""
 
-    ``refreshed`` lists ``(group_keys, batch_id)`` for every refresh, so a group
-    whose latest refresh produced no rows correctly yields no rows.
-    """
-    if upto_batch is not None:
-        refreshed = refreshed.where(F.col(BATCH) <= upto_batch)
-    last = refreshed.groupBy(*group_keys).agg(F.max(BATCH).alias(BATCH))
-    columns = [c for c in log.columns if c != BATCH]
-    return log.join(last, [*group_keys, BATCH], "left_semi").select(*columns)
+    def __init__(self, root: str, keys: Sequence[str]):
+        self.root = root
+        self.keys = list(keys)
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Overwrite the changes of one micro-batch (idempotent on replay)."""
+        df.write.mode("overwrite").parquet(f"{self.root}/changes/{BATCH}={batch_id}")
+
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The changes one micro-batch wrote."""
+        return spark.read.parquet(f"{self.root}/changes/{BATCH}={batch_id}")
+
+    def compacted_upto(self, spark: SparkSession) -> int | None:
+        marks = _read_or_none(spark, f"{self.root}/compactions")
+        return None if marks is None else marks.agg(F.max("upto")).first()[0]
+
+    def versions(self, spark: SparkSession, upto_batch: int | None = None) -> DataFrame | None:
+        """Every stored version that can still matter, each with its ``batch_id``."""
+        base_upto = self.compacted_upto(spark)
+        if upto_batch is not None and base_upto is not None and base_upto > upto_batch:
+            base_upto = None
+        changes = _read_or_none(spark, f"{self.root}/changes")
+        parts = []
+        if base_upto is not None:
+            base = spark.read.parquet(f"{self.root}/base/upto={base_upto}")
+            parts.append(base.withColumn(BATCH, F.lit(base_upto)))
+        if changes is not None:
+            if base_upto is not None:
+                changes = changes.where(F.col(BATCH) > base_upto)
+            if upto_batch is not None:
+                changes = changes.where(F.col(BATCH) <= upto_batch)
+            parts.append(changes)
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def current(self, spark: SparkSession, upto_batch: int | None = None) -> DataFrame | None:
+        """For each key, the row written by the latest batch (up to ``upto_batch``)."""
+        versions = self.versions(spark, upto_batch)
+        return None if versions is None else latest_rows(versions, self.keys)
+
+    def compact(self, spark: SparkSession, upto_batch: int) -> None:
+        """Store the table as of ``upto_batch`` so later reads skip older changes.
+
+        Only batches already committed by the stream should be compacted.
+        """
+        current = self.current(spark, upto_batch)
+        if current is None:
+            return
+        current.write.mode("overwrite").parquet(f"{self.root}/base/upto={upto_batch}")
+        spark.createDataFrame([(upto_batch,)], "upto long").write.mode("overwrite").parquet(
+            f"{self.root}/compactions/upto={upto_batch}"
+        )
+
+
+def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, the row with the greatest ``batch_id``."""
+    values = [c for c in log.columns if c not in (*keys, BATCH)]
+    best = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
+    return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])

@@ -21,10 +21,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.backtest import DEFAULT_COST_RATE, LEDGER_COLUMNS, clean_signals
 from tidemark.streaming import batch_log
+from tidemark.streaming.batch_log import ChangeLog
 
 SERIES = ["model", "ticker"]
 ORDER = ["date", "prediction", "future_return", "label"]
 KEY = [*SERIES, *ORDER]
+COPY = "_copy"
+
+
+def ledger_log(root: str) -> ChangeLog:
+    """Ledger rows keyed by series order key and repeat index."""
+    return ChangeLog(f"{root}/ledger", [*KEY, COPY])
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
@@ -64,7 +71,7 @@ def start_signal_ledger(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch_log.write_batch(clean_signals(batch), f"{root}/signals", batch_id)
+        batch_log.append_batch(clean_signals(batch), f"{root}/signals", batch_id)
         new = spark.read.parquet(f"{root}/signals/{batch_log.BATCH}={batch_id}")
         new_keys = new.select(*KEY).distinct().withColumn("_new", F.lit(True))
         stored = spark.read.parquet(f"{root}/signals").where(F.col(batch_log.BATCH) <= batch_id)
@@ -76,7 +83,7 @@ def start_signal_ledger(
             "_changed": F.coalesce(F.col("_new"), F.lit(False)),
         }).withColumn("_affected", F.col("_changed") | F.coalesce(F.lag("_changed").over(w), F.lit(False)))
         affected = flagged.where(F.col("_affected"))
-        batch_log.write_batch(_ledger_rows(affected, cost_rate), f"{root}/ledger", batch_id)
+        ledger_log(root).write_batch(_ledger_rows(affected, cost_rate), batch_id)
 
     writer = (
         signal_stream.writeStream.outputMode("append")
@@ -88,11 +95,7 @@ def start_signal_ledger(
 
 def read_ledger(spark: SparkSession, root: str, upto_batch: int | None = None) -> DataFrame:
     """The maintained ledger: the latest stored version of every order key."""
-    rows = batch_log.read_log(spark, f"{root}/ledger")
-    if rows is None:
+    current = ledger_log(root).current(spark, upto_batch)
+    if current is None:
         raise FileNotFoundError(f"no ledger batch has been stored under {root}")
-    if upto_batch is not None:
-        rows = rows.where(F.col(batch_log.BATCH) <= upto_batch)
-    last = rows.groupBy(*KEY).agg(F.max(batch_log.BATCH).alias(batch_log.BATCH))
-    current = _null_safe_join(rows, last, [*KEY, batch_log.BATCH], "left_semi")
     return current.select(*SERIES[:1], "date", "ticker", *LEDGER_COLUMNS[2:])
