@@ -16,7 +16,7 @@ from tidemark.operators.features import daily_returns as daily_return_rows
 from tidemark.plans.models import baseline_test_predictions, store_predictions
 from tidemark.plans.prices import panel
 from tidemark.sources.prices import PRICE_COLUMNS, require_columns, write_report_csv
-from tidemark.sources.tables import SIGNALS, ensure_checkpoint_dir, read_table, shared_work_dir
+from tidemark.sources.tables import SIGNALS, read_table, shared_work_dir, stored_copy
 
 
 def signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +131,7 @@ def cost_sensitivity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models ranked by risk-adjusted return; the (two rows per model) report is
     stored once because the ranking reads it three times."""
-    ensure_checkpoint_dir(spark)
-    report = bt.backtest_report(signals(spark, data_dir)).checkpoint(eager=True)
+    report = stored_copy(bt.backtest_report(signals(spark, data_dir)), "backtest-report")
     return bt.model_leaderboard(report)
 
 

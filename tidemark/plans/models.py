@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import metrics, models, split
 from tidemark.operators.features import build_feature_table
 from tidemark.plans.prices import panel
-from tidemark.sources.tables import ensure_checkpoint_dir, shared_work_dir
+from tidemark.sources.tables import shared_work_dir, stored_copy
 
 METRIC_COLUMNS = ["timestamp_utc", "model", "split_date", "test_rows", "accuracy", "f1", "area_under_roc"]
 
@@ -36,8 +37,7 @@ def materialized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Several jobs (split probe, fits, scoring) read it; a stored copy cuts the
     lineage back to the raw bars and survives lost executors.
     """
-    ensure_checkpoint_dir(spark)
-    return features(spark, data_dir).checkpoint(eager=True)
+    return stored_copy(features(spark, data_dir), "features")
 
 
 def baseline_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +110,11 @@ def run_training(
     overwrite, so re-running one model replaces only its part.
     """
     train, test, cut = split.train_test(feature_table, split_date, fraction)
-    scored: list[DataFrame] = []
-    for name in which:
+    unknown = [m for m in which if m not in models.MODELS]
+    if unknown:
+        raise ValueError(f"unknown models {unknown}; choose from {models.MODELS}")
+
+    def train_one(name: str) -> DataFrame:
         if name == models.BASELINE:
             model, preds = None, models.predict_baseline(test).withColumns({
                 "probability": F.lit(None).cast("array<double>"),
@@ -119,12 +122,15 @@ def run_training(
             })
         elif name == models.LOGISTIC_REGRESSION:
             model, preds = models.predict_logistic_regression(train, test, **(lr_params or {}))
-        elif name == models.RANDOM_FOREST:
-            model, preds = models.predict_random_forest(train, test, **(rf_params or {}))
         else:
-            raise ValueError(f"unknown model {name!r}; choose from {models.MODELS}")
+            model, preds = models.predict_random_forest(train, test, **(rf_params or {}))
         models.save_model(model, f"{models_path}/{name}")
-        scored.append(preds.withColumn("model", F.lit(name)))
+        return preds.withColumn("model", F.lit(name))
+
+    # The fits are independent; submitted from separate threads, Spark runs
+    # their jobs side by side on the same executors.
+    with ThreadPoolExecutor(max_workers=max(len(which), 1)) as pool:
+        scored = list(pool.map(train_one, which))
     all_preds = scored[0]
     for df in scored[1:]:
         all_preds = all_preds.unionByName(df)

@@ -33,6 +33,18 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/tidemark/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_copy(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads files instead of recomputing
+    the plan) and, unlike an unpersisted ``checkpoint``, computes the plan
+    only once.
+    """
+    path = shared_work_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable, pointing it at ``spark.checkpoint.dir``."""
     if spark.sparkContext.getCheckpointDir() is None:
