@@ -53,3 +53,28 @@ def test_targets_are_refused_as_features():
         models.logistic_regression_pipeline(features=["x1", "future_return"])
     with pytest.raises(ValueError):
         models.random_forest_pipeline(features=["label"])
+
+
+def test_training_job_rows_follow_from_the_split_and_the_baseline(spark, data_root):
+    from collections import Counter
+
+    from tidemark.plans import models as plans
+
+    data_dir = f"{data_root}/sf0.001"
+    rows = {r["model"]: r for r in plans.train_and_compare_models(spark, data_dir).collect()}
+    assert set(rows) == {"baseline", "logistic_regression", "random_forest"}
+    split = plans.time_split(spark, data_dir)
+    test_rows = split.where("split = 'test'").count()
+    assert {r["test_rows"] for r in rows.values()} == {test_rows}
+    assert {r["split_date"] for r in rows.values()} == {"2024-01-01"}
+    preds = [(r["label"], r["prediction"]) for r in plans.baseline_crossover_predictions(spark, data_dir).collect()]
+    accuracy = sum(l == p for l, p in preds) / len(preds)
+    support, predicted = Counter(l for l, _ in preds), Counter(p for _, p in preds)
+    tp = Counter(l for l, p in preds if l == p)
+    f1 = sum(support[c] / len(preds) * 2 * tp[c] / (support[c] + predicted[c]) for c in support)
+    assert rows["baseline"]["accuracy"] == pytest.approx(accuracy)
+    assert rows["baseline"]["f1"] == pytest.approx(f1)
+    assert rows["baseline"]["area_under_roc"] is None
+    for name in ("logistic_regression", "random_forest"):
+        assert 0.0 <= rows[name]["area_under_roc"] <= 1.0
+        assert 0.0 <= rows[name]["accuracy"] <= 1.0
