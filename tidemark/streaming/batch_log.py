@@ -88,10 +88,21 @@ class ChangeLog:
             out = out.unionByName(p)
         return out
 
-    def current(self, spark: SparkSession, upto_batch: int | None = None) -> DataFrame | None:
-        """For each key, the row written by the latest batch (up to ``upto_batch``)."""
+    def current(
+        self, spark: SparkSession, upto_batch: int | None = None, only: DataFrame | None = None
+    ) -> DataFrame | None:
+        """For each key, the row written by the latest batch (up to ``upto_batch``).
+
+        ``only`` restricts the result to keys matching its columns (a subset
+        of the key, such as a list of tickers); the restriction is applied to
+        the stored versions before they are shuffled.
+        """
         versions = self.versions(spark, upto_batch)
-        return None if versions is None else latest_rows(versions, self.keys)
+        if versions is None:
+            return None
+        if only is not None:
+            versions = versions.join(only, list(only.columns), "left_semi")
+        return latest_rows(versions, self.keys)
 
     def compact(self, spark: SparkSession, upto_batch: int) -> None:
         """Store the table as of ``upto_batch`` so later reads skip older changes.
