@@ -90,3 +90,55 @@ def test_ledger_equals_brute_force(spark, rows):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert g[:4] == w[:4] and g[4:] == pytest.approx(w[4:], abs=1e-12)
+
+
+line_text = st.sampled_from(["aapl", " AAPL", "msft\t", "# comment", "", "   ", "﻿nvda", "tsla ", " ibm"])
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(line_text, min_size=0, max_size=25), limit=st.one_of(st.none(), st.integers(0, 10)))
+def test_universe_equals_brute_force(spark, lines, limit):
+    from tidemark.operators.universe import resolve_universe
+
+    df = spark.createDataFrame(
+        [(7, i + 1, "lists/x.txt", t) for i, t in enumerate(lines)] or [(8, 1, "lists/y.txt", "")],
+        "list_id long, line_no long, list_name string, line string",
+    )
+    kept = []
+    for t in lines:
+        t = t.removeprefix("﻿").strip()
+        if t and not t.startswith("#"):
+            kept.append(t.upper())
+    if limit is not None:
+        kept = kept[:limit]
+    want = []
+    for t in kept:
+        if t not in want:
+            want.append(t)
+    got = [r["ticker"] for r in sorted(resolve_universe(df, limit).collect(), key=lambda r: (r["list_id"], r["position"]))]
+    assert got == want
+
+
+meta_line = st.sampled_from(["a=1", "a = 2 ", "- b=3", "c=x=y", "header:", "", "  ", "noequals", "d=", "=e"])
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(meta_line, min_size=0, max_size=12), newline=st.sampled_from(["\n", "\r\n"]))
+def test_metadata_equals_brute_force(spark, lines, newline):
+    from tidemark.operators.runs import discover_runs, locate_run_files, parse_run_metadata
+
+    content = newline.join(lines)
+    files = spark.createDataFrame(
+        [("run1/metadata.txt", content, len(content), dt.datetime(2026, 1, 1))],
+        "path string, content string, size_bytes long, modified_at timestamp",
+    )
+    want = {}
+    for raw in content.splitlines():
+        line = raw.strip()
+        if not line or line.startswith("- ") or line.endswith(":") or "=" not in line:
+            continue
+        key, value = line.split("=", 1)
+        want[key.strip()] = value.strip()
+    located = locate_run_files(files, discover_runs(files))
+    got = {r["key"]: r["value"] for r in parse_run_metadata(files, located).collect()}
+    assert got == want
