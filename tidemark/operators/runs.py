@@ -400,6 +400,30 @@ def benchmark_cell_cost(
     )
 
 
+def run_cost_summary(
+    stages: DataFrame, rate_card: DataFrame, instance_type: str = "gp.large", region: str = "north-1",
+    instances: int = 1,
+) -> DataFrame:
+    """Runtime and cost of every run: per run, the number of stage rows and their
+    summed runtime, the whole-run runtime (the ``total_pipeline`` row when logged,
+    else the stage sum) and its cost at one instance type's hourly rate."""
+    rate = hourly_rate(rate_card, instance_type, region)
+    is_total = F.coalesce(F.col("stage") == "total_pipeline", F.lit(False))
+    per_run = stages.groupBy("run_id").agg(
+        F.max("ticker_limit").alias("ticker_limit"),
+        F.max("model").alias("model"),
+        F.count_if(~is_total).alias("stages"),
+        F.sum(F.when(~is_total, F.col("runtime_seconds"))).alias("stage_seconds"),
+        F.max(F.when(is_total, F.col("runtime_seconds"))).alias("_total"),
+    )
+    runtime = F.coalesce(F.col("_total"), F.col("stage_seconds"))
+    return per_run.select(
+        "run_id", "ticker_limit", "model", "stages", "stage_seconds",
+        runtime.alias("runtime_seconds"),
+        run_cost(runtime, rate, instances).alias("cost_usd"),
+    )
+
+
 def latest_model_metrics(model_metrics: DataFrame) -> DataFrame:
     """The latest evaluation of each model: greatest parsed time, then run_id, then file."""
     ts = F.try_to_timestamp(F.col("timestamp_utc"), F.lit("yyyy-MM-dd'T'HH:mm:ss"))

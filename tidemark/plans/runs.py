@@ -183,6 +183,11 @@ def benchmark_cell_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return rn.benchmark_cell_cost(logs(spark, data_dir).table("benchmark"), read_table(spark, data_dir, RATE_CARD))
 
 
+def run_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runtime and cost of every run on one gp.large instance in north-1."""
+    return rn.run_cost_summary(logs(spark, data_dir).table("stage"), read_table(spark, data_dir, RATE_CARD))
+
+
 def latest_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest logged evaluation of each model."""
     return rn.latest_model_metrics(logs(spark, data_dir).table("model"))

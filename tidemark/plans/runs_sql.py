@@ -242,6 +242,17 @@ SELECT run_id, stage, runtime_seconds, {RATE} AS hourly_usd, CAST(1 AS BIGINT) A
        runtime_seconds / 3600e0 * {RATE} * 1 AS cost_usd
 FROM table_stage"""
 
+RUN_COST_SUMMARY_SQL = f"""{with_tables('stage')}
+SELECT run_id, max(ticker_limit) AS ticker_limit, max(model) AS model,
+       count(*) FILTER (WHERE stage IS DISTINCT FROM 'total_pipeline') AS stages,
+       sum(runtime_seconds) FILTER (WHERE stage IS DISTINCT FROM 'total_pipeline') AS stage_seconds,
+       coalesce(max(runtime_seconds) FILTER (WHERE stage = 'total_pipeline'),
+                sum(runtime_seconds) FILTER (WHERE stage IS DISTINCT FROM 'total_pipeline')) AS runtime_seconds,
+       coalesce(max(runtime_seconds) FILTER (WHERE stage = 'total_pipeline'),
+                sum(runtime_seconds) FILTER (WHERE stage IS DISTINCT FROM 'total_pipeline'))
+         / 3600e0 * {RATE} * 1 AS cost_usd
+FROM table_stage GROUP BY run_id"""
+
 BENCHMARK_CELL_COST_SQL = f"""{with_tables('benchmark')}
 SELECT run_id, engine, ticker_count, partitions, runtime_seconds, runtime_seconds / 3600e0 * {RATE} * 1 AS cost_usd
 FROM table_benchmark"""
