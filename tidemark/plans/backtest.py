@@ -113,9 +113,8 @@ def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = shared_work_dir(spark, "crossover")
     store_predictions(baseline_test_predictions(spark, data_dir).withColumn("model", F.lit("baseline")),
                       f"{out}/predictions")
-    report = run_backtest(spark.read.parquet(f"{out}/predictions"), f"{out}/backtest_metrics",
-                          f"{out}/equity_curve")
-    return spark.read.schema(report.schema).option("header", True).csv(f"{out}/backtest_metrics").drop("model")
+    predictions = require_columns(spark.read.parquet(f"{out}/predictions"), bt.PREDICTION_COLUMNS, "predictions")
+    return bt.backtest_report(predictions).drop("model")
 
 
 def ticker_level_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
