@@ -66,3 +66,25 @@ def test_union_by_name_fills_absent_columns(spark):
     b = spark.createDataFrame([("y", 2)], "b string, k int")
     rows = sorted(union_by_name([a, b]).collect(), key=lambda r: r["k"])
     assert (rows[0]["b"], rows[1]["a"]) == (None, None)
+
+
+def test_a_corrupt_candidate_fails_instead_of_falling_back(spark, tmp_path):
+    bad = tmp_path / "prices.parquet"
+    bad.mkdir()
+    # Made up for the test: a file that claims to be Parquet but is not.
+    (bad / "part-0.parquet").write_bytes(b"not a parquet file")
+    csv = tmp_path / "prices_csv"
+    csv.mkdir()
+    (csv / "part.csv").write_text("date,ticker,open,high,low,close,volume\n2024-01-02,A,1,1,1,1,1\n")
+    with pytest.raises(Exception) as err:
+        read_prices(spark, [str(bad), str(csv)]).collect()
+    assert not isinstance(err.value, FileNotFoundError)
+
+
+def test_strict_reading_fails_on_a_malformed_number(spark, tmp_path):
+    csv = tmp_path / "prices_csv"
+    csv.mkdir()
+    (csv / "part.csv").write_text("date,ticker,open,high,low,close,volume\n2024-01-02,A,1,1,1,oops,1\n")
+    assert read_prices(spark, [str(csv)]).count() == 0
+    with pytest.raises(Exception):
+        read_prices(spark, [str(csv)], strict=True).collect()
