@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import nan_to_null
+from tidemark.operators.features import (
+    crossover_signal, forward_return_expr, ma_name, moving_average_expr, panel_window,
+)
 from tidemark.operators.ranking import running_totals
 from tidemark.sources.prices import require_columns
 
@@ -381,3 +384,86 @@ def model_leaderboard(report: DataFrame, keys: Sequence[str] = ("model",)) -> Da
         *keys, "rank", "sharpe_ratio", "cumulative_return",
         (F.col("cumulative_return") - F.col("_hold")).alias("excess_return"),
     )
+
+
+SWEEP_FAST = (5, 10, 20)
+SWEEP_SLOW = (20, 50, 100)
+
+
+def crossover_sweep(
+    prices: DataFrame,
+    fast: Sequence[int] = SWEEP_FAST,
+    slow: Sequence[int] = SWEEP_SLOW,
+    split_date: str = "2024-01-01",
+    cost_rate: float = DEFAULT_COST_RATE,
+) -> DataFrame:
+    """Backtest every (fast < slow) crossover rule in one job.
+
+    All averages come from one window pass over the panel; the rows are then
+    fanned out over the fixed parameter grid, which becomes a grouping key.
+    """
+    pairs = [(f, s) for f in fast for s in slow if f < s]
+    w = panel_window()
+    windows = sorted({*fast, *slow})
+    with_ma = prices.select(
+        "ticker", "date",
+        forward_return_expr(w, 1).alias("future_return"),
+        *[moving_average_expr(w, n).alias(ma_name(n)) for n in windows],
+    )
+    kept = with_ma.where((F.col("date") > F.lit(split_date).cast("date")) & F.col("future_return").isNotNull())
+    grid = F.array(*[
+        F.struct(F.lit(f).cast("long").alias("fast"), F.lit(s).cast("long").alias("slow"),
+                 crossover_signal(F.col(ma_name(f)), F.col(ma_name(s))).alias("prediction"))
+        for f, s in pairs
+    ])
+    fanned = kept.select("ticker", "date", "future_return", F.lit(None).cast("double").alias("label"),
+                         F.inline(grid))
+    keys = ["fast", "slow"]
+    led = position_ledger(fanned, cost_rate, keys)
+    daily = led.groupBy(*keys, "date").agg(
+        F.avg("strategy_return").alias("r"),
+        F.sum("prediction").alias("_positions"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    summary = summarize_returns(
+        daily, keys, extra=[(F.sum("_positions") / F.sum("_rows")).alias("mean_position")]
+    )
+    return summary.select(
+        *keys, "periods", "cumulative_return", "sharpe_ratio", "max_drawdown", "win_rate", "mean_position"
+    )
+
+
+def ticker_performance(returns: DataFrame) -> DataFrame:
+    """Buy-and-hold statistics of every ticker over its daily_return series."""
+    r = F.col("daily_return")
+    dd = with_drawdown(returns, ["ticker"], "daily_return")
+    agg = dd.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("periods"),
+        (F.product(1 + F.coalesce(r, F.lit(0.0))) - 1).alias("cumulative_return"),
+        F.avg(r).alias("_mean"),
+        F.stddev_samp(r).alias("_sd"),
+        F.coalesce(F.avg((r > 0).cast("double")), F.lit(0.0)).alias("win_rate"),
+        F.min("drawdown").alias("max_drawdown"),
+    )
+    return agg.select(
+        "ticker", "periods", "cumulative_return",
+        annualized(F.col("cumulative_return"), F.col("periods")).alias("annualized_return"),
+        sharpe(F.col("_mean"), F.col("_sd")).alias("sharpe_ratio"),
+        "max_drawdown", "win_rate",
+    )
+
+
+def return_quantiles(returns: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate 1/5/50/95/99th percentiles of each ticker's daily returns.
+
+    ``percentile_approx`` keeps a bounded quantile sketch per ticker and
+    merges sketches map-side, so no ticker's returns are gathered in one place.
+    """
+    qs = [0.01, 0.05, 0.5, 0.95, 0.99]
+    non_null = returns.where(F.col("daily_return").isNotNull())
+    agg = non_null.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("daily_return", qs, accuracy).alias("q"),
+    )
+    return agg.select("ticker", "n", *[F.col("q")[i].alias(name) for i, name in
+                                       enumerate(["p01", "p05", "p50", "p95", "p99"])])
