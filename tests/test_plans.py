@@ -36,3 +36,11 @@ def test_date_range_at_the_scan_equals_filtering_the_panel(spark, sf001):
     got = prices.select_date_range(spark, sf001, "2020-01-01", "2021-01-01")
     want = prices.panel(spark, sf001).where((F.col("date") >= "2020-01-01") & (F.col("date") < "2021-01-01"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_dedupe_combines_map_side_before_the_shuffle(spark, sf001):
+    plan = plan_text(prices.clean_price_panel(spark, sf001))
+    partial = plan.index("partial_max(struct(bar_time")
+    exchange = plan.index("Exchange hashpartitioning(ticker")
+    # The printed plan lists parents first: the exchange sits above the partial aggregate.
+    assert exchange < partial
