@@ -53,3 +53,15 @@ def test_distinct_tickers_within_five_percent(spark, data_root, folder):
             assert row["approx_tickers"] == e
         else:
             assert abs(row["approx_tickers"] - e) <= round(0.05 * e)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_binned_auc_within_one_percent_of_exact(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    exact = {r["model"]: r["area_under_roc"] for r in backtest.evaluate_signals(spark, data_dir).collect()}
+    binned = backtest.approx_auc_binned(spark, data_dir).collect()
+    assert binned
+    for row in binned:
+        assert row["area_under_roc"] == pytest.approx(exact[row["model"]], rel=0.01)
+    for row in backtest.approx_auc_binned(spark, data_dir, bins=0).collect():
+        assert row["area_under_roc"] == pytest.approx(exact[row["model"]], rel=1e-12)
