@@ -142,3 +142,41 @@ def test_metadata_equals_brute_force(spark, lines, newline):
     located = locate_run_files(files, discover_runs(files))
     got = {r["key"]: r["value"] for r in parse_run_metadata(files, located).collect()}
     assert got == want
+
+
+prices_series = st.lists(
+    st.tuples(st.sampled_from([0.0, 5.0, 10.0, 10.5, 11.0, 250.0]), st.sampled_from([0.0, 100.0, 250.0])),
+    min_size=1, max_size=30,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(series=prices_series)
+def test_features_equal_brute_force(spark, series):
+    from tidemark.operators.features import add_features
+
+    start = dt.date(2024, 1, 1)
+    panel = spark.createDataFrame(
+        [(start + dt.timedelta(days=i), "T", c, c, c, c, c, v) for i, (c, v) in enumerate(series)],
+        "date date, ticker string, open double, high double, low double, close double, adj_close double, "
+        "volume double",
+    )
+    got = add_features(panel, ma_windows=(3,), volatility_window=4, return_lags=(2,), crossover=(3, 3))
+    rows = got.orderBy("date").collect()
+    closes = [c for c, _ in series]
+    vols = [v for _, v in series]
+    dr = [None] + [(closes[i] / closes[i - 1] - 1) if closes[i - 1] != 0 else None for i in range(1, len(closes))]
+    for i, r in enumerate(rows):
+        assert r["daily_return"] == (pytest.approx(dr[i]) if dr[i] is not None else None)
+        vc = vols[i] / vols[i - 1] - 1 if i > 0 and vols[i - 1] > 0 else None
+        assert r["volume_change"] == (pytest.approx(vc) if vc is not None else None)
+        window = closes[max(0, i - 2): i + 1]
+        assert r["ma3"] == pytest.approx(sum(window) / len(window))
+        rets = [x for x in dr[max(0, i - 3): i + 1] if x is not None]
+        sd = statistics.stdev(rets) if len(rets) >= 2 else None
+        assert r["rolling_volatility_4"] == (pytest.approx(sd, abs=1e-12) if sd is not None else None)
+        lag = dr[i - 2] if i >= 2 else None
+        assert r["return_lag_2"] == (pytest.approx(lag) if lag is not None else None)
+        fr = closes[i + 1] / closes[i] - 1 if i + 1 < len(closes) and closes[i] != 0 else None
+        assert r["future_return"] == (pytest.approx(fr) if fr is not None else None)
+        assert r["label"] == (1.0 if fr is not None and fr > 0 else 0.0)
