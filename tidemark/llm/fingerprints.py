@@ -37,8 +37,9 @@ def order_minhash(text: Column, slots: int = SLOTS) -> Column:
         """``row`` is sorted, so equal k-mers stand together in text order."""
         same = lambda back: F.coalesce(kmer(F.get(row, i - back)) == kmer(x), F.lit(False))
         # A k-mer's number is how far back its first occurrence lies, found by bisection.
-        nth = F.when(same(F.lit(1)), F.aggregate(
-            steps, F.lit(0), lambda back, step: F.when(same(back + step), back + step).otherwise(back))).otherwise(0)
+        bisected = F.aggregate(
+            steps, F.lit(0), lambda back, step: F.when(same(back + step), back + step).otherwise(back))
+        nth = F.when(~same(1), 0).when(~same(2), 1).when(~same(3), 2).otherwise(bisected)
         h = F.xxhash64(kmer(x), nth)
         value = F.shiftrightunsigned(h, 64 - _SLOT_AT + _PLACE_BITS)
         return (F.shiftleft(F.pmod(h, F.lit(slots)), _SLOT_AT)
