@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import json
+import os
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
@@ -189,8 +190,12 @@ def encode_texts(df: DataFrame, key_col: str, text_col: str, tokenizer: str, dec
         run, f"`{key_col}` {kind}, ids binary" + ", decoded string" * decode)
 
 
-def encoded_documents(spark: SparkSession, data_dir: str, tokenizer: str) -> DataFrame:
-    """Token counts of the whole corpus, with checksums of the ids and of the text decoded from them."""
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Token counts of the whole corpus, with checksums of the ids and of the text decoded from them.
+
+    ``tokenizer`` defaults to word_bpe_49k.json in the folder TOKENIZER_DIR.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = read_table(spark, data_dir, "documents")
     return encode_texts(docs, "doc_id", "text", tokenizer, decode=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

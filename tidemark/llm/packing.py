@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -138,8 +139,12 @@ def pack(pieces: DataFrame, *key_cols: str, capacity: int = CAPACITY, group: int
         left, turn = result.where("_back").select(columns), turn + 1
 
 
-def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str) -> DataFrame:
-    """Where every piece of the corpus lies when it is packed into sequences of 2048 tokens."""
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where every piece of the corpus lies when it is packed into sequences of 2048 tokens.
+
+    ``tokenizer`` defaults to byte_bpe_50k.json in the folder TOKENIZER_DIR.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer)
 
 
