@@ -88,12 +88,15 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _given_back(room: np.ndarray, gap: int, capacity: int) -> np.ndarray:
-    """Which sequences to take apart: the loosest, with room for the gap and one more; else those half empty."""
-    loosest = np.argsort(-room, kind="stable")
-    enough = np.cumsum(room[loosest]) - room[loosest] < (gap + 1) * capacity if gap else np.zeros(len(room), bool)
+    """Which sequences to take apart: the loosest, with room for the gap and one more; else those half empty.
+
+    It is a quarter of them at most, so every round packs far fewer pieces than the last.
+    """
+    loosest = np.argsort(-room, kind="stable")[: max(len(room) // 4, 1)]
+    taken = np.cumsum(room[loosest]) - room[loosest]
     back = np.zeros(len(room), bool)
-    back[loosest[enough]] = True
-    return back | (2 * room >= capacity)
+    back[loosest[taken < (gap + 1) * capacity if gap else 2 * room[loosest] >= capacity]] = True
+    return back
 
 
 def pack(pieces: DataFrame, *key_cols: str, capacity: int = CAPACITY, group: int = GROUP) -> DataFrame:
@@ -104,7 +107,8 @@ def pack(pieces: DataFrame, *key_cols: str, capacity: int = CAPACITY, group: int
     of sequences cannot be beaten.  Groups with a gap to the bound give back
     the pieces of their loosest sequences, certified ones only of a sequence
     that is at most half full.  What came back is mixed and packed again until
-    it fits in one group.  Sequence ids have gaps.  ``length`` must lie
+    it fits in one group.  A group never gives back more than a quarter of its
+    sequences.  Sequence ids have gaps.  ``length`` must lie
     between 1 and the capacity; an empty table gives an empty table.
     """
     pieces = pieces.drop("sequence_id", "offset")
