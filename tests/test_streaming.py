@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import backtest as bt
 from tidemark.operators.features import build_feature_table
 from tidemark.operators.ingest import clean_price_panel
-from tidemark.plans.price_store import read_stored_prices, upsert_daily_batches
+from tidemark.plans.price_store import arrival_day, committed_days, read_stored_prices, upsert_daily_batches
 from tidemark.sources.tables import shared_work_dir
 from tidemark.streaming.bar_ingest import start_bar_ingest
 from tidemark.streaming.feature_refresh import read_feature_table
@@ -92,17 +92,20 @@ def test_signal_stream_in_any_order_equals_the_batch_ledger(spark):
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
 
 
-@pytest.mark.parametrize("days_per_commit", [1, 10])
-def test_upsert_resumes_and_replays_safely(spark, days_per_commit):
+def test_upsert_commits_day_by_day_and_resumes(spark):
     bars = made_up_bars(spark, n_days=30)
     store = shared_work_dir(spark, "test-store")
-    made = upsert_daily_batches(spark, bars, store, days_per_commit, max_commits=2)
-    assert made == 2
-    upsert_daily_batches(spark, bars, store, days_per_commit)
-    final = sorted(read_stored_prices(spark, store).collect())
-    assert final == sorted(clean_price_panel(bars).collect())
-    assert upsert_daily_batches(spark, bars, store, days_per_commit) == 0
-    assert sorted(read_stored_prices(spark, store).collect()) == final
+    days = sorted(r[0] for r in bars.select(arrival_day(F.col("received_at"))).distinct().collect())
+    assert upsert_daily_batches(spark, bars, store, max_days=1) == days[:1]
+    assert upsert_daily_batches(spark, bars, store, max_days=2) == days[1:3]
+    early = bars.where(arrival_day(F.col("received_at")) <= F.lit(days[2]))
+    assert sorted(read_stored_prices(spark, store).collect()) == sorted(clean_price_panel(early).collect())
+    # Batches without commit records, as a run leaves them that stops before its end, do not count.
+    bars.limit(0).write.parquet(f"{store}/batches/run=3")
+    assert upsert_daily_batches(spark, bars, store) == days[3:]
+    assert [d for d, _ in committed_days(spark, store)] == days
+    assert sorted(read_stored_prices(spark, store).collect()) == sorted(clean_price_panel(bars).collect())
+    assert upsert_daily_batches(spark, bars, store) == []
 
 
 def test_compaction_keeps_the_table_and_prunes_old_changes(spark):

@@ -271,16 +271,22 @@ def backtest_report(
     signals: DataFrame,
     cost_rate: float = DEFAULT_COST_RATE,
     keys: Sequence[str] = ("model",),
+    daily: DataFrame | None = None,
+    present: DataFrame | None = None,
 ) -> DataFrame:
     """Whole backtest: two rows per key (model strategy and buy-and-hold).
 
+    ``daily`` may hand over the daily portfolio if it is stored already, and
+    ``present`` the keys to report on if they are known.
+
     Every key present in ``signals`` gets both rows; a key none of whose rows
     survive cleaning gets zero metrics.  Classification quality and coverage
     are joined on the key, so both rows of a key share them.
     """
     clean = clean_signals(signals, keys)
-    ledger = position_ledger(clean, cost_rate, keys)
-    summary = strategy_summary(portfolio_daily(ledger, keys), keys)
+    if daily is None:
+        daily = portfolio_daily(position_ledger(clean, cost_rate, keys), keys)
+    summary = strategy_summary(daily, keys)
     # Classification quality and coverage come from one aggregation of the clean rows.
     counts = clean.groupBy(*keys).agg(
         *_confusion_aggregates(),
@@ -290,7 +296,7 @@ def backtest_report(
     quality = _confusion_rates(counts, keys, carry=["tickers", "prediction_rows"]).select(
         *keys, "accuracy", "f1", "tickers", "prediction_rows"
     )
-    present = signals.select(*keys).distinct().select(
+    present = (signals.select(*keys).distinct() if present is None else present).select(
         *keys, F.explode(F.array(*[F.lit(s) for s in STRATEGIES])).alias("strategy")
     )
     report = (
@@ -344,17 +350,15 @@ def cost_sensitivity_sweep(
 ) -> DataFrame:
     """The model strategy's summary at every cost rate, in one job.
 
-    The clean signals are fanned out over the (small, fixed) rate grid and
-    the rate becomes one more grouping key of the usual backtest.
+    Costs are proportional to turnover, so one ledger without costs is summed
+    per day, and only the daily rows are fanned out over the rate grid.
     """
-    clean = clean_signals(signals, keys).withColumn(
-        "cost_rate", F.explode(F.array(*[F.lit(float(r)) for r in rates]))
-    )
-    swept = [*keys, "cost_rate"]
-    ledger = position_ledger(clean, F.col("cost_rate"), swept)
-    daily = ledger.groupBy(*swept, "date").agg(
-        F.avg("strategy_return").alias("r"), F.sum("transaction_cost").alias("day_cost")
-    )
+    ledger = position_ledger(clean_signals(signals, keys), 0.0, keys)
+    gross = ledger.groupBy(*keys, "date").agg(
+        F.avg("strategy_return").alias("gross"), F.avg("trade_size").alias("turnover"), F.sum("trade_size").alias("trades"))
+    swept, rate = [*keys, "cost_rate"], F.col("cost_rate")
+    daily = gross.withColumn("cost_rate", F.explode(F.array(*[F.lit(float(r)) for r in rates]))).select(
+        *swept, "date", (F.col("gross") - rate * F.col("turnover")).alias("r"), (rate * F.col("trades")).alias("day_cost"))
     summary = summarize_returns(daily, swept, extra=[F.sum("day_cost").alias("total_cost")])
     return summary.select(
         *swept, "periods", "cumulative_return", "annualized_return", "sharpe_ratio", "max_drawdown", "total_cost"

@@ -212,9 +212,12 @@ def restated_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_tickers_by_day(bars: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Accepted lines per bar date and a HyperLogLog++ estimate of distinct tickers."""
+def approx_distinct_tickers_by_day(bars: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Accepted lines per bar date and a sketch's estimate of distinct tickers.
+
+    The sketch is exact for small counts and off by about 0.8% for large ones.
+    """
     return accepted_lines(bars).groupBy("date").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("ticker", rsd).alias("approx_tickers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("ticker", sketch_bits)).alias("approx_tickers"),
     )

@@ -79,17 +79,23 @@ def unpivot_wide_prices(wide: DataFrame, date_col: str | None = None, tickers: S
     else:
         outer = [f.name for f in structs]
         inner = sorted({g.name for f in structs for g in f.dataType.fields})
-        if all(normalize_field_name(n) in known for n in inner):
+        if tickers:
+            inside, outside = (not set(tickers) <= set(level) for level in (inner, outer))
+        else:
+            # A ticker may be called LOW or CLOSE, so the level with more price fields holds the fields.
+            fields = [len({normalize_field_name(n) for n in level} & known) for level in (inner, outer)]
+            inside, outside = fields[0] > fields[1], fields[1] > fields[0]
+        if inside == outside:
+            raise ValueError("cannot tell which header level of the wide frame holds tickers; name them in `tickers`")
+        if inside:
             for f in structs:
                 getters = {normalize_field_name(g.name): F.col(f"`{f.name}`").getField(g.name)
                            for g in f.dataType.fields}
-                groups.append(_group(f.name, getters))
-        elif all(normalize_field_name(n) in known for n in outer):
+                groups.append(_group(f.name, {k: v for k, v in getters.items() if k in known}))
+        else:
             for t in inner:
                 getters = {normalize_field_name(f.name): F.col(f"`{f.name}`").getField(t)
                            for f in structs if t in {g.name for g in f.dataType.fields}}
-                groups.append(_group(t, getters))
-        else:
-            raise ValueError("no header level of the wide frame holds tickers")
+                groups.append(_group(t, {k: v for k, v in getters.items() if k in known}))
     long = wide.select(F.to_date(F.col(f"`{date_col}`")).alias("date"), F.inline(F.array(*groups)))
     return long.where(F.col("close").isNotNull()).select(*PRICE_COLUMNS)

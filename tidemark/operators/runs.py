@@ -61,6 +61,10 @@ RESULT_SCHEMAS: dict[str, list[tuple[str, str]]] = {
 }
 
 
+# A cast alone would also take Java's 0.5d and 0x1p3.
+DECIMAL_NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
+
+
 def whole_number(c: Column) -> Column:
     """A signed decimal integer as bigint; anything else (or overflow) is null."""
     return F.when(c.rlike(SIGNED_INTEGER), c.try_cast("long"))
@@ -68,7 +72,7 @@ def whole_number(c: Column) -> Column:
 
 def number(c: Column) -> Column:
     """A decimal number as double; non-numeric text and NaN become null."""
-    return nan_to_null(c.try_cast("double"))
+    return F.when(c.rlike(DECIMAL_NUMBER), nan_to_null(c.try_cast("double")))
 
 
 def typed(c: Column, kind: str) -> Column:
@@ -219,10 +223,10 @@ def csv_rows(files: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     )
     header = F.transform(F.split(F.col("_lines")[0], ",", -1), lambda h: strip_white_space(h))
     lines = split_files.select(
-        *carry, header.alias("header"), F.posexplode("_lines").alias("pos", "line")
+        *carry, header.alias("header"), F.col("_lines")[0].alias("_header_line"), F.posexplode("_lines").alias("pos", "line")
     )
     rows = lines.where(
-        (F.col("pos") > 0) & (F.col("line") != "") & (F.col("header")[0] != "")
+        (F.col("pos") > 0) & (F.col("line") != "") & (F.col("_header_line") != "")
     ).withColumn("fields", F.split("line", ",", -1)).where(F.size("fields") <= F.size("header"))
 
     def field(name: str) -> Column:
@@ -361,7 +365,7 @@ def hourly_rate(rate_card: DataFrame, instance_type: str, region: str) -> float:
     """The hourly price of one (instance type, region); exactly one row must match."""
     rows = rate_card.where(
         (F.col("instance_type") == instance_type) & (F.col("region") == region)
-    ).select("hourly_usd").distinct().limit(2).collect()
+    ).select("hourly_usd").limit(2).collect()
     if len(rows) != 1:
         raise ValueError(
             f"expected exactly one rate for {instance_type!r} in {region!r}, found {len(rows)}"

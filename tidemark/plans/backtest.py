@@ -49,11 +49,10 @@ def portfolio_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The equity curve per model, stored as CSV and returned from the stored copy."""
-    curve = bt.equity_curve(bt.portfolio_daily(ledger(spark, data_dir)))
-    out = shared_work_dir(spark, "equity")
-    write_report_csv(curve, out)
-    return spark.read.schema(curve.schema).option("header", True).csv(out)
+    """The equity curve per model, which is also written as a CSV report."""
+    curve = stored_copy(bt.equity_curve(bt.portfolio_daily(ledger(spark, data_dir))), "equity-curve")
+    write_report_csv(curve, shared_work_dir(spark, "equity"))
+    return curve
 
 
 def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,20 +83,29 @@ def run_backtest(
     keys: Sequence[str] = ("model",),
 ) -> DataFrame:
     """Backtest job: validate stored predictions, write the metrics and the
-    equity curve as CSV (overwriting), and return the metrics."""
+    equity curve as CSV (overwriting), and return the metrics.
+
+    A table without the key columns is the predictions of one model: its
+    report has two rows, also if it is empty.
+    """
     require_columns(predictions, bt.PREDICTION_COLUMNS, "predictions")
-    report = bt.backtest_report(predictions, cost_rate, keys)
-    curve = bt.equity_curve(bt.portfolio_daily(bt.position_ledger(bt.clean_signals(predictions, keys), cost_rate, keys), keys), keys)
+    single, present = not keys or not set(keys) & set(predictions.columns), None
+    if single:
+        keys = ("_model",)
+        predictions = predictions.withColumn("_model", F.lit(0))
+        present = predictions.sparkSession.range(1).select(F.lit(0).alias("_model"))
+    ledger_rows = bt.position_ledger(bt.clean_signals(predictions, keys), cost_rate, keys)
+    daily = stored_copy(bt.portfolio_daily(ledger_rows, keys), "portfolio")
+    report = stored_copy(bt.backtest_report(predictions, cost_rate, keys, daily, present).drop("_model"), "backtest-report")
     write_report_csv(report, metrics_path)
-    write_report_csv(curve, equity_path)
+    write_report_csv(bt.equity_curve(daily, keys).drop("_model"), equity_path)
     return report
 
 
 def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole backtest of every model in ``signals``, stored as CSV reports."""
+    """Whole backtest of every model in ``signals``, also written as CSV reports."""
     out = shared_work_dir(spark, "backtest")
-    report = run_backtest(signals(spark, data_dir), f"{out}/backtest_metrics", f"{out}/equity_curve")
-    return spark.read.schema(report.schema).option("header", True).csv(f"{out}/backtest_metrics")
+    return run_backtest(signals(spark, data_dir), f"{out}/backtest_metrics", f"{out}/equity_curve")
 
 
 def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,12 +23,12 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature row's side of the chronological split and the split date used."""
-    return split.time_split(features(spark, data_dir)).select("ticker", "date", "split", "split_date")
+    return split.time_split(materialized_features(spark, data_dir)).select("ticker", "date", "split", "split_date")
 
 
 def label_balance_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class balance, coverage and date range of each side of the split."""
-    return split.label_balance_by_split(split.time_split(features(spark, data_dir)))
+    return split.label_balance_by_split(split.time_split(materialized_features(spark, data_dir)))
 
 
 def materialized_features(spark: SparkSession, data_dir: str) -> DataFrame:

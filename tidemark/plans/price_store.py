@@ -1,27 +1,20 @@
 """The stored clean price table, kept current by daily delivery batches.
 
 A batch is every bar line whose arrival (``received_at``) falls on one UTC
-calendar day.  Batches are applied in day order; each commit merges one or
-more pending days into the stored table and records the last day applied.
-
-The table is stored copy-on-write by month of the bar date, so a commit
-rewrites only the months its lines touch (the current month plus the months
-of late or restated bars), not the whole table:
-
-* ``data/version=<k>/month=<yyyy-MM>/`` - the rows of the months commit ``k``
-  rewrote, keeping each key's winning bar time and arrival so that later
-  lines rank correctly;
-* ``commits/version=<k>/`` - the manifest of commit ``k``: one row per month
-  ``(version, last_day, month, data_version)`` naming the commit whose data
-  holds that month.  Spark's output committer publishes the file only when
-  the write succeeds, so a commit is either visible whole or absent.
-
-Restart reads the greatest visible commit and resumes with the next day; a
-stop between the data write and the manifest simply redoes that commit.  The
-merge is a maximum under a total order, so replaying an applied day changes
-nothing and applying several days in one commit equals applying them one by
-one.  Manifests and the list of pending days are bounded by the calendar,
-not by the data.
+calendar day.  The table is stored as a log:
+
+* ``batches/run=<k>/arrival_day=<day>/`` - the day's winning line of each
+  (ticker, date), with its bar time and arrival, which rank it against the
+  lines of other days;
+* ``commits/run=<k>/`` - one record for each day that run ``k`` applied.
+
+One run applies all pending days, each as a batch of its own, in two jobs:
+the batches, then their commit records.  A day counts only once its record is
+visible, so a run that stops in between is simply done again under the next
+number, and a stop after any day resumes with the following one.  Reading the
+table takes, for each (ticker, date), the best line of all committed batches;
+that is a maximum under the panel's total order, so the order and grouping of
+writes do not matter.  Commit records are bounded by the calendar.
 """
 
 from __future__ import annotations
@@ -32,11 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.ingest import WINNER_ORDER, accepted_lines
-from tidemark.sources.prices import PRICE_COLUMNS, VALUE_COLUMNS
+from tidemark.sources.prices import PRICE_COLUMNS
 from tidemark.sources.tables import BARS, read_table, shared_work_dir
 from tidemark.streaming.batch_log import read_log
 
-STORED_COLUMNS = ["date", "ticker", "bar_time", "received_at", *VALUE_COLUMNS]
 MICROS_PER_DAY = 86_400_000_000
 EMPTY_PRICES = ("date date, ticker string, open double, high double, low double, close double, "
                 "adj_close double, volume double")
@@ -47,132 +39,60 @@ def arrival_day(received_at: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(received_at) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def month_of(date: Column) -> Column:
-    """``yyyy-MM`` of a date: the storage partition of a bar."""
-    return F.date_format(date, "yyyy-MM")
+def reduce_to_winners(lines: DataFrame, *group_cols: str) -> DataFrame:
+    """One row per (ticker, date) and further group column: the winner under the panel's ordering."""
+    win = lines.groupBy(*group_cols, "ticker", "date").agg(F.max(F.struct(*[F.col(c) for c in WINNER_ORDER])).alias("w"))
+    return win.select(*group_cols, "date", "ticker", *[F.col(f"w.{c}").alias(c) for c in WINNER_ORDER])
 
 
-class Manifest:
-    """The latest commit: its version, last applied day and month -> data version."""
+def committed_days(spark: SparkSession, store_root: str) -> list[tuple[dt.date, int]]:
+    """``(day, run)`` of every applied batch, in day order."""
+    commits = read_log(spark, f"{store_root}/commits")
+    return sorted((r["day"], r["run"]) for r in commits.select("day", "run").collect()) if commits is not None else []
 
-    def __init__(self, version: int, last_day: dt.date | None, months: dict[str, int]):
-        self.version = version
-        self.last_day = last_day
-        self.months = months
 
-    @classmethod
-    def latest(cls, spark: SparkSession, store_root: str) -> "Manifest":
-        commits = read_log(spark, f"{store_root}/commits")
-        if commits is None:
-            return cls(0, None, {})
-        top = commits.agg(F.max("version")).first()[0]
-        if top is None:
-            return cls(0, None, {})
-        rows = commits.where(F.col("version") == top).select("last_day", "month", "data_version").collect()
-        last_day = dt.date.fromisoformat(rows[0]["last_day"]) if rows else None
-        return cls(int(top), last_day, {r["month"]: int(r["data_version"]) for r in rows if r["month"]})
+def upsert_daily_batches(spark: SparkSession, bars: DataFrame, store_root: str, max_days: int | None = None) -> list[dt.date]:
+    """Apply every pending daily batch after the last committed day; returns the days applied.
 
-    def paths(self, store_root: str, months=None) -> list[str]:
-        chosen = self.months if months is None else {m: self.months[m] for m in months if m in self.months}
-        return [f"{store_root}/data/version={v}/month={m}" for m, v in sorted(chosen.items())]
-
-
-def reduce_to_winners(lines: DataFrame) -> DataFrame:
-    """One row per (ticker, date): the winner under the panel's ordering."""
-    win = lines.groupBy("ticker", "date").agg(F.max(F.struct(*[F.col(c) for c in WINNER_ORDER])).alias("w"))
-    return win.select("date", "ticker", *[F.col(f"w.{c}").alias(c) for c in WINNER_ORDER])
-
-
-def last_commit(spark: SparkSession, store_root: str) -> tuple[int, dt.date | None]:
-    """``(version, last_day)`` of the latest visible commit; ``(0, None)`` when empty."""
-    m = Manifest.latest(spark, store_root)
-    return m.version, m.last_day
-
-
-def arrivals_between(bars: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """Lines that arrived on UTC days ``first_day..last_day``.
-
-    A plain range on ``received_at`` reaches the Parquet scan, so files and
-    row groups of other days are skipped.
-    """
-    start = dt.datetime.combine(first_day, dt.time(), tzinfo=dt.timezone.utc)
-    end = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
-    return bars.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
-
-
-def apply_days(
-    spark: SparkSession, bars: DataFrame, store_root: str, first_day: dt.date, last_day: dt.date,
-    manifest: Manifest | None = None,
-) -> Manifest:
-    """Merge the batches of ``first_day..last_day``, rewriting only the months they
-    touch, and commit; returns the new manifest."""
-    manifest = manifest or Manifest.latest(spark, store_root)
-    batch = reduce_to_winners(accepted_lines(arrivals_between(bars, first_day, last_day)))
-    batch = batch.select(*STORED_COLUMNS).withColumn("month", month_of(F.col("date")))
-    touched = [r["month"] for r in batch.select("month").distinct().collect()]
-    candidates = batch
-    current_paths = manifest.paths(store_root, touched)
-    if current_paths:
-        current = spark.read.parquet(*current_paths).select(*STORED_COLUMNS)
-        candidates = candidates.unionByName(current.withColumn("month", month_of(F.col("date"))))
-    new_version = manifest.version + 1
-    merged = reduce_to_winners(candidates).withColumn("month", month_of(F.col("date")))
-    # Rebalance by month: few, evenly sized files per month directory.
-    (merged.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
-     .parquet(f"{store_root}/data/version={new_version}"))
-    months = {**manifest.months, **{m: new_version for m in touched}}
-    rows = [(new_version, last_day.isoformat(), m, v) for m, v in sorted(months.items())]
-    spark.createDataFrame(rows, "version long, last_day string, month string, data_version long").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{store_root}/commits/version={new_version}")
-    return Manifest(new_version, last_day, months)
-
-
-def upsert_daily_batches(
-    spark: SparkSession,
-    bars: DataFrame,
-    store_root: str,
-    days_per_commit: int = 1,
-    max_commits: int | None = None,
-) -> int:
-    """Apply every pending daily batch after the last committed day, in day order.
-
-    ``days_per_commit`` groups consecutive pending days into one commit (a
-    catch-up after downtime); ``max_commits`` stops early, as a scheduler's
-    time budget would.  Returns the number of commits made.
+    ``max_days`` stops early, as a scheduler's time budget would.  The range
+    on ``received_at`` reaches the scan, so lines of other days are skipped.
     """
-    manifest = Manifest.latest(spark, store_root)
-    done = manifest.last_day
+    done = committed_days(spark, store_root)
+    if done:
+        after = dt.datetime.combine(done[-1][0] + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+        bars = bars.where(F.col("received_at") >= F.lit(after))
     day = arrival_day(F.col("received_at"))
-    pending = bars.select(day.alias("day")).where(F.col("day").isNotNull()).distinct()
-    if done is not None:
-        pending = pending.where(F.col("day") > F.lit(done))
-    days = [r["day"] for r in pending.orderBy("day").collect()]
-    commits = 0
-    for i in range(0, len(days), max(days_per_commit, 1)):
-        if max_commits is not None and commits >= max_commits:
-            break
-        chunk = days[i:i + days_per_commit]
-        manifest = apply_days(spark, bars, store_root, chunk[0], chunk[-1], manifest)
-        commits += 1
-    return commits
+    pending = bars.select(day.alias("day")).where("day IS NOT NULL").distinct().orderBy("day").collect()
+    days = [r["day"] for r in pending][:max_days]
+    if not days:
+        return []
+    run = max((r for _, r in done), default=0) + 1
+    end = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+    lines = accepted_lines(bars.where(F.col("received_at") < F.lit(end))).withColumn("arrival_day", day)
+    (reduce_to_winners(lines, "arrival_day").hint("rebalance", "arrival_day")
+     .write.mode("overwrite").partitionBy("arrival_day").parquet(f"{store_root}/batches/run={run}"))
+    spark.createDataFrame([(d,) for d in days], "day date").coalesce(1).write.mode("overwrite").parquet(
+        f"{store_root}/commits/run={run}")
+    return days
 
 
 def read_stored_prices(spark: SparkSession, store_root: str) -> DataFrame:
-    """The stored clean price table at its latest commit."""
-    paths = Manifest.latest(spark, store_root).paths(store_root)
-    if not paths:
+    """The stored clean price table with every committed batch applied."""
+    runs = sorted({run for _, run in committed_days(spark, store_root)})
+    if not runs:
         return spark.createDataFrame([], EMPTY_PRICES)
-    return spark.read.parquet(*paths).select(*PRICE_COLUMNS)
+    lines = spark.read.option("basePath", f"{store_root}/batches").parquet(*[f"{store_root}/batches/run={r}" for r in runs])
+    return reduce_to_winners(lines).select(*PRICE_COLUMNS)
 
 
-def incremental_price_upsert(spark: SparkSession, data_dir: str, days_per_commit: int = 366) -> DataFrame:
+def incremental_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored price table current from the bars' daily batches.
 
-    The run stops after a few commits and then resumes from the commit log,
+    The run stops after a few days and then resumes from the commit records,
     as a restarted scheduler would, and returns the final stored table.
     """
     store = shared_work_dir(spark, "price-store")
     bars = read_table(spark, data_dir, BARS)
-    upsert_daily_batches(spark, bars, store, days_per_commit, max_commits=3)
-    upsert_daily_batches(spark, bars, store, days_per_commit)
+    upsert_daily_batches(spark, bars, store, max_days=3)
+    upsert_daily_batches(spark, bars, store)
     return read_stored_prices(spark, store)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import runs as rn
 from tidemark.sources.prices import write_report_csv
-from tidemark.sources.tables import RATE_CARD, RUN_FILES, read_table, shared_work_dir
+from tidemark.sources.tables import RATE_CARD, RUN_FILES, read_table, shared_work_dir, stored_copy
 
 
 @dataclass
@@ -109,9 +109,8 @@ def run_summary(run_files: DataFrame, output_dir: str, only_timestamped: bool =
 
     def write_and_count(kind: str) -> DataFrame:
         path = f"{output_dir}/{SUMMARY_TABLES[kind]}"
-        table = lg.table(kind)
-        write_report_csv(table, path)
-        stored = spark.read.schema(table.schema).option("header", True).csv(path)
+        stored = stored_copy(lg.table(kind), "run-summary")
+        write_report_csv(stored, path)
         counted = stored.agg(
             F.lit(kind).alias("result_kind"),
             F.count(F.lit(1)).alias("rows"),

@@ -42,7 +42,7 @@ def _read_one(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").lower().endswith(".parquet"):
         return spark.read.parquet(path)
     # Every CSV field arrives as text and is cast below: no inference pass.
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
 
 
 def read_first_existing(spark: SparkSession, candidates: Sequence[str]) -> tuple[str, DataFrame]:
@@ -101,14 +101,20 @@ def read_prices(spark: SparkSession, candidates: Sequence[str] | str, strict: bo
     return coerce_prices(raw, strict=strict)
 
 
+def _write_csv(df: DataFrame, path: str) -> None:
+    """Text keeps its surrounding spaces, quotes and line breaks."""
+    df.write.mode("overwrite").options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+
+
 def write_prices(prices: DataFrame, parquet_path: str | None = None, csv_path: str | None = None) -> None:
     """Overwrite the price table as Parquet and/or as CSV with a header line."""
     if parquet_path:
         prices.write.mode("overwrite").parquet(parquet_path)
     if csv_path:
-        prices.write.mode("overwrite").option("header", True).csv(csv_path)
+        _write_csv(prices, csv_path)
 
 
 def write_report_csv(df: DataFrame, path: str) -> None:
     """Overwrite a small report as CSV with a header line."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    _write_csv(df, path)
