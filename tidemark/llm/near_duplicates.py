@@ -16,9 +16,9 @@ from tidemark.llm.shingles import HASHES, shingle_set, signature, similarity_at_
 from tidemark.sources.tables import read_table, stored_copy
 
 PERCENT = 75  # similarity from which two documents count as near duplicates
-ROWS = 4  # signature values in a band; 32 bands of 4 miss a pair at the threshold once in 200,000 cases
-BATCH = 16  # signature values compared at a time
-MISS = 1e-6  # chance of a similar pair, given its matches so far, at which it is dropped
+BANDS, ROWS = 32, 4  # of the first 128 signature values; 32 bands of 4 values miss a pair at the threshold once in 200,000 cases
+BATCH = 32  # signature values compared at a time
+MISS = 1e-5  # chance of a similar pair, given its matches so far, at which it is dropped
 BLOCK = 4000  # documents of one bucket that are compared in one place
 
 
@@ -42,12 +42,14 @@ NEEDED = [(end, matches_needed(end)) for end in range(BATCH, HASHES + 1, BATCH)]
 
 def plausible(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Indexes of the rows whose signatures may belong to similar sets, found batch by batch."""
-    left = np.arange(max(len(a), len(b)))
+    left = np.arange(len(b))
     matches = np.zeros(len(left), int)
     for end, needed in NEEDED:
+        if not len(left):
+            break
         part = slice(end - BATCH, end)
         mine = a[:, part] if len(a) == 1 else a[left, part]
-        matches = matches + (mine == (b[:, part] if len(b) == 1 else b[left, part])).sum(axis=1)
+        matches = matches + (mine == b[left, part]).sum(axis=1)
         kept = matches >= needed
         left, matches = left[kept], matches[kept]
     return left
@@ -62,7 +64,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows.append((doc, 0, None, None, None))
                 continue
             values = signature(found)
-            bands = values.reshape(-1, ROWS).astype(np.uint64) @ np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+            bands = values[: BANDS * ROWS].reshape(BANDS, ROWS).astype(np.uint64) @ np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
             bands = (bands + np.arange(len(bands), dtype=np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
             key = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
             rows.append((doc, len(found), key, values.astype(np.uint16).tobytes(), bands.view(np.int64)))
@@ -81,16 +83,21 @@ def _pruned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _compared(group: pd.DataFrame) -> pd.DataFrame:
     """Plausible pairs of a stray document and a document of another component, bucket by bucket."""
-    found = []
-    for _, part in group.groupby(["bucket", "mine", "other"], sort=False):
-        strays, rest = part[part["stray"]], part[~part["stray"]]
-        if not len(rest):
-            continue
-        values = _signatures(rest["signature"])
-        for doc, component, own in zip(strays["doc"], strays["component"], _signatures(strays["signature"])):
-            near = rest.iloc[plausible(own[None, :], values)]
-            found.append(pd.DataFrame({"a": near["doc"], "b": doc})[near["component"] != component])
-    return pd.concat(found) if found else pd.DataFrame({"a": pd.Series(dtype=int), "b": pd.Series(dtype=int)})
+    keys = ["bucket", "mine", "other"]
+    group = group.sort_values(keys)
+    own = group[keys].to_numpy()
+    starts = np.flatnonzero((own[1:] != own[:-1]).any(axis=1)) + 1
+    doc, component, stray = (group[c].to_numpy() for c in ("doc", "component", "stray"))
+    values, a, b = _signatures(group["signature"]), [], []
+    for rows in np.split(np.arange(len(group)), starts):
+        rest = rows[~stray[rows]]
+        for i in rows[stray[rows]]:
+            others = rest[component[rest] != component[i]]
+            near = others[plausible(values[i : i + 1], values[others])]
+            a.append(doc[near])
+            b.append(np.full(len(near), doc[i]))
+    none = [np.empty(0, int)]
+    return pd.DataFrame({"a": np.concatenate(a or none), "b": np.concatenate(b or none)}).drop_duplicates()
 
 
 def _confirmed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,7 +176,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     others = left.select(
         *columns, F.lit(False).alias("stray"), every_block("strays").alias("mine"), own_block("size").alias("other"))
     compared = stored_copy(strays.union(others), "comparisons")
-    groups = max(compared.count() // (5 * BLOCK), 1)
+    groups = max(compared.count() // (BLOCK // 2), 1)
     more = compared.groupBy(F.pmod(F.xxhash64("bucket", "mine", "other"), F.lit(groups))).applyInPandas(
         _compared, "a long, b long").distinct()
     links = links.union(_links(more.join(stars, ["a", "b"], "left_anti"), texts))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 WORDS = 5
-HASHES = 128
+HASHES = 512
 
 _random = np.random.default_rng(5)
 _SPACE = np.zeros(256, bool)
@@ -45,11 +45,11 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of the set (not empty) under each of 128 hash functions."""
+    """The smallest value of the set (not empty) under each of 512 hash functions."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)
     smallest = np.full(HASHES, 2**32 - 1, np.uint32)
-    for i in range(0, len(low), 8192):
-        np.minimum(smallest, ((low[i : i + 8192] ^ _MASKS) * _FACTORS).min(axis=1), out=smallest)
+    for i in range(0, len(low), 2048):
+        np.minimum(smallest, ((low[i : i + 2048] ^ _MASKS) * _FACTORS).min(axis=1), out=smallest)
     return smallest
 
 
