@@ -3,9 +3,9 @@
 A batch is every bar line whose arrival (``received_at``) falls on one UTC
 calendar day.  The table is stored as a log:
 
-* ``batches/run=<k>/arrival_day=<day>/`` - the day's winning line of each
+* ``batches/run=<k>/`` - for each ``arrival_day`` the winning line of each
   (ticker, date), with its bar time and arrival, which rank it against the
-  lines of other days;
+  lines of other days; rows are sorted by day, so a scan can skip other days;
 * ``commits/run=<k>/`` - one record for each day that run ``k`` applied.
 
 One run applies all pending days, each as a batch of its own, in two jobs:
@@ -69,8 +69,8 @@ def upsert_daily_batches(spark: SparkSession, bars: DataFrame, store_root: str,
     run = max((r for _, r in done), default=0) + 1
     end = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
     lines = accepted_lines(bars.where(F.col("received_at") < F.lit(end))).withColumn("arrival_day", day)
-    (reduce_to_winners(lines, "arrival_day").hint("rebalance", "arrival_day")
-     .write.mode("overwrite").partitionBy("arrival_day").parquet(f"{store_root}/batches/run={run}"))
+    (reduce_to_winners(lines, "arrival_day").repartitionByRange("arrival_day").sortWithinPartitions("arrival_day")
+     .write.mode("overwrite").parquet(f"{store_root}/batches/run={run}"))
     spark.createDataFrame([(d,) for d in days], "day date").coalesce(1).write.mode("overwrite").parquet(
         f"{store_root}/commits/run={run}")
     return days
