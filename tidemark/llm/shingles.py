@@ -14,8 +14,8 @@ _BYTE = _random.integers(1, 2**64, 256, dtype=np.uint64)
 _BYTE[_SPACE] = 0  # white space after a word adds nothing to the word's hash
 _PLACE = _random.integers(0, 2**63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WORD = _random.integers(0, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_MASKS = _random.integers(0, 2**32, (HASHES, 1), dtype=np.uint32)
-_FACTORS = _random.integers(0, 2**31, (HASHES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_MASKS = _random.integers(0, 2**32, HASHES, dtype=np.uint32)
+_FACTORS = _random.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -46,10 +46,12 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of the set (not empty) under each of 512 hash functions."""
-    low = (shingles >> np.uint64(32)).astype(np.uint32)
+    low = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
     smallest = np.full(HASHES, 2**32 - 1, np.uint32)
-    for i in range(0, len(low), 2048):
-        np.minimum(smallest, ((low[i : i + 2048] ^ _MASKS) * _FACTORS).min(axis=1), out=smallest)
+    for i in range(0, len(low), 256):  # small blocks stay in the processor's cache
+        hashed = low[i : i + 256] ^ _MASKS
+        hashed *= _FACTORS
+        np.minimum(smallest, hashed.min(axis=0), out=smallest)
     return smallest
 
 
