@@ -132,7 +132,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     1. Documents with equal sets count as one from here on.
     2. Signatures are cut into bands.  In each band's bucket one document is
        compared with all others, which settles groups of near copies without
-       forming all their pairs.
+       forming all their pairs.  One order of the documents picks it in every
+       bucket, so the buckets of a group mostly agree and repeat few pairs.
     3. Where a bucket still holds several components, the documents outside
        its largest component are compared with those of other components, in
        blocks of bounded size.
@@ -150,7 +151,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     single = filled.join(classes.select("doc"), "doc", "left_semi")
     banded = single.select(F.explode("bands").alias("bucket"), "doc")
     buckets = banded.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("size"), F.min_by("doc", F.xxhash64("bucket", "doc")).alias("centre")).where("size > 1")
+        F.count(F.lit(1)).alias("size"), F.min_by("doc", F.xxhash64("doc")).alias("centre")).where("size > 1")
     members = stored_copy(banded.join(buckets, "bucket"), "buckets")
 
     signatures = single.select("doc", "signature")
