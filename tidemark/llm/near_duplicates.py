@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.shingles import HASHES, shingle_set, signature, similarity_at_least
@@ -19,7 +20,10 @@ PERCENT = 75  # similarity from which two documents count as near duplicates
 BANDS, ROWS = 32, 4  # of the first 128 signature values; 32 bands of 4 values miss a pair at the threshold once in 200,000 cases
 BATCH = 32  # signature values compared at a time
 MISS = 1e-5  # chance of a similar pair, given its matches so far, at which it is dropped
-BLOCK = 4000  # documents of one bucket that are compared in one place
+BLOCK = 4000  # documents of one bucket whose signatures are compared in one place
+TEXTS = 500  # documents of one component whose texts are compared in one place
+
+_BAND = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)  # one odd factor for each row
 
 
 def matches_needed(seen: int, percent: int = PERCENT, miss: float = MISS) -> int:
@@ -55,6 +59,12 @@ def plausible(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return left
 
 
+def _buckets(signatures: np.ndarray) -> np.ndarray:
+    """The bucket of each signature (row) in every band (column)."""
+    bands = signatures[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS).astype(np.uint64) @ _BAND
+    return ((bands + np.arange(BANDS, dtype=np.uint64)) * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
+
+
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -63,11 +73,9 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if not len(found):
                 rows.append((doc, 0, None, None, None))
                 continue
-            values = signature(found)
-            bands = values[: BANDS * ROWS].reshape(BANDS, ROWS).astype(np.uint64) @ np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
-            bands = (bands + np.arange(len(bands), dtype=np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+            values = signature(found).astype(np.uint16)
             key = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
-            rows.append((doc, len(found), key, values.astype(np.uint16).tobytes(), bands.view(np.int64)))
+            rows.append((doc, len(found), key, values.tobytes(), _buckets(values[None])[0]))
         yield pd.DataFrame(rows, columns=["doc", "n_shingles", "set_key", "signature", "bands"])
 
 
@@ -81,23 +89,42 @@ def _pruned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[plausible(_signatures(batch["sig_a"]), _signatures(batch["sig_b"]))][["a", "b"]]
 
 
-def _compared(group: pd.DataFrame) -> pd.DataFrame:
-    """Plausible pairs of a stray document and a document of another component, bucket by bucket."""
-    keys = ["bucket", "mine", "other"]
-    group = group.sort_values(keys)
-    own = group[keys].to_numpy()
-    starts = np.flatnonzero((own[1:] != own[:-1]).any(axis=1)) + 1
-    doc, component, stray = (group[c].to_numpy() for c in ("doc", "component", "stray"))
-    values, a, b = _signatures(group["signature"]), [], []
-    for rows in np.split(np.arange(len(group)), starts):
-        rest = rows[~stray[rows]]
-        for i in rows[stray[rows]]:
-            others = rest[component[rest] != component[i]]
+def _parts(group: pd.DataFrame, *keys: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of the strays and of their possible partners, for each value of the keys."""
+    for rows in group.groupby(list(keys)).indices.values():
+        stray = group["stray"].to_numpy()[rows]
+        yield rows[stray], rows[~stray]
+
+
+def _contested(group: pd.DataFrame) -> pd.DataFrame:
+    """Other components with a document that a stray may be similar to.
+
+    Each pair of documents counts in the first bucket that both share.
+    """
+    bucket, doc, component, main = (group[c].to_numpy() for c in ("bucket", "doc", "component", "main"))
+    values, found = _signatures(group["signature"]), []
+    for strays, rest in _parts(group, "bucket", "mine", "other"):
+        for i in strays:
+            others = rest[(component[rest] != component[i]) & (main[rest] | (doc[rest] > doc[i]))]
             near = others[plausible(values[i : i + 1], values[others])]
-            a.append(doc[near])
-            b.append(np.full(len(near), doc[i]))
-    none = [np.empty(0, int)]
-    return pd.DataFrame({"a": np.concatenate(a or none), "b": np.concatenate(b or none)}).drop_duplicates()
+            own = _buckets(values[i : i + 1])
+            first = own[0, (_buckets(values[near]) == own).argmax(axis=1)]
+            found += [(doc[i], c) for c in np.unique(component[near[first == bucket[i]]])]
+    return pd.DataFrame(found, columns=["doc", "component"]).astype("int64")
+
+
+def _joining(group: pd.DataFrame) -> pd.DataFrame:
+    """One link, if there is any, from each stray to the component that it meets; likeliest partners are tried first."""
+    doc, values, found = group["doc"].to_numpy(), _signatures(group["signature"]), []
+    sets = [shingle_set(text) for text in group["text"]]
+    for strays, rest in _parts(group, "component", "mine", "other"):
+        for i in strays:
+            near = rest[plausible(values[i : i + 1], values[rest])]
+            for j in near[np.argsort(-(values[near] == values[i]).sum(axis=1), kind="stable")]:
+                if similarity_at_least(sets[i], sets[j], PERCENT):
+                    found.append((doc[j], doc[i]))
+                    break
+    return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
 
 def _confirmed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,6 +148,50 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInPandas(_confirmed, "a long, b long")
 
 
+def _dealt(strays: DataFrame, partners: DataFrame, block: int) -> DataFrame:
+    """Deal strays and partners to blocks (``mine``, ``other``) in which each stray meets each partner once.
+
+    Both sides have the same columns, with the numbers of ``strays`` and
+    ``partners`` that belong together.
+    """
+    blocks = lambda n: F.ceil(F.col(n) / block).cast("int")
+    own = lambda n: F.pmod(F.xxhash64("doc"), blocks(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    return strays.select("*", F.lit(True).alias("stray"), own("strays").alias("mine"), every("partners").alias("other")).union(
+        partners.select("*", F.lit(False).alias("stray"), every("strays").alias("mine"), own("partners").alias("other")))
+
+
+def _bundled(dealt: DataFrame, block: int, key: str) -> GroupedData:
+    """Group the blocks so that small ones share a task's call."""
+    groups = max(dealt.count() // (block // 2), 1)
+    return dealt.groupBy(F.pmod(F.xxhash64(key, "mine", "other"), F.lit(groups)))
+
+
+def _apart(members: DataFrame, components: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The documents of buckets with several components; strays are those outside the largest (not ``main``)."""
+    placed = members.where("size > 2").join(components, F.col("doc") == F.col("node"), "left").select(
+        "bucket", "doc", F.coalesce("component", "doc").alias("component"))
+    counted = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = counted.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("components"), F.sum("n").alias("partners"), (F.sum("n") - F.max("n")).alias("strays"),
+        F.max_by("component", "n").alias("largest")).where("components > 1")
+    left = placed.join(mixed, "bucket").join(signatures, "doc").select(
+        "bucket", "doc", "component", (F.col("component") == F.col("largest")).alias("main"), "signature", "strays", "partners")
+    return stored_copy(_dealt(left.where("not main"), left, BLOCK), "comparisons")
+
+
+def _meetings(contested: DataFrame, components: DataFrame, documents: DataFrame) -> DataFrame:
+    """Contested components' documents and the strays that may belong to them, with signatures and texts."""
+    strays = contested.groupBy("component").agg(F.count(F.lit(1)).alias("strays"))
+    inside = strays.join(components.withColumnRenamed("component", "_component"), F.col("component") == F.col("_component"), "left").select(
+        "component", "strays", F.coalesce("node", "component").alias("doc"))
+    sizes = stored_copy(inside.groupBy("component", "strays").agg(F.count(F.lit(1)).alias("partners")), "contested-sizes")
+    columns = ["component", "doc", "strays", "partners"]
+    dealt = _dealt(contested.join(sizes, "component").select(columns),
+                   inside.join(sizes.drop("strays"), "component").select(columns), TEXTS)
+    return stored_copy(dealt.join(documents, "doc"), "meetings")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document its number of shingles and its group of near duplicates.
 
@@ -136,7 +207,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
        bucket, so the buckets of a group mostly agree and repeat few pairs.
     3. Where a bucket still holds several components, the documents outside
        its largest component are compared with those of other components, in
-       blocks of bounded size.
+       blocks of bounded size.  That tells which document may belong to which
+       other component.  The two then meet with their texts, and one confirmed
+       link joins them, so no table of all their pairs is ever made.
     4. Every comparison drops a pair as soon as its matches make a similarity
        of 0.75 improbable; the full sets of the rest decide.
 
@@ -160,28 +233,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     likely = stars.join(side("b"), "b").join(side("a"), "a").mapInPandas(_pruned, "a long, b long")
     links = stored_copy(_links(likely, texts), "near-duplicates")
     components = connected_components(links)
-
-    placed = members.where("size > 2").join(components, F.col("doc") == F.col("node"), "left").select(
-        "bucket", "doc", F.coalesce("component", "doc").alias("component"))
-    counted = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = counted.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("components"), F.sum("n").alias("size"),
-        F.max("n").alias("most"), F.max_by("component", "n").alias("largest")).where("components > 1")
-    blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
-    own_block = lambda n: F.pmod(F.xxhash64("doc"), blocks(n)).cast("int")
-    every_block = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
-    left = placed.join(mixed.withColumn("strays", F.col("size") - F.col("most")), "bucket").join(signatures, "doc")
-    columns = ["bucket", "doc", "component", "signature"]
-    strays = left.where("component != largest").select(
-        *columns, F.lit(True).alias("stray"), own_block("strays").alias("mine"), every_block("size").alias("other"))
-    others = left.select(
-        *columns, F.lit(False).alias("stray"), every_block("strays").alias("mine"), own_block("size").alias("other"))
-    compared = stored_copy(strays.union(others), "comparisons")
-    groups = max(compared.count() // (BLOCK // 2), 1)
-    more = compared.groupBy(F.pmod(F.xxhash64("bucket", "mine", "other"), F.lit(groups))).applyInPandas(
-        _compared, "a long, b long").distinct()
-    links = links.union(_links(more.join(stars, ["a", "b"], "left_anti"), texts))
-    components = connected_components(links)
+    apart = _apart(members, components, signatures)
+    contested = stored_copy(_bundled(apart, BLOCK, "bucket").applyInPandas(
+        _contested, "doc long, component long").distinct(), "contested")
+    meetings = _meetings(contested, components, signatures.join(texts, "doc"))
+    joining = _bundled(meetings, TEXTS, "component").applyInPandas(_joining, "a long, b long")
+    components = connected_components(components.toDF("a", "b").union(joining))
 
     by_set = classes.join(components, F.col("doc") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "doc").alias("component_id"))
