@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import nan_to_null
+from tidemark.functions.columns import nan_to_null, normalize_ticker
 from tidemark.operators.features import (
     crossover_signal, forward_return_expr, ma_name, moving_average_expr, panel_window,
 )
@@ -471,3 +471,17 @@ def return_quantiles(returns: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
     return agg.select("ticker", "n", *[F.col("q")[i].alias(name) for i, name in
                                        enumerate(["p01", "p05", "p50", "p95", "p99"])])
+
+
+def consensus_predictions(signals: DataFrame, labels: DataFrame) -> DataFrame:
+    """The mean position of all models per date and ticker, with the price panel's own returns and labels.
+
+    A model's position is the mean of its distinct clipped predictions, so
+    repeated rows change nothing.  Signals without a bar in ``labels`` drop out.
+    """
+    position = nan_to_null(F.col("prediction").cast("double"))
+    by_model = signals.select("model", "date", normalize_ticker("ticker").alias("ticker"), position.alias("p")).where(
+        "p is not null").withColumn("p", F.least(F.greatest("p", F.lit(0.0)), F.lit(1.0))).distinct().groupBy(
+        "date", "ticker", "model").agg(F.avg("p").alias("p"))
+    consensus = by_model.groupBy("date", "ticker").agg(F.avg("p").alias("prediction"))
+    return consensus.join(labels, ["date", "ticker"]).select(*PREDICTION_COLUMNS)

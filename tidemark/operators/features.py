@@ -197,3 +197,27 @@ def build_feature_table(
 def full_window_features(panel: DataFrame) -> DataFrame:
     """Feature table in which rolling features exist only once their window is full."""
     return build_feature_table(panel, full_windows=True)
+
+
+def feature_rank_correlation(table: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
+    """How well each feature ranks tickers by their next return: the daily rank correlation, averaged over days.
+
+    Equal values share the mean of their ranks.  A day counts if both sides
+    have at least two different values.  Every feature has a row.
+    """
+    features = list(features or feature_names())
+    long = table.where(F.col("future_return").isNotNull()).select("date", "future_return", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("value")) for name in features
+    ]))).where(F.col("value").isNotNull() & ~F.isnan("value"))
+
+    def mean_rank(name: str) -> Column:
+        day = Window.partitionBy("feature", "date")
+        return F.rank().over(day.orderBy(name)) + (F.count(F.lit(1)).over(Window.partitionBy("feature", "date", name)) - 1) / 2
+
+    daily = long.select("feature", "date", mean_rank("value").alias("x"), mean_rank("future_return").alias("y")).groupBy(
+        "feature", "date").agg(F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("r"))
+    summary = daily.groupBy("feature").agg(
+        F.count("r").alias("dates"), F.avg("r").alias("mean_correlation"), F.stddev_samp("r").alias("stddev_correlation"))
+    named = table.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, features))).alias("feature"))
+    return named.join(summary, "feature", "left").select(
+        "feature", F.coalesce("dates", F.lit(0)).alias("dates"), "mean_correlation", "stddev_correlation")

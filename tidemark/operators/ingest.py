@@ -11,7 +11,7 @@ so even a symbol holding a third of all lines does not skew the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import is_missing_number, nan_to_null, normalize_ticker
@@ -221,3 +221,20 @@ def approx_distinct_tickers_by_day(bars: DataFrame, sketch_bits: int = 14) -> Da
         F.count(F.lit(1)).alias("lines"),
         F.hll_sketch_estimate(F.hll_sketch_agg("ticker", sketch_bits)).alias("approx_tickers"),
     )
+
+
+def missing_bar_ranges(panel: DataFrame) -> DataFrame:
+    """Runs of successive trading days that a ticker lacks between its first and last bar.
+
+    A trading day is a date with a bar of any ticker.  The calendar holds one
+    row per date, so the one window that numbers it stays small.
+    """
+    calendar = Window.orderBy("date")
+    days = panel.select("date").distinct().select(
+        "date", F.row_number().over(calendar).alias("_day"),
+        F.lag("date").over(calendar).alias("last_missing"), F.lead("date").over(calendar).alias("_next"))
+    bars = Window.partitionBy("ticker").orderBy("date")
+    return panel.select("ticker", "date").join(days, "date").select(
+        "ticker", F.lag("_next").over(bars).alias("first_missing"), "last_missing",
+        (F.col("_day") - F.lag("_day").over(bars) - 1).cast("long").alias("missing_days"),
+    ).where("missing_days > 0")

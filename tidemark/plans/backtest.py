@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import backtest as bt
 from tidemark.operators import metrics
 from tidemark.operators.features import daily_returns as daily_return_rows
+from tidemark.operators.features import forward_return_labels
 from tidemark.plans.models import baseline_test_predictions, store_predictions
 from tidemark.plans.prices import panel
 from tidemark.sources.prices import PRICE_COLUMNS, require_columns, write_report_csv
@@ -162,3 +163,11 @@ def ticker_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate tail percentiles of each ticker's daily returns."""
     return bt.return_quantiles(daily_return_rows(panel(spark, data_dir)))
+
+
+def consensus_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest of all models' average position as one strategy that earns the price panel's returns."""
+    out = shared_work_dir(spark, "consensus")
+    labels = forward_return_labels(panel(spark, data_dir))
+    predictions = stored_copy(bt.consensus_predictions(signals(spark, data_dir), labels), "consensus-predictions")
+    return run_backtest(predictions, f"{out}/backtest_metrics", f"{out}/equity_curve")

@@ -87,11 +87,16 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_n_ticker_features(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Feature table of the first ``n`` tickers alphabetically.
 
-    The ``n`` tickers are broadcast (a bound proven by ``n``) and filter the
-    raw lines before the dedupe, so only those tickers are ever shuffled.
+    The ``n`` tickers filter the raw lines before the dedupe, so only those
+    tickers' bars are compared.
     """
     raw = bars(spark, data_dir)
     chosen = universe.first_n_tickers(raw, n).select("ticker")
-    lines = accepted_lines(raw).join(F.broadcast(chosen), "ticker", "left_semi")
+    lines = accepted_lines(raw).join(chosen, "ticker", "left_semi")
     prices = best_bar_per_day(lines)
     return feat.build_feature_table(prices)
+
+
+def feature_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model feature ranks tickers by their next-bar return."""
+    return feat.feature_rank_correlation(feature_table(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import ingest
 from tidemark.sources.prices import read_prices, write_prices
-from tidemark.sources.tables import BARS, read_table, shared_work_dir
+from tidemark.sources.tables import BARS, read_table, shared_work_dir, stored_copy
 
 
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +68,8 @@ def select_date_range(
 def approx_distinct_tickers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted lines and an estimate of distinct tickers per bar date."""
     return ingest.approx_distinct_tickers_by_day(bars(spark, data_dir))
+
+
+def missing_bar_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days each ticker lacks within its history, as ranges to request again from the vendor."""
+    return ingest.missing_bar_ranges(stored_copy(panel(spark, data_dir).select("ticker", "date"), "bar-dates"))

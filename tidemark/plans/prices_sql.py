@@ -117,3 +117,15 @@ SELECT v.ticker, v.bar_time, v.versions, a.first_received_at, a.last_received_at
 FROM versions v JOIN arrivals a USING (ticker, bar_time) JOIN winner w USING (ticker, bar_time)
 WHERE v.versions >= 2
 """
+
+MISSING_BAR_RANGES_SQL = f"""
+WITH {PANEL},
+days AS (SELECT date, row_number() OVER (ORDER BY date) AS day FROM (SELECT DISTINCT date FROM panel)),
+span AS (SELECT ticker, min(date) AS lo, max(date) AS hi FROM panel GROUP BY ticker),
+absent AS (
+  SELECT ticker, date, day, day - row_number() OVER (PARTITION BY ticker ORDER BY day) AS run
+  FROM span JOIN days ON date BETWEEN lo AND hi ANTI JOIN panel USING (ticker, date)
+)
+SELECT ticker, min(date) AS first_missing, max(date) AS last_missing, count(*) AS missing_days
+FROM absent GROUP BY ticker, run
+"""
