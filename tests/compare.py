@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("bars", "universe_lines", "signals", "run_files", "rate_card")
+TABLES = ("bars", "universe_lines", "signals", "run_files", "rate_card", "corporate_actions")
 
 
 class Result:

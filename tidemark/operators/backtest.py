@@ -403,8 +403,9 @@ def crossover_sweep(
 ) -> DataFrame:
     """Backtest every (fast < slow) crossover rule in one job.
 
-    All averages come from one window pass over the panel; the rows are then
-    fanned out over the fixed parameter grid, which becomes a grouping key.
+    Averages, positions and their turnover come from one ticker window over
+    the panel.  Rows are fanned out over the fixed parameter grid only for the
+    daily averages, which are combined before their shuffle.
     """
     pairs = [(f, s) for f in fast for s in slow if f < s]
     w = panel_window()
@@ -415,15 +416,17 @@ def crossover_sweep(
         *[moving_average_expr(w, n).alias(ma_name(n)) for n in windows],
     )
     kept = with_ma.where((F.col("date") > F.lit(split_date).cast("date")) & F.col("future_return").isNotNull())
-    grid = F.array(*[
-        F.struct(F.lit(f).cast("long").alias("fast"), F.lit(s).cast("long").alias("slow"),
-                 crossover_signal(F.col(ma_name(f)), F.col(ma_name(s))).alias("prediction"))
-        for f, s in pairs
-    ])
-    fanned = kept.select("ticker", "date", "future_return", F.lit(None).cast("double").alias("label"),
-                         F.inline(grid))
+    names = {pair: "_rule_{}_{}".format(*pair) for pair in pairs}
+    positions = kept.select("ticker", "date", "future_return", *[
+        crossover_signal(F.col(ma_name(f)), F.col(ma_name(s))).alias(name) for (f, s), name in names.items()])
+    ledger = positions.withColumns({f"{name}_before": F.lag(name, 1, 0.0).over(w) for name in names.values()})
     keys = ["fast", "slow"]
-    led = position_ledger(fanned, cost_rate, keys)
+    led = ledger.select("date", "future_return", F.inline(F.array(*[
+        F.struct(F.lit(f).cast("long").alias("fast"), F.lit(s).cast("long").alias("slow"),
+                 F.col(name).alias("prediction"), F.col(f"{name}_before").alias("previous_position"))
+        for (f, s), name in names.items()
+    ]))).withColumn("strategy_return", F.col("prediction") * F.col("future_return")
+                    - F.abs(F.col("prediction") - F.col("previous_position")) * cost_rate)
     daily = led.groupBy(*keys, "date").agg(
         F.avg("strategy_return").alias("r"),
         F.sum("prediction").alias("_positions"),

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import ingest
+from tidemark.operators import adjustment, ingest
 from tidemark.sources.prices import read_prices, write_prices
-from tidemark.sources.tables import BARS, read_table, shared_work_dir, stored_copy
+from tidemark.sources.tables import BARS, CORPORATE_ACTIONS, read_table, shared_work_dir, stored_copy
 
 
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +73,8 @@ def approx_distinct_tickers_by_day(spark: SparkSession, data_dir: str) -> DataFr
 def missing_bar_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading days each ticker lacks within its history, as ranges to request again from the vendor."""
     return ingest.missing_bar_ranges(stored_copy(panel(spark, data_dir).select("ticker", "date"), "bar-dates"))
+
+
+def adjusted_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices adjusted for announced splits and dividends, checked against the vendor's adjusted close."""
+    return adjustment.adjusted_price_panel(panel(spark, data_dir), read_table(spark, data_dir, CORPORATE_ACTIONS))

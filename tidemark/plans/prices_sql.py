@@ -129,3 +129,34 @@ absent AS (
 SELECT ticker, min(date) AS first_missing, max(date) AS last_missing, count(*) AS missing_days
 FROM absent GROUP BY ticker, run
 """
+
+ADJUSTED_PRICE_PANEL_SQL = f"""
+WITH {PANEL},
+messages AS (
+  SELECT nullif(upper(regexp_replace(ticker, {WS_EDGES}, '', 'g')), '') AS ticker, ex_date, kind, value, received_at, action_id
+  FROM corporate_actions
+),
+latest AS (
+  SELECT * FROM messages
+  QUALIFY row_number() OVER (PARTITION BY ticker, ex_date, kind ORDER BY received_at DESC NULLS LAST, action_id DESC) = 1
+),
+met AS (
+  SELECT l.ticker, l.ex_date, l.kind, l.value,
+         arg_max(p.close, p.date) FILTER (WHERE p.date < l.ex_date) AS before, max(p.date) >= l.ex_date AS later
+  FROM latest l JOIN panel p ON p.ticker = l.ticker
+  WHERE l.kind IN ('split', 'dividend') AND l.value > 0 AND isfinite(l.value)
+  GROUP BY l.ticker, l.ex_date, l.kind, l.value
+),
+factors AS (
+  SELECT ticker, ex_date, CASE kind WHEN 'split' THEN 1 / value ELSE 1 - value / before END AS factor
+  FROM met WHERE before IS NOT NULL AND later AND (kind = 'split' OR value < before)
+),
+total AS (
+  SELECT p.ticker, p.date, product(f.factor) AS factor
+  FROM panel p JOIN factors f ON f.ticker = p.ticker AND f.ex_date > p.date GROUP BY ALL
+),
+adjusted AS (SELECT p.*, coalesce(t.factor, 1.0) AS factor FROM panel p LEFT JOIN total t USING (ticker, date))
+SELECT date, ticker, factor, open * factor AS open, high * factor AS high, low * factor AS low, close * factor AS close,
+       adj_close AS vendor_adj_close, adj_close / nullif(close * factor, 0) AS vendor_ratio
+FROM adjusted
+"""

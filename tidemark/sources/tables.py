@@ -11,6 +11,7 @@ UNIVERSE_LINES = "universe_lines"
 SIGNALS = "signals"
 RUN_FILES = "run_files"
 RATE_CARD = "rate_card"
+CORPORATE_ACTIONS = "corporate_actions"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
