@@ -1,0 +1,17 @@
+"""Compaction of change logs."""
+
+from __future__ import annotations
+
+from tidemark.streaming.batch_log import ChangeLog, compact_tables
+
+
+def test_compaction_keeps_current_rows_only_and_repeats_safely(spark, tmp_path):
+    log = ChangeLog(str(tmp_path / "log"), ["k"], live="live")
+    batches = [[(1, "a", True), (2, "b", True)], [(1, "c", True), (2, "b", False)], [(3, "d", True)]]
+    for i, rows in enumerate(batches):
+        log.write_batch(spark.createDataFrame(rows, "k int, v string, live boolean"), i)
+    table = lambda: sorted(tuple(r) for r in log.current(spark).where("live").collect())
+    before = table()
+    assert [tuple(r) for r in compact_tables(spark, {"t": (log, 1)}).collect()] == [("t", 4, 1)]
+    assert [tuple(r) for r in compact_tables(spark, {"t": (log, 1)}).collect()] == [("t", 1, 1)]
+    assert table() == before == [(1, "c", True), (3, "d", True)]

@@ -17,7 +17,7 @@ rewrites a folder a reader may be using.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,11 +47,16 @@ def read_log(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 class ChangeLog:
-    """A keyed table kept as per-batch changes, with optional compaction."""
+    """A keyed table kept as per-batch changes, with optional compaction.
 
-    def __init__(self, root: str, keys: Sequence[str]):
+    ``live`` names a boolean column that is false in rows which only mark a
+    removal; compaction drops them.
+    """
+
+    def __init__(self, root: str, keys: Sequence[str], live: str | None = None):
         self.root = root
         self.keys = list(keys)
+        self.live = live
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Overwrite the changes of one micro-batch (idempotent on replay)."""
@@ -108,16 +113,30 @@ class ChangeLog:
         """Store the table as of ``upto_batch`` so later reads skip older changes.
 
         Only batches already committed by the stream should be compacted.
+        Compacting up to the same or an earlier batch again does nothing.
         """
-        current = self.current(spark, upto_batch)
-        if current is None:
+        done, current = self.compacted_upto(spark), self.current(spark, upto_batch)
+        if current is None or (done is not None and done >= upto_batch):
             return
+        if self.live:
+            current = current.where(F.col(self.live))
         current.write.mode("overwrite").parquet(f"{self.root}/base/upto={upto_batch}")
         spark.createDataFrame([(upto_batch,)], "upto long").write.mode("overwrite").parquet(
             f"{self.root}/compactions/upto={upto_batch}"
         )
 
 
+def compact_tables(spark: SparkSession, tables: Mapping[str, tuple[ChangeLog, int]]) -> DataFrame:
+    """Compact each named log up to its last committed batch; returns the row versions stored before and after."""
+    counts = []
+    for name, (log, committed) in tables.items():
+        stored = lambda: 0 if (rows := log.versions(spark, committed)) is None else rows.count()
+        before = stored()
+        log.compact(spark, committed)
+        counts.append((name, before, stored()))
+    return spark.createDataFrame(counts, "table_name string, versions_before long, versions_after long")
+
+
 def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key, the row with the greatest ``batch_id``."""
     values = [c for c in log.columns if c not in (*keys, BATCH)]
