@@ -182,3 +182,15 @@ def test_language_and_quality_on_held_out_documents(spark, data_root):
     assert held.agg(F.avg(right.cast("int"))).first()[0] > 0.9
     assert scores.count() == docs.count() and scores.where("score BETWEEN 0 AND 1").count() == docs.count()
     assert quality.score_quality(docs.limit(0), "doc_id", "text", quality.train([], [], 0.5)).count() == 0
+
+
+def test_quality_learns_from_faults_late_in_long_texts(spark):
+    # Made-up texts: all open alike, the bad ones turn into deliberately corrupted text after 5,000 characters.
+    clean = lambda seed, n: " ".join(sentence(seed, n))
+    junk = lambda seed: "".join(random.Random(seed).choices("#@$%&*{}<>|~^", k=1500))
+    texts = [clean(i, 1300)[:5000] + (clean(i + 1000, 400)[:1500] if i % 2 else junk(i)) for i in range(160)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    scores = quality.score_quality(docs, "doc_id", "text", quality.quality_model(docs, labels))
+    held = scores.join(labels, "doc_id").where(language.held_out("doc_id", 4, 2)).collect()
+    assert min(r.score for r in held if r.quality) > max(r.score for r in held if not r.quality)

@@ -16,7 +16,7 @@ from tidemark.sources.tables import read_table
 WIDTH, STRIDE, FILTERS = 8, 2, 24  # each filter reads eight bytes at every second place
 BLOCK = 128  # bytes; two neighbouring blocks are a chunk, so chunks overlap by half
 HIDDEN = 16
-SAMPLE, SAMPLE_CHARACTERS = 1500, 4000  # texts of each label to learn from, and how much of one
+SAMPLE = 1500  # texts of each label to learn from
 STEPS, BATCH, RATE = 500, 64, 0.01
 GOOD = 0.7  # score from which a document counts as good
 _STARTS = np.arange(0, BLOCK, STRIDE)
@@ -53,11 +53,9 @@ class Network:
 
     def scores(self, blocks: np.ndarray, starts: np.ndarray, keep: dict | None = None) -> np.ndarray:
         """One probability for each text; text i has the blocks from ``starts[i]`` on."""
-        if keep is None:  # a few blocks at a time stay in the processor's cache
-            responses = np.concatenate([self.filtered(blocks[i : i + 256])[0] for i in range(0, len(blocks), 256)])
-            place = None
-        else:
-            responses, place = self.filtered(blocks)
+        # A few blocks at a time stay in the processor's cache, however long the texts are.
+        parts = [self.filtered(blocks[i : i + 256]) for i in range(0, len(blocks), 256)]
+        responses, place = (np.concatenate(x) for x in zip(*parts))
         following = self.chunks(starts, len(blocks))
         chunk = np.maximum(responses, responses[following])
         active = np.maximum(chunk, 0)
@@ -127,11 +125,16 @@ def score_quality(df: DataFrame, id_col: str, text_col: str, weights: dict[str,
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
-    """A model learned from about ``SAMPLE`` labelled documents of each quality, held-out documents excepted."""
+    """A model learned from about ``SAMPLE`` labelled documents of each quality, held-out documents excepted.
+
+    The sample is drawn from the ids; only its documents are then read, as whole texts.
+    """
     usable = labels.where(~held_out("doc_id", 4, 2) & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     counts = {r[0]: r[1] for r in usable.groupBy("quality").count().collect()}
-    text = F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARACTERS).alias("text")
-    rows = balanced_sample(usable.join(docs.select("doc_id", text), "doc_id"), "quality", "doc_id", SAMPLE)
+    drawn = balanced_sample(usable.join(docs.select("doc_id"), "doc_id", "left_semi"), "quality", "doc_id", SAMPLE)
+    ids = docs.sparkSession.createDataFrame([(r["doc_id"], r["quality"]) for r in drawn], usable.schema)
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(ids), "doc_id").collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["quality"], r["text"]))
     prior = counts.get(1, 0) / max(sum(counts.values()), 1)
     return train([r["text"] for r in rows], [r["quality"] for r in rows], prior)
 
