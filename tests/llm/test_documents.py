@@ -139,6 +139,15 @@ def test_fingerprints_follow_edits(spark, docs):
     assert near[0, 4] < 0.05 < near[0, 2] < 1 and near[0, 3] < 0.9 and 0 < near[5, 6] < 1
 
 
+def test_fingerprints_survive_one_inserted_character_without_spaces(spark):
+    # Made-up text.
+    text = "".join(map(chr, random.Random(6).choices(range(0x4E00, 0x9FA5), k=2000)))
+    pairs = [(text, "新" + text), (text, text[:900] + "新" + text[900:])]
+    near = spark.createDataFrame(pairs, "a string, b string").select(
+        fingerprints.likeness(fingerprints.order_minhash(F.col("a")), fingerprints.order_minhash(F.col("b"))).alias("near"))
+    assert min(r.near for r in near.collect()) > 0.8
+
+
 def test_following_document_across_slices(spark, docs):
     rows = fingerprints.with_next_document(docs, "doc_id", "text").where("NOT _copy").orderBy("doc_id").collect()
     texts = [t or "" for t in odd_texts()]

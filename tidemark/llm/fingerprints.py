@@ -11,8 +11,9 @@ from tidemark.sources.tables import read_table
 
 SLOTS = 64
 # A piece is a run of at most eight characters without white space; a k-mer is a piece and the one after it.
-# The look-ahead takes both, the match itself moves on by one piece.
-KMER = r"(?=(\S{1,8}+\s*+\S{0,8}+))\S{1,8}+"
+# The look-ahead takes both.  The match itself moves on by one character while more than eight lie ahead, so that
+# k-mers overlap in long words and in scripts without spaces, and one inserted character leaves the later ones alike.
+KMER = r"(?=(\S{1,8}+\s*+\S{0,8}+))(?:\S(?=\S{8})|\S{1,8}+)"
 # Hashes and places share one long: six bits for the slot, 33 for the hash, 24 for the place in the text.
 _PLACE_BITS, _SLOT_AT = 24, 57
 
