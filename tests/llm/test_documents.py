@@ -172,6 +172,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert got[101].lower() == got[5]
 
 
+def test_pseudonyms_cover_other_cards_dates_and_phones(spark):
+    # Made-up personal data, each with the format that its pseudonym must have.
+    cases = {
+        "6200 0000 0000 0005": r"6\d{3}( \d{4}){3}", "6759649826438453": r"6\d{15}",
+        "03.12.2021": r"\d\d\.\d\d\.\d{4}", "3.12.2021": r"[1-9]\d?\.[1-9]\d?\.\d{4}", "3/12/2021": r"[1-9]\d?/[1-9]\d?/\d{4}",
+        "2021/12/03": r"\d{4}/\d\d/\d\d", "3-12-2021": r"[1-9]\d?-[1-9]\d?-\d{4}",
+        "(555)123-4567": r"\(\d{3}\)\d{3}-\d{4}", "+1(555)123-4567": r"\+1\(\d{3}\)\d{3}-\d{4}", "+49(30)123-4567": r"\+49\(\d\d\)\d{3}-\d{4}",
+    }
+    rows = spark.createDataFrame([(v, f"on {v}, she") for v in cases], "value string, text string")
+    got = {r.value: r.text for r in pseudonyms.pseudonymise(rows).collect()}
+    for value, shape in cases.items():
+        assert value not in got[value] and re.fullmatch(f"on {shape}, she", got[value]), (value, got[value])
+    day = lambda text: [int(x) for x in re.findall(r"\d+", text)]
+    assert day(got["03.12.2021"]) == day(got["3/12/2021"]) == day(got["2021/12/03"])[::-1]
+
+
 def test_character_permutation_is_one_to_one(spark):
     values = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("v"))
     moved = values.select(pseudonyms.permuted_characters(F.col("v"), "k").alias("m")).distinct()

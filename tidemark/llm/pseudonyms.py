@@ -8,23 +8,27 @@ from pyspark.sql import functions as F
 from tidemark.llm.numbering import bound, permuted_number
 from tidemark.sources.tables import read_table
 
+# Dates have one separator throughout and the year first or last.
+_DATES = "|".join(rf"\d{{4}}{s}\d{{1,2}}{s}\d{{1,2}}|\d{{1,2}}{s}\d{{1,2}}{s}\d{{4}}" for s in ("-", "/", r"\."))
 # What counts as a candidate, by kind; the first kind that matches a value names it.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?i:\b(?:token|secret|password|passwd|api[_-]?key))\s{0,3}[=:]\s{0,3}[\"']?"
               r"(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{16,}+",
-    "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\d/-]|\.\d)",
+    "date": rf"(?<![\d./-])(?:{_DATES})(?![\d/-]|\.\d)",
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\d|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\b\d{3})[ .-]\d{3}[ .-]\d{3,4}(?![\d-])"
+    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3}[ .-]?|\b\d{3}[ .-]\d{3}[ .-])\d{3,4}(?![\d-])"
              r"|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
 # The look-aheads on a first character spare the regex engine most places of a text.
 NUMERIC = "|".join(f"(?:{PATTERNS[kind]})" for kind in ("date", "ip", "ssn", "phone", "card"))
 ANY = f"(?=[0-9(+])(?:{NUMERIC})|(?=[tspaTSPA])(?:{PATTERNS['secret']})|{PATTERNS['email']}"
-# Leading digits of the card networks: Visa, Mastercard, American Express, Discover, JCB, Diners.
-CARD_PREFIX = r"^(?:4|5[1-5]|222[1-9]|22[3-9]|2[3-6]|27[01]|2720|3[47]|6011|64[4-9]|65|35|30[0-5]|36|38)"
+# Leading digits of the card networks: Visa; Mastercard and Maestro; Discover, UnionPay, RuPay and Maestro (6, 81, 82);
+# Mir (220); American Express; JCB; Diners; Troy (9792).
+CARD_PREFIX = (r"^(?:4|5[0-8]|222[1-9]|22[3-9]|2[3-6]|27[01]|2720|6|8[12]|220[0-4]"
+               r"|3[47]|35|30[0-5]|3095|3[689]|9792)")
 FIRST_DAY, DAYS = "1900-01-01", 73_049  # up to 2099-12-31
 ROUNDS = 4
 
@@ -111,13 +115,19 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """A date of two centuries; one with slashes is read day first, else month first, and written alike."""
-    out = value
-    for layout in ("MM/dd/yyyy", "dd/MM/yyyy", "yyyy-MM-dd"):
-        day = F.date_diff(F.try_to_date(value, layout), F.lit(FIRST_DAY).cast("date"))
-        moved = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted_number(day, DAYS, f"{key}/date").cast("int"))
-        out = F.when(day.between(0, DAYS - 1), F.date_format(moved, layout)).otherwise(out)
-    return out
+    """A date of two centuries, written alike; one that ends in the year is read day first, else month first."""
+    first, dashed = F.lit(FIRST_DAY).cast("date"), F.translate(value, "./", "--")
+    read = {written: F.try_to_date(dashed, layout) for layout, written in (
+        ("yyyy-M-d", "yyyy-MM-dd"), ("d-M-yyyy", "dd-MM-yyyy"), ("M-d-yyyy", "MM-dd-yyyy"))}
+
+    def moved(day: Column) -> Column:
+        new = F.date_add(first, permuted_number(day, DAYS, f"{key}/date").cast("int"))
+        text = bound(new, lambda x: F.coalesce(*[F.when(r.isNotNull(), F.date_format(x, w)) for w, r in read.items()]))
+        # Ten characters have two digits for day and month; shorter dates are written without leading zeros.
+        text = F.when(F.length(value) == 10, text).otherwise(F.regexp_replace(text, r"\b0", ""))
+        return F.when(day.between(0, DAYS - 1), F.replace(text, F.lit("-"), F.regexp_extract(value, "[./-]", 0))).otherwise(value)
+
+    return bound(F.date_diff(F.coalesce(*read.values()), first), moved)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -132,7 +142,7 @@ def pseudonym(value: Column, key: str) -> Column:
     email = F.concat(_laid_out(local, permuted_characters(_only(local, letters), f"{key}/email"), letters),
                      F.substring(value, F.length(local) + 1, F.length(value)))
     lead = F.regexp_extract(value, r"^(\w+\s*[=:]\s*[\"']?|[\w-]+\s*[=:]\s*[\"']?)", 1)
-    country = F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .-])|\+\d)?", 0)
+    country = F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .(-])|\+\d)?", 0)
     is_kind = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
     return (
         F.when(is_kind("email"), email)
@@ -158,10 +168,10 @@ def pseudonymised(text: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, text_col: str = "text", key: str = "tidemark") -> DataFrame:
     """Replace personal values in a text column by pseudonyms of the same format.
 
-    Covered: e-mail addresses (the name before the @), card numbers that pass
-    the check digit, phone numbers, IPv4 addresses, social security numbers,
-    calendar dates from 1900 to 2099, and secrets after ``token =`` and the
-    like.  The same value gets the same pseudonym in every document under one
+    Covered: e-mail addresses (the name before the @), card numbers of 13 to 19
+    digits that pass the check digit, phone numbers written in groups, IPv4
+    addresses, social security numbers, calendar dates from 1900 to 2099 in
+    digits with the whole year, and secrets after ``token =`` and the like.  The same value gets the same pseudonym in every document under one
     ``key``, so links between documents survive; whoever lacks the key cannot
     undo it.  Null and empty texts, and texts without such values, are kept as
     they are.  All other columns are kept.
