@@ -62,3 +62,19 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     line = got[1, 3].line
     assert line == json.dumps(json.loads(line), sort_keys=True, separators=(",", ":"))
     assert json.loads(line)["arguments"] == {"a": "x", "b": 1} and json.loads(got[1, 8].line)["arguments"] == {"arguments": "{"}
+
+
+def test_calls_wait_for_all_results_and_text_keeps_its_place(spark):
+    # Made-up messages: d uses b and c, c uses b too, and d was logged before c; x, y and z wait for each other.
+    columns = "conv_id long, turn long, role string, text string, call_id string, after_id array<string>, name string, arguments string"
+    call = lambda turn, ident, *after: (1, turn, "assistant", None, ident, list(after), "f", "{}")
+    said = lambda turn, role, ident=None: (1, turn, role, "text", ident, None, None, None)
+    rows = [said(0, "user"), call(1, "a"), said(2, "tool", "a"), call(3, "b", "a"), said(4, "tool", "b"), call(5, "d", "b", "c"),
+            call(6, "c", "a", "b"), said(7, "tool", "c"), said(8, "tool", "d"), said(9, "assistant"), said(10, "user"), call(11, "e"),
+            call(12, "x", "z", "a"), call(13, "y", "x"), call(14, "z", "y"), call(15, "w", "z", "e")]
+    rows += [(2, i, "assistant", None, f"n{i}", [f"n{i - 1}", f"n{i - 2}"], "f", "{}") for i in range(12)]
+    got = chat.format_tool_calls(spark.createDataFrame(rows, columns), {"f": {}}).orderBy("conv_id", "ready", "depth", "turn", "line").collect()
+    assert [r.turn for r in got if r.conv_id == 1] == [0, 1, 2, 3, 4, 6, 7, 5, 8, 9, 10, 11, 12, 13, 14, 15]
+    assert {r.turn: r.depth for r in got if r.conv_id == 1 and r.turn in (1, 3, 5, 6)} == {1: 0, 3: 1, 6: 2, 5: 3}
+    assert [r.turn for r in got if r.status == "circular"] == [12, 13, 14, 15]
+    assert [r.depth for r in got if r.conv_id == 2] == list(range(12))

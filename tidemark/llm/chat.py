@@ -10,6 +10,7 @@ from tidemark.sources.tables import stored_copy
 # Argument types as schemas name them, and the types that the JSON parser reports for them.
 JSON_TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|DECIMAL.*", "boolean": "BOOLEAN",
               "array": "ARRAY.*", "object": "OBJECT.*"}
+LONGEST = 1 << 60  # no chain is this long; circles, which add up without end, stop here
 
 
 def canonical_json(text: Column) -> Column:
@@ -39,36 +40,64 @@ def argument_fault(name: Column, arguments: Column, schemas: dict[str, dict]) ->
     return fault.when(~F.coalesce(name.isin(*schemas), F.lit(False)), "tool is unknown")
 
 
-def call_depths(calls: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id``, ``depth``: how many calls must come before; null on or behind a circle.
+def call_places(calls: DataFrame) -> DataFrame:
+    """``conv_id``, ``call_id``, ``depth`` and ``ready``; both are null on or behind a circle.
 
-    ``calls`` has one row for each id, with ``after_id``, the call whose result
-    it uses.  Every round doubles the distance over which calls know their
-    predecessors, so a chain of a million calls takes 20 rounds.
+    ``depth`` is the longest chain of calls that must come before, ``ready``
+    the last turn among the call's own and those of all calls and results that
+    it rests on.  ``calls`` has one row for each id, with its ``turn``, the
+    turn ``answered`` of its last result, and the array ``after_id`` of the
+    calls whose results it uses.
+
+    A call's row without ``up`` holds what is known so far, its other rows the
+    calls still to look at.  Every round replaces each of these by what it
+    rests on, if that is settled or a single call.  So a chain of a million
+    calls takes 20 rounds, also if it forks and joins; calls woven more
+    densely take up to a round for each level.
     """
-    ids = calls.select("conv_id", F.col("call_id").alias("after_id"), F.lit(True).alias("_known"))
-    state = stored_copy(calls.join(ids, ["conv_id", "after_id"], "left").select(
-        "conv_id", "call_id", F.when(F.col("_known"), F.col("after_id")).alias("up"),
-        F.when(F.col("_known"), 1).otherwise(0).cast("long").alias("depth")), "calls")
-    open_before = None
-    while (still_open := state.where("up IS NOT NULL").count()) and still_open != open_before:
+    calls = stored_copy(calls.select("conv_id", "call_id", "after_id", "turn", "answered"), "calls")
+    waits = F.col("up").isNotNull()
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return stored_copy(rows.groupBy("conv_id", "call_id", "up").agg(
+            F.max("depth").alias("depth"), F.max("ready").alias("ready")), "calls")
+
+    def by_call(state: DataFrame) -> DataFrame:
+        part = F.struct("up", "depth", "ready")
+        return state.groupBy("conv_id", "call_id").agg(
+            F.count("up").alias("_open"), F.max(F.when(~waits, part)).alias("_known"), F.max(F.when(waits, part)).alias("_next"))
+
+    own = calls.select("conv_id", "call_id", F.lit(None).cast("string").alias("up"), F.lit(0).cast("long").alias("depth"),
+                       F.col("turn").alias("ready"))
+    used = calls.select("conv_id", F.col("call_id").alias("up"), F.lit(1).cast("long").alias("depth"), F.col("answered").alias("ready"))
+    links = calls.select("conv_id", "call_id", F.explode("after_id").alias("up")).join(used, ["conv_id", "up"])
+    state, open_before = merged(own.unionByName(links)), None
+    while (still_open := state.where(waits).count()) and still_open != open_before:
         open_before = still_open
-        above = state.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"))
-        moving = state.where("up IS NOT NULL").join(above, ["conv_id", "up"]).select(
-            "conv_id", "call_id", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"))
-        state = stored_copy(state.where("up IS NULL").union(moving), "calls")
-    return state.select("conv_id", "call_id", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
+        above = by_call(state).withColumnRenamed("call_id", "up")
+        met = state.where(waits).join(above, ["conv_id", "up"])
+        stays = met.where("_open > 1").select(*state.columns)
+        steps = F.when(F.col("_open") == 1, F.array("_known", "_next")).otherwise(F.array("_known"))
+        moved = met.where("_open <= 1").withColumn("_step", F.explode(steps)).select(
+            "conv_id", "call_id", F.col("_step.up").alias("up"),
+            F.least(F.col("depth") + F.col("_step.depth"), F.lit(LONGEST)).alias("depth"),
+            F.greatest("ready", "_step.ready").alias("ready"))
+        state = merged(state.where(~waits).union(stays).union(moved))
+    settled = lambda name: F.when(F.col("_open") == 0, F.col(f"_known.{name}")).alias(name)
+    return by_call(state).select("conv_id", "call_id", settled("depth"), settled("ready"))
 
 
 def format_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One JSON line for each message, with calls and results linked by their identifier.
 
     ``messages`` has ``conv_id``, ``turn``, ``role``, ``text``, ``call_id``,
-    ``after_id``, ``name`` and ``arguments``.  A row with a name is a call, one
-    with role ``tool`` is a result, every other one is plain text.  Returns
-    ``conv_id``, ``turn``, ``depth``, ``status`` and ``line``; sorted by depth,
-    turn and line, a conversation reads in an order in which each call follows
-    the results that it uses.
+    ``after_id`` (the call whose result a call uses, or an array of several),
+    ``name`` and ``arguments``.  A row with a name is a call, one with role
+    ``tool`` is a result, every other one is plain text.  Returns ``conv_id``,
+    ``turn``, ``ready``, ``depth``, ``status`` and ``line``.  Sorted by ready,
+    depth, turn and line, a conversation keeps its order, but calls and results
+    wait for the results that they rest on (see ``call_places``).  Plain text
+    stands at its own turn, behind all that was complete by then.
 
     Status: ``text``; ``linked``, ``unanswered``, ``invalid`` or ``circular``
     for calls; ``linked`` or ``orphan`` for results.  Of several calls with one
@@ -79,11 +108,14 @@ def format_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFram
     one = F.struct("turn", "name", "arguments")
     messages = messages.select("conv_id", "turn", "role", "text", "call_id", "after_id", "name", "arguments")
     is_call, is_result = F.col("name").isNotNull(), F.col("name").isNull() & F.coalesce(F.col("role") == "tool", F.lit(False))
+    after = F.col("after_id") if dict(messages.dtypes)["after_id"].startswith("array") else F.array("after_id")
     calls = messages.where(is_call & F.col("call_id").isNotNull()).groupBy("conv_id", "call_id").agg(
-        F.min(one).alias("_first"), F.min_by("after_id", one).alias("after_id"))
-    answered = messages.where(is_result).groupBy("conv_id", "call_id").agg(F.count(F.lit(1)).alias("_results"))
-    facts = calls.join(call_depths(calls), ["conv_id", "call_id"]).join(answered, ["conv_id", "call_id"], "left").select(
-        "conv_id", "call_id", "_first", "depth", "_results", F.lit(True).alias("_called"))
+        F.min(one).alias("_first"), F.min_by(after, one).alias("after_id"))
+    answered = messages.where(is_result).groupBy("conv_id", "call_id").agg(
+        F.count(F.lit(1)).alias("_results"), F.max("turn").alias("answered"))
+    calls = calls.join(answered, ["conv_id", "call_id"], "left").withColumn("turn", F.col("_first.turn"))
+    facts = calls.drop("after_id", "turn").join(call_places(calls), ["conv_id", "call_id"]).select(
+        "conv_id", "call_id", "_first", "depth", "ready", "_results", F.lit(True).alias("_called"))
     rows = messages.join(facts, ["conv_id", "call_id"], "left")
     fault = F.when(is_call, argument_fault(F.col("name"), F.col("arguments"), schemas))
     status = (
@@ -101,4 +133,6 @@ def format_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFram
         "name": F.col("name"), "role": F.col("role"),
     }
     line = F.to_json(F.struct(*[value.alias(key) for key, value in parts.items()]))
-    return rows.select("conv_id", "turn", F.coalesce("depth", F.lit(0)).alias("depth"), status.alias("status"), line.alias("line"))
+    ready = F.when(is_call | is_result, F.greatest("turn", "ready")).otherwise(F.col("turn"))
+    return rows.select("conv_id", "turn", ready.alias("ready"), F.coalesce("depth", F.lit(0)).alias("depth"),
+                       status.alias("status"), line.alias("line"))
