@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidemark.sources.tables import read_table
 
@@ -138,9 +139,9 @@ class Encoder(dict):
                 ranks[at] = rank_of((ids[at], ids[at + 1]), none)
         return ids
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text; the names of special tokens in it become their ids."""
-        parts = self.marks.split(text) if self.marks else [text]
+    def encode(self, text: str, special: bool = True) -> bytes:
+        """Ids of a whole text; the names of special tokens in it become their ids, unless they are to be plain text."""
+        parts = self.marks.split(text) if self.marks and special else [text]
         return b"".join(
             np.uint32(self.special[part]).tobytes() if i % 2 else self._plain(part) for i, part in enumerate(parts))
 
@@ -167,6 +168,31 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+class LibraryEncoder(Encoder):
+    """An encoder for byte-level files that asks the tokenizers library for the ids of words seen for the first time.
+
+    The library is quick at single words; on whole texts this class is quicker, since it remembers them.
+    """
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.tokenize = Tokenizer.from_file(path).model.tokenize
+        self.written = dict(enumerate(byte_characters()))
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        written = word.encode("utf-8", "replace").decode("latin-1").translate(self.written)
+        self[word] = out = b"".join([self.packed[t.id] for t in self.tokenize(written)])
+        return out
+
+
+@functools.lru_cache(2)
+def library_encoder(path: str) -> LibraryEncoder:
+    """One library encoder for each file and Python worker."""
+    return LibraryEncoder(path)
+
+
 def encode_texts(df: DataFrame, key_col: str, text_col: str, tokenizer: str, decode: bool = False) -> DataFrame:
     """The key, ``ids`` and, if asked for, ``decoded``: the text that the ids give back.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.bpe import ROWS, encoder
+from tidemark.llm.bpe import ROWS, library_encoder
 from tidemark.sources.tables import read_table, stored_copy
 
 CAPACITY = 2048
@@ -30,7 +30,7 @@ def tokenised_pieces(df: DataFrame, id_col: str, text_col: str, tokenizer: str,
     kind = dict(df.dtypes)[id_col]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer).encode
+        encode = library_encoder(tokenizer).encode
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 rows = []
