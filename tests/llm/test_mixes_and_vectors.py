@@ -6,6 +6,7 @@ import collections
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -110,7 +111,7 @@ def plain_targets(sizes: dict, weights: dict, total: float, epochs: float) -> di
 def test_mix_meets_its_capped_targets(spark):
     pick = random.Random(4)
     docs = [(i, pick.choice([0, 0, 0, 1, 2, 3]), pick.choice([0, 1, 5, 900])) for i in range(900)] + [(7, 0, 5)] * 3 + [(None, 1, 5), (8000, 3, 50_000)]
-    df = spark.createDataFrame(docs, "id long, source long, size long")
+    df = spark.createDataFrame(docs, "id long, source long, size long").withColumn("source_size", F.lit("clashing name"))
     sizes = {s: sum(n for _, t, n in docs if t == s) for s in range(4)}
     weights = {0: 3.0, 1: 20.0, 2: 2.0, 3: 3.0}
     sources = spark.createDataFrame([(s, sizes[s], w) for s, w in weights.items()], "source long, source_size long, weight double")
@@ -128,6 +129,14 @@ def test_mix_meets_its_capped_targets(spark):
     assert all(r.taken == 2 * r["size"] for r in everything)
 
 
+def test_documents_are_mixed_by_their_words(spark, data_root):
+    rows = mixing.mixed_documents(spark, f"{data_root}/odd").collect()
+    texts = spark.read.parquet(f"{data_root}/odd/documents.parquet").collect()
+    count = lambda text: len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
+    assert sorted((r.doc_id, r["size"]) for r in rows) == sorted((t.doc_id, count(t.text)) for t in texts)
+    assert abs(sum(r.taken for r in rows) - 1.5 * sum(r["size"] for r in rows)) < 0.5 * len({t.source for t in texts}) + 1
+
+
 def test_sources_are_numbered_by_name(spark):
     names = [None, "b", "a", "ä", "Z", "", "😀", "￮"]
     got = mixing.numbered_by_name(spark.createDataFrame([(n,) for n in names], "name string"), "name").collect()

@@ -56,22 +56,23 @@ def mix_sources(docs: DataFrame, sources: DataFrame, total: float, epochs: float
     ``seed``: each is taken whole once more until the target is reached, and
     the last one in part.  So a source misses its target by less than a word.
 
-    Equal rows are interchangeable.  Empty documents take nothing, a source
+    Other columns are kept; equal rows are interchangeable.  Empty documents take nothing, a source
     without weight neither.
     """
     capped = stored_copy(sources.select("source", "source_size", F.coalesce(F.col("weight").cast("double"), F.lit(0.0)).alias("weight"),
                                         (F.col("source_size") * F.lit(float(epochs))).alias("cap")).where("source_size > 0"), "sources")
     level = water_level(capped.where("weight > 0"), total)
     target = F.when(F.col("weight") > 0, F.least(F.col("cap"), F.col("weight") * F.lit(level))).otherwise(0.0)
-    goals = capped.select("source", "source_size", target.alias("target"))
+    goals = capped.select("source", F.col("source_size").alias("_all"), target.alias("_target"))
+    docs = docs.drop("target", "taken")
     order = F.xxhash64(F.lit(seed), "id", "size")
     drawn = running_totals(docs.where("size > 0").withColumn("_draw", order), ["source"], "_draw", ["size"])
-    whole = F.floor(F.col("target") / F.col("source_size"))
-    rest = F.round(F.col("target") - whole * F.col("source_size")).cast("long")
+    whole = F.floor(F.col("_target") / F.col("_all"))
+    rest = F.round(F.col("_target") - whole * F.col("_all")).cast("long")
     again = F.greatest(F.least(F.col("size"), rest - F.col("size_before")), F.lit(0))
     taken = drawn.join(goals, "source").withColumn("taken", (whole * F.col("size") + again).cast("long"))
     empty = docs.where("size = 0").join(goals, "source", "left").withColumn("taken", F.lit(0).cast("long"))
-    columns = [*docs.columns, F.coalesce("target", F.lit(0.0)).alias("target"), "taken"]
+    columns = [*docs.columns, F.coalesce("_target", F.lit(0.0)).alias("target"), "taken"]
     return taken.select(*columns).union(empty.select(*columns))
 
 
