@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 
 from tidemark.operators.reshape import unpivot_wide_prices, union_by_name
-from tidemark.sources.prices import MissingColumnsError, read_prices
+from tidemark.plans.universe import import_watch_list_prices
+from tidemark.sources.prices import VALUE_COLUMNS, MissingColumnsError, read_prices, write_prices
 from tidemark.sources.run_folders import read_run_folder, read_watch_lists
 
 
@@ -88,3 +89,44 @@ def test_strict_reading_fails_on_a_malformed_number(spark, tmp_path):
     assert read_prices(spark, [str(csv)]).count() == 0
     with pytest.raises(Exception):
         read_prices(spark, [str(csv)], strict=True).collect()
+
+
+def test_only_requested_tickers_of_a_wide_frame_are_returned(spark):
+    day = dt.date(2024, 1, 2)
+    outer = spark.createDataFrame([(day, (1.0, 2.0), (3.0, 4.0), (5.0, None))],
+                                  "date date, AAA struct<Open: double, Close: double>, LOW struct<Open: double, Close: double>, "
+                                  "CCC struct<Open: double, Close: double>")
+    fields = spark.createDataFrame([(day, (1.0, 3.0), (2.0, 4.0))], "date date, Open struct<AAA: double, LOW: double>, Close struct<AAA: double, LOW: double>")
+    names = lambda frame, *tickers: sorted(r["ticker"] for r in unpivot_wide_prices(frame, tickers=tickers).collect())
+    for frame in (outer, fields):
+        assert names(frame, "aaa", "GONE") == ["AAA"] and names(frame, "LOW") == ["LOW"] and names(frame, "GONE") == []
+        assert sorted(r["ticker"] for r in unpivot_wide_prices(frame).collect()) == ["AAA", "LOW"]
+
+
+def test_watch_lists_choose_what_is_imported(spark, tmp_path):
+    lists = tmp_path / "watch lists"
+    lists.mkdir()
+    (lists / "a.txt").write_text("\ufeff# tech\n aaa \ngone\n")
+    (lists / "b.txt").write_text("AAA\nlow\n")
+    frame = spark.createDataFrame([(dt.date(2024, 1, d), (1.0, 2.0, 9.0), (3.0, 4.0, 9.0), (5.0, 6.0, 9.0)) for d in (2, 3)], "date date, " + ", ".join(
+        f"{t} struct<Open: double, Close: double, Dividends: double>" for t in ("AAA", "LOW", "OTHER")))
+    got = import_watch_list_prices(frame, str(lists), str(tmp_path / "out put"), end="2024-01-03").collect()
+    assert sorted((r["ticker"], r["date"].day, r["close"], r["adj_close"], r["high"]) for r in got) == [("AAA", 2, 2.0, 2.0, None), ("LOW", 2, 4.0, 4.0, None)]
+    assert sorted(read_prices(spark, str(tmp_path / "out put" / "prices_csv")).collect()) == sorted(got)
+    missing = spark.read.csv(str(tmp_path / "out put" / "missing_tickers"), header=True).collect()
+    assert [r["ticker"] for r in missing] == ["GONE"]
+    (lists / "a.txt").write_text("gone")
+    (lists / "b.txt").write_text("")
+    with pytest.raises(ValueError, match="none of the 1 requested"):
+        import_watch_list_prices(frame, str(lists), str(tmp_path / "none"))
+
+
+def test_odd_tickers_survive_csv_files_of_one_line_a_record(spark, tmp_path):
+    # Made-up tickers with everything that CSV gives a meaning.
+    tickers = ["A\nB", "A\r\nB", "A\\NB", "A\\", "\\\nB", 'Q"R', '"', ",", " PAD ", "A\\\\NB"]
+    prices = spark.createDataFrame([(dt.date(2024, 1, 2), t, *[1.0] * 6) for t in tickers], "date date, ticker string, " + ", ".join(
+        f"{c} double" for c in VALUE_COLUMNS))
+    write_prices(prices, csv_path=str(tmp_path / "csv"))
+    assert sorted(r["ticker"] for r in read_prices(spark, str(tmp_path / "csv")).collect()) == sorted(tickers)
+    lines = sum(len(f.read_text().splitlines()) - 1 for f in (tmp_path / "csv").glob("*.csv"))
+    assert lines == len(tickers)

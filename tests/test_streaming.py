@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from tidemark.operators import backtest as bt
 from tidemark.operators.features import build_feature_table
 from tidemark.operators.ingest import clean_price_panel
-from tidemark.plans.price_store import arrival_day, committed_days, read_stored_prices, upsert_daily_batches
+from tidemark.operators import models
+from tidemark.plans.price_store import arrival_day, last_committed_day, read_stored_prices, upsert_daily_batches
 from tidemark.sources.tables import shared_work_dir
 from tidemark.streaming.bar_ingest import start_bar_ingest
-from tidemark.streaming.feature_refresh import read_feature_table
-from tidemark.streaming.price_table import read_price_table
+from tidemark.streaming.direction_scores import read_scores, refresh_scores, score_table
+from tidemark.streaming.feature_refresh import feature_table, read_feature_table
+from tidemark.streaming.price_table import merge_bars, price_table, read_price_table
 from tidemark.streaming.signal_ledger import read_ledger, start_signal_ledger
+from tidemark.streaming.ticker_table import PART, rewrite_tables
 
 BAR_SCHEMA = ("ticker string, bar_time timestamp_ntz, open double, high double, low double, close double, "
               "adj_close double, volume double, vendor string, file_name string, received_at timestamp")
@@ -55,19 +58,44 @@ def arrival_chunks(df, chunks):
     return F.floor((F.unix_micros("received_at") - F.lit(lo)) / F.lit(width))
 
 
-def test_bar_stream_with_restart_equals_the_batch_panel_and_features(spark):
+def test_bar_stream_with_restart_equals_the_batch_tables(spark):
     bars = made_up_bars(spark)
     work = shared_work_dir(spark, "test-bar-stream")
-    src = f"{work}/src"
-    order = arrival_chunks(bars, 6)
-    for first, last in ((0, 2), (3, 5)):
-        write_chunks(bars, src, order, 6, first, last)
-        stream = spark.readStream.schema(bars.schema).option("maxFilesPerTrigger", 1).parquet(src)
-        start_bar_ingest(stream, f"{work}/prices", f"{work}/ckpt", features_root=f"{work}/features").awaitTermination()
+    table = build_feature_table(clean_price_panel(bars)).cache()
+    model = models.fit(models.logistic_regression_pipeline(), table)
+    models.save_model(model, f"{work}/model")
+    order = arrival_chunks(bars, 4)
+    for first, last in ((0, 1), (2, 3)):
+        write_chunks(bars, f"{work}/src", order, 4, first, last)
+        stream = spark.readStream.schema(bars.schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/src")
+        start_bar_ingest(stream, f"{work}/prices", f"{work}/ckpt", f"{work}/features", f"{work}/scores", f"{work}/model",
+                         parts=4).awaitTermination()
     assert sorted(read_price_table(spark, f"{work}/prices").collect()) == sorted(clean_price_panel(bars).collect())
     got = read_feature_table(spark, f"{work}/features")
-    want = build_feature_table(clean_price_panel(bars))
-    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+    assert sorted(got.collect()) == sorted(table.select(*got.columns).collect())
+    scores, want = read_scores(spark, f"{work}/scores"), models.score(model, table)
+    assert scores.columns == want.columns
+    key = lambda r: (r["ticker"], r["date"])
+    for a, b in zip(sorted(scores.collect(), key=key), sorted(want.collect(), key=key), strict=True):
+        assert key(a) == key(b) and a["prediction"] == b["prediction"] and a["probability"] == pytest.approx(b["probability"])
+    # Nothing has changed since, so nothing is scored again.
+    tables = feature_table(f"{work}/features", 4), score_table(f"{work}/scores", 4)
+    assert refresh_scores(spark, model, *tables, range(4)) == 0
+
+
+def test_a_batch_of_one_ticker_touches_one_partition(spark, tmp_path):
+    bars, table = made_up_bars(spark, n_days=12), price_table(str(tmp_path / "prices"), 16)
+    merge_bars(table, bars)
+    written = lambda: {r[PART]: r.t for r in spark.read.parquet(table.path).groupBy(PART).agg(
+        F.max("_metadata.file_modification_time").alias("t")).collect()}
+    before, stored = written(), sorted(table.read(spark).collect())
+    one = bars.where("ticker = 'AAA'").limit(5)
+    touched = merge_bars(table, one)
+    after = written()
+    assert len(touched) == 1 and len(before) == 2 and [p for p in after if after[p] != before[p]] == touched
+    assert sorted(table.read(spark).collect()) == stored
+    assert rewrite_tables(spark, {"prices": table}).first()[:] == ("prices", len(stored), len(stored))
+    assert merge_bars(table, bars.limit(0)) == [] and sorted(table.read(spark).collect()) == stored
 
 
 def test_signal_stream_in_any_order_equals_the_batch_ledger(spark):
@@ -100,26 +128,18 @@ def test_upsert_commits_day_by_day_and_resumes(spark):
     assert upsert_daily_batches(spark, bars, store, max_days=2) == days[1:3]
     early = bars.where(arrival_day(F.col("received_at")) <= F.lit(days[2]))
     assert sorted(read_stored_prices(spark, store).collect()) == sorted(clean_price_panel(early).collect())
-    # Batches without commit records, as a run leaves them that stops before its end, do not count.
-    bars.limit(0).write.parquet(f"{store}/batches/run=3")
+    # A run that stops before its commit record has merged a day already; the next run merges it again.
+    merge_bars(price_table(f"{store}/prices"), bars.where(arrival_day(F.col("received_at")) == F.lit(days[3])))
     assert upsert_daily_batches(spark, bars, store) == days[3:]
-    assert [d for d, _ in committed_days(spark, store)] == days
+    assert last_committed_day(spark, store) == days[-1]
     assert sorted(read_stored_prices(spark, store).collect()) == sorted(clean_price_panel(bars).collect())
     assert upsert_daily_batches(spark, bars, store) == []
 
 
-def test_compaction_keeps_the_table_and_prunes_old_changes(spark):
-    from tidemark.streaming.batch_log import ChangeLog
-
-    root = shared_work_dir(spark, "test-compaction")
-    log = ChangeLog(root, ["k"])
-    schema = "k string, v double"
-    log.write_batch(spark.createDataFrame([("a", 1.0), ("b", 1.0)], schema), 0)
-    log.write_batch(spark.createDataFrame([("a", 2.0)], schema), 1)
-    before = sorted(log.current(spark).collect())
-    log.compact(spark, 1)
-    log.write_batch(spark.createDataFrame([("c", 3.0)], schema), 2)
-    assert sorted(log.current(spark).collect()) == sorted(before + [("c", 3.0)])
-    assert sorted(log.current(spark, upto_batch=1).collect()) == before
-    versions = log.versions(spark).select("batch_id").distinct().collect()
-    assert sorted(r[0] for r in versions) == [1, 2]
+def test_bars_that_arrive_after_their_day_was_applied_are_not_lost(spark):
+    bars = made_up_bars(spark, n_days=3)
+    store = shared_work_dir(spark, "test-store")
+    at_noon = bars.where("NOT (ticker = 'BBB' AND bar_time = '2024-01-03')")
+    upsert_daily_batches(spark, at_noon, store)
+    assert upsert_daily_batches(spark, bars, store) == []
+    assert sorted(read_stored_prices(spark, store).collect()) == sorted(clean_price_panel(bars).collect())

@@ -3,10 +3,9 @@
 A wide frame has one row per date and, per ticker, a group of price fields.
 Groups are struct columns: either one struct per ticker holding the fields
 (ticker outer) or one struct per field holding the tickers (field outer).
-The level that holds tickers is detected from the names; the long rows come
-from one ``inline(array(struct ...))`` - a plan that grows with the number
-of tickers, so long input is the scalable format and wide input an import
-path.
+The level that holds tickers is detected from the names.  Only the requested
+tickers' columns are read, a fixed number of groups at a time, so the plan of
+each part stays small however wide the frame is.
 """
 
 from __future__ import annotations
@@ -44,6 +43,13 @@ def normalize_field_name(name: str) -> str:
     return name.strip().lower().replace(" ", "_")
 
 
+GROUPS = 200  # tickers unpivoted by one expression
+
+
+def _name(ticker: str) -> str:
+    return ticker.strip().upper()
+
+
 def _group(ticker: str, getters: dict[str, Column]) -> Column:
     values = []
     for field in VALUE_COLUMNS:
@@ -53,7 +59,34 @@ def _group(ticker: str, getters: dict[str, Column]) -> Column:
             values.append(getters["close"].cast("double").alias(field))
         else:
             values.append(F.lit(None).cast("double").alias(field))
-    return F.struct(F.lit(ticker.strip().upper()).alias("ticker"), *values)
+    return F.struct(F.lit(_name(ticker)).alias("ticker"), *values)
+
+
+def _ticker_columns(wide: DataFrame, date_col: str, tickers: Sequence[str] | None) -> dict[str, dict[str, Column]]:
+    """For every ticker group of a frame with two header levels, its price fields by their plain names."""
+    structs = [f for f in wide.schema.fields if isinstance(f.dataType, StructType) and f.name != date_col]
+    outer = [f.name for f in structs]
+    inner = sorted({g.name for f in structs for g in f.dataType.fields})
+    wanted = {_name(t) for t in tickers or ()}
+    found = [len(wanted & {_name(n) for n in level}) for level in (outer, inner)]
+    # A ticker may be called LOW or CLOSE, so names decide only if they stand in one level.
+    # Otherwise the level with more price fields holds the fields.
+    if (found[0] > 0) == (found[1] > 0):
+        found = [len({normalize_field_name(n) for n in level} & set(VALUE_COLUMNS)) for level in (inner, outer)]
+    if found[0] == found[1]:
+        raise ValueError("cannot tell which header level of the wide frame holds tickers; name them in `tickers`")
+    cells = [(f.name, g.name, F.col(f"`{f.name}`").getField(g.name)) for f in structs for g in f.dataType.fields]
+    groups: dict[str, dict[str, Column]] = {}
+    for first, second, value in cells:
+        ticker, field = (first, second) if found[0] > found[1] else (second, first)
+        if normalize_field_name(field) in VALUE_COLUMNS:
+            groups.setdefault(ticker, {})[normalize_field_name(field)] = value
+    return groups
+
+
+def frame_tickers(wide: DataFrame, date_col: str | None = None) -> list[str]:
+    """The tickers that a frame with two header levels has columns for."""
+    return sorted({_name(t) for t in _ticker_columns(wide, date_col or resolve_date_column(wide), None)})
 
 
 def unpivot_wide_prices(wide: DataFrame, date_col: str | None = None, tickers: Sequence[str] | None = None) -> DataFrame:
@@ -61,41 +94,25 @@ def unpivot_wide_prices(wide: DataFrame, date_col: str | None = None, tickers: S
 
     The date column is ``date_col`` or, by default, the one
     :func:`resolve_date_column` finds; its values are truncated to dates.
-    Groups with a null close (ticker absent that day) are dropped.  A flat
+    Groups with a null close (ticker absent that day) are dropped.  ``tickers``
+    restricts the result; those that the frame lacks are skipped.  A flat
     frame (no struct columns) holds the fields of a single ticker, named in
     ``tickers``.
     """
     date_col = date_col or resolve_date_column(wide)
-    known = set(VALUE_COLUMNS)
-    structs = [f for f in wide.schema.fields if isinstance(f.dataType, StructType) and f.name != date_col]
-    groups: list[Column] = []
-    if not structs:
+    if not any(isinstance(f.dataType, StructType) and f.name != date_col for f in wide.schema.fields):
         if tickers is None or len(tickers) != 1:
             raise ValueError("a flat wide frame must hold exactly one ticker, named in `tickers`")
         getters = {normalize_field_name(c): F.col(f"`{c}`") for c in wide.columns if c != date_col}
-        if not getters.keys() & known:
+        if not getters.keys() & set(VALUE_COLUMNS):
             raise ValueError("the flat frame has no price fields")
-        groups.append(_group(tickers[0], getters))
+        groups = [_group(tickers[0], getters)]
     else:
-        outer = [f.name for f in structs]
-        inner = sorted({g.name for f in structs for g in f.dataType.fields})
-        if tickers:
-            inside, outside = (not set(tickers) <= set(level) for level in (inner, outer))
-        else:
-            # A ticker may be called LOW or CLOSE, so the level with more price fields holds the fields.
-            fields = [len({normalize_field_name(n) for n in level} & known) for level in (inner, outer)]
-            inside, outside = fields[0] > fields[1], fields[1] > fields[0]
-        if inside == outside:
-            raise ValueError("cannot tell which header level of the wide frame holds tickers; name them in `tickers`")
-        if inside:
-            for f in structs:
-                getters = {normalize_field_name(g.name): F.col(f"`{f.name}`").getField(g.name)
-                           for g in f.dataType.fields}
-                groups.append(_group(f.name, {k: v for k, v in getters.items() if k in known}))
-        else:
-            for t in inner:
-                getters = {normalize_field_name(f.name): F.col(f"`{f.name}`").getField(t)
-                           for f in structs if t in {g.name for g in f.dataType.fields}}
-                groups.append(_group(t, {k: v for k, v in getters.items() if k in known}))
-    long = wide.select(F.to_date(F.col(f"`{date_col}`")).alias("date"), F.inline(F.array(*groups)))
-    return long.where(F.col("close").isNotNull()).select(*PRICE_COLUMNS)
+        wanted = None if tickers is None else {_name(t) for t in tickers}
+        groups = [_group(t, getters) for t, getters in _ticker_columns(wide, date_col, tickers).items()
+                  if wanted is None or _name(t) in wanted]
+    if not groups:
+        return wide.sparkSession.createDataFrame([], "date date, ticker string, " + ", ".join(f"{c} double" for c in VALUE_COLUMNS))
+    parts = [wide.select(F.to_date(F.col(f"`{date_col}`")).alias("date"), F.inline(F.array(*groups[at : at + GROUPS])))
+             for at in range(0, len(groups), GROUPS)]
+    return union_by_name(parts).where(F.col("close").isNotNull()).select(*PRICE_COLUMNS)

@@ -87,7 +87,7 @@ def typed(c: Column, kind: str) -> Column:
 def _file_parts(run_files: DataFrame) -> DataFrame:
     segs = F.split(F.col("path"), "/")
     return run_files.select(
-        "path", "content",
+        "path",
         segs.alias("segs"),
         F.size(segs).alias("depth"),
         segs[0].alias("run_id"),
@@ -430,7 +430,8 @@ def run_cost_summary(
 
 def latest_model_metrics(model_metrics: DataFrame) -> DataFrame:
     """The latest evaluation of each model: greatest parsed time, then run_id, then file."""
-    ts = F.try_to_timestamp(F.col("timestamp_utc"), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+    # A time without zone: read in the session's zone, times around a clock change would move.
+    ts = F.when(F.col("timestamp_utc").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d$"), F.col("timestamp_utc").try_cast("timestamp_ntz"))
     valid = model_metrics.where(F.col("model").isNotNull() & F.col("timestamp_utc").isNotNull()).withColumn(
         "_ts", ts
     ).where(F.col("_ts").isNotNull())
@@ -442,3 +443,25 @@ def latest_model_metrics(model_metrics: DataFrame) -> DataFrame:
         "model", "b.timestamp_utc", "b.run_id", "b.split_date", "b.test_rows", "b.accuracy", "b.f1",
         "b.area_under_roc",
     )
+
+
+def compare_runs(
+    runs: DataFrame, attributes: DataFrame, model_metrics: DataFrame, backtest_metrics: DataFrame, stages: DataFrame
+) -> DataFrame:
+    """Runs side by side: one row for each run and model with its quality, the strategy's result and the whole run's time.
+
+    Several rows of one kind are averaged without their nulls.  A run without
+    model metrics has one row without a model.  Stage rows belong to the run
+    whose folder holds their file, whatever run they name.
+    """
+    mean = lambda *names: [F.avg(n).alias(n) for n in names]
+    quality = model_metrics.groupBy("run_id", "model").agg(*mean("accuracy", "f1", "area_under_roc"))
+    strategy = backtest_metrics.where(F.col("strategy") == "model_long_cash").groupBy("run_id").agg(
+        *mean("cumulative_return", "sharpe_ratio", "max_drawdown"))
+    whole = stages.where(F.col("stage") == "total_pipeline").groupBy(F.split("source_file", "/")[0].alias("run_id")).agg(
+        *mean("runtime_seconds"))
+    out = runs.select("run_id").join(attributes.select("run_id", "ticker_limit"), "run_id", "left")
+    for part in (quality, strategy, whole):
+        out = out.join(part, "run_id", "left")
+    return out.select("run_id", "model", "ticker_limit", "accuracy", "f1", "area_under_roc", "cumulative_return", "sharpe_ratio",
+                      "max_drawdown", "runtime_seconds")

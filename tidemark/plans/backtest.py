@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from tidemark.operators import backtest as bt
 from tidemark.operators import metrics
 from tidemark.operators.features import daily_returns as daily_return_rows
 from tidemark.operators.features import forward_return_labels
-from tidemark.plans.models import baseline_test_predictions, store_predictions
+from tidemark.operators.models import MODELS
+from tidemark.plans.features import build_feature_table
+from tidemark.plans.models import QUERY_RF_PARAMS, baseline_test_predictions, run_training, store_predictions
 from tidemark.plans.prices import panel
 from tidemark.sources.prices import PRICE_COLUMNS, require_columns, write_report_csv
 from tidemark.sources.tables import SIGNALS, read_table, shared_work_dir, stored_copy
@@ -98,8 +101,9 @@ def run_backtest(
     ledger_rows = bt.position_ledger(bt.clean_signals(predictions, keys), cost_rate, keys)
     daily = stored_copy(bt.portfolio_daily(ledger_rows, keys), "portfolio")
     report = stored_copy(bt.backtest_report(predictions, cost_rate, keys, daily, present).drop("_model"), "backtest-report")
-    write_report_csv(report, metrics_path)
-    write_report_csv(bt.equity_curve(daily, keys).drop("_model"), equity_path)
+    curve = bt.equity_curve(daily, keys).drop("_model")
+    with ThreadPoolExecutor(2) as pool:  # two small reports, written side by side
+        list(pool.map(write_report_csv, (report, curve), (metrics_path, equity_path)))
     return report
 
 
@@ -171,3 +175,30 @@ def consensus_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = forward_return_labels(panel(spark, data_dir))
     predictions = stored_copy(bt.consensus_predictions(signals(spark, data_dir), labels), "consensus-predictions")
     return run_backtest(predictions, f"{out}/backtest_metrics", f"{out}/equity_curve")
+
+
+def run_models_and_backtests(feature_table: DataFrame, output_dir: str, rf_params: dict | None = None) -> DataFrame:
+    """Train all models on a feature table, then backtest each model's stored predictions on their own.
+
+    Below ``output_dir`` it leaves predictions, models, the metrics history
+    and, for every model, its backtest metrics and equity curve as CSV.
+    """
+    spark = feature_table.sparkSession
+    run_training(spark, feature_table, f"{output_dir}/predictions", f"{output_dir}/models", f"{output_dir}/model_metrics",
+                 rf_params=rf_params)
+
+    def report(model: str) -> DataFrame:
+        predictions = spark.read.parquet(f"{output_dir}/predictions/model={model}")
+        result = run_backtest(predictions, f"{output_dir}/backtest_metrics/{model}", f"{output_dir}/equity_curve/{model}")
+        return result.select(F.lit(model).alias("model"), "*")
+
+    with ThreadPoolExecutor(len(MODELS)) as pool:
+        first, *others = pool.map(report, MODELS)
+    for other in others:
+        first = first.unionByName(other)
+    return first
+
+
+def train_and_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole project run: features from raw bars, all models trained, and how each would have done after costs."""
+    return run_models_and_backtests(build_feature_table(spark, data_dir), shared_work_dir(spark, "project-run"), QUERY_RF_PARAMS)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import metrics, models, split
+from tidemark.operators import backtest, metrics, models, split
 from tidemark.operators.features import build_feature_table
 from tidemark.plans.prices import panel
 from tidemark.sources.tables import shared_work_dir, stored_copy
@@ -74,15 +75,7 @@ def evaluate_predictions(predictions: DataFrame, split_date: dt.date, keys=("mod
 
     The baseline has no class scores, so its area is null.
     """
-    quality = metrics.accuracy_and_weighted_f1(metrics.counted_predictions(predictions), keys)
-    auc = metrics.exact_auc(
-        predictions.where(F.col("raw_prediction").isNotNull()), metrics.class_one_score(), keys
-    ).select(*keys, "area_under_roc")
-    return quality.join(auc, list(keys), "left").select(
-        *keys,
-        F.lit(split_date.isoformat()).alias("split_date"),
-        "test_rows", "accuracy", "f1", "area_under_roc",
-    )
+    return metrics.evaluate_signals(predictions, keys).withColumn("split_date", F.lit(split_date.isoformat()))
 
 
 def store_predictions(predictions: DataFrame, path: str) -> None:
@@ -91,6 +84,18 @@ def store_predictions(predictions: DataFrame, path: str) -> None:
      .partitionBy("model").parquet(path))
 
 
+def fit_and_score(name: str, train: DataFrame, test: DataFrame, rf_params: dict | None = None, lr_params: dict | None = None):
+    """Fit the model called ``name`` on ``train``: ``(model, predictions for test)``; the baseline has no model and no scores."""
+    if name == models.BASELINE:
+        none = F.lit(None).cast("array<double>")
+        model, preds = None, models.predict_baseline(test).withColumns({"probability": none, "raw_prediction": none})
+    elif name == models.LOGISTIC_REGRESSION:
+        model, preds = models.predict_logistic_regression(train, test, **(lr_params or {}))
+    else:
+        model, preds = models.predict_random_forest(train, test, **(rf_params or {}))
+    return model, preds.withColumn("model", F.lit(name))
+
+
 def run_training(
     spark: SparkSession,
     feature_table: DataFrame,
@@ -115,17 +120,9 @@ def run_training(
         raise ValueError(f"unknown models {unknown}; choose from {models.MODELS}")
 
     def train_one(name: str) -> DataFrame:
-        if name == models.BASELINE:
-            model, preds = None, models.predict_baseline(test).withColumns({
-                "probability": F.lit(None).cast("array<double>"),
-                "raw_prediction": F.lit(None).cast("array<double>"),
-            })
-        elif name == models.LOGISTIC_REGRESSION:
-            model, preds = models.predict_logistic_regression(train, test, **(lr_params or {}))
-        else:
-            model, preds = models.predict_random_forest(train, test, **(rf_params or {}))
+        model, preds = fit_and_score(name, train, test, rf_params, lr_params)
         models.save_model(model, f"{models_path}/{name}")
-        return preds.withColumn("model", F.lit(name))
+        return preds
 
     # The fits are independent; submitted from separate threads, Spark runs
     # their jobs side by side on the same executors.
@@ -165,3 +162,66 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, model_name: str =
     run_training(spark, feats, f"{out}/predictions", f"{out}/models", f"{out}/model_metrics", which=[model_name])
     loaded = models.load_model(f"{out}/models/{model_name}")
     return models.score(loaded, feats)
+
+
+def _after_months(first: dt.date, months: int) -> dt.date:
+    year, month = divmod(first.year * 12 + first.month - 1 + months, 12)
+    return dt.date(year, month + 1, min(first.day, calendar.monthrange(year, month + 1)[1]))
+
+
+def validate_walk_forward(
+    feature_table: DataFrame,
+    predictions_path: str,
+    first_split: dt.date = dt.date(2024, 1, 1),
+    step_months: int = 12,
+    which=models.MODELS,
+    rf_params: dict | None = None,
+    cost_rate: float = backtest.DEFAULT_COST_RATE,
+) -> DataFrame:
+    """Fit every model anew at successive split dates and test each fit on the period up to the next one.
+
+    A fold trains on all rows up to its split date.  Folds with an empty side
+    are left out.  The test predictions of all folds are stored at
+    ``predictions_path``.  A model's folds are backtested as one series, so a
+    position held over a split date is not paid for again.  Returns one row per
+    model and split date: rows on each side, accuracy, F1, ROC area and the
+    returns of the strategy and of buy-and-hold over the fold.
+    """
+    first, last = feature_table.agg(F.min("date"), F.max("date")).first()
+    splits = []
+    while last and (day := _after_months(first_split, step_months * len(splits))) < last:
+        splits.append(day)
+    fold_of = F.size(F.filter(F.array(*map(F.lit, splits)).cast("array<date>"), lambda s: s < F.col("date")))  # 0: before all splits
+    sizes = {r[0]: r[1] for r in feature_table.where("date IS NOT NULL").groupBy(fold_of).count().collect()}
+    facts = [(split, sum(n for f, n in sizes.items() if f <= i), sizes.get(i + 1, 0)) for i, split in enumerate(splits)]
+    folds = [f for f in facts if f[1] and f[2]]
+    if not folds:
+        raise ValueError(f"no split date from {first_split} on leaves rows on both sides ({first} to {last})")
+
+    def fold(split: dt.date, name: str) -> None:
+        train = feature_table.where(F.col("date") <= F.lit(split))
+        following = splits[splits.index(split) + 1 :][:1]
+        test = feature_table.where(F.col("date") > F.lit(split))
+        test = test.where(F.col("date") <= F.lit(following[0])) if following else test
+        _, scored = fit_and_score(name, train, test, rf_params)
+        scored.drop("model").write.mode("overwrite").parquet(f"{predictions_path}/model={name}/split_date={split}")
+
+    with ThreadPoolExecutor(max_workers=len(which)) as pool:  # one fold at a time, its models side by side
+        for split, _, _ in folds:
+            list(pool.map(lambda name: fold(split, name), which))
+    spark, keys = feature_table.sparkSession, ["model", "split_date"]
+    scored = spark.read.parquet(predictions_path).withColumn("split_date", F.col("split_date").cast("date"))
+    ledger = backtest.position_ledger(backtest.clean_signals(scored), cost_rate)
+    split_of = F.get(F.array(*map(F.lit, splits)).cast("array<date>"), fold_of - 1).alias("split_date")
+    returns = backtest.portfolio_daily(ledger).select("model", split_of, "strategy_return", "buy_hold_return").groupBy(*keys).agg(
+        (F.product(1 + F.col("strategy_return")) - 1).alias("cumulative_return"),
+        (F.product(1 + F.col("buy_hold_return")) - 1).alias("buy_hold_return"))
+    counts = spark.createDataFrame(folds, "split_date date, train_rows long, _test_rows long")
+    quality = metrics.evaluate_signals(scored, keys).drop("test_rows")
+    return quality.join(counts, "split_date").join(returns, keys, "left").select(
+        *keys, "train_rows", F.col("_test_rows").alias("test_rows"), "accuracy", "f1", "area_under_roc", "cumulative_return", "buy_hold_return")
+
+
+def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the models' quality and returns last: each is refitted every year from 2024 on and tested on the year that follows."""
+    return validate_walk_forward(materialized_features(spark, data_dir), shared_work_dir(spark, "walk-forward"), rf_params=QUERY_RF_PARAMS)

@@ -1,20 +1,11 @@
 """The stored clean price table, kept current by daily delivery batches.
 
 A batch is every bar line whose arrival (``received_at``) falls on one UTC
-calendar day.  The table is stored as a log:
-
-* ``batches/run=<k>/`` - for each ``arrival_day`` the winning line of each
-  (ticker, date), with its bar time and arrival, which rank it against the
-  lines of other days; rows are sorted by day, so a scan can skip other days;
-* ``commits/run=<k>/`` - one record for each day that run ``k`` applied.
-
-One run applies all pending days, each as a batch of its own, in two jobs:
-the batches, then their commit records.  A day counts only once its record is
-visible, so a run that stops in between is simply done again under the next
-number, and a stop after any day resumes with the following one.  Reading the
-table takes, for each (ticker, date), the best line of all committed batches;
-that is a maximum under the panel's total order, so the order and grouping of
-writes do not matter.  Commit records are bounded by the calendar.
+calendar day.  Batches are merged into a table with one row for each ticker and
+date, of which only the touched partitions are read and written.  A commit
+record then names the last day applied.  The merge can be repeated, so a run
+that stops in between is simply done again.  The next run also reads the last
+applied day once more, since bars may still have arrived after it was applied.
 """
 
 from __future__ import annotations
@@ -24,14 +15,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.ingest import WINNER_ORDER, accepted_lines
-from tidemark.sources.prices import PRICE_COLUMNS
-from tidemark.sources.tables import BARS, read_table, shared_work_dir
-from tidemark.streaming.batch_log import read_log
+from tidemark.sources.tables import BARS, read_if_stored, read_table, shared_work_dir
+from tidemark.streaming.price_table import merge_bars, price_table, read_price_table
 
 MICROS_PER_DAY = 86_400_000_000
-EMPTY_PRICES = ("date date, ticker string, open double, high double, low double, close double, "
-                "adj_close double, volume double")
 
 
 def arrival_day(received_at: Column) -> Column:
@@ -39,50 +26,37 @@ def arrival_day(received_at: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(received_at) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def reduce_to_winners(lines: DataFrame, *group_cols: str) -> DataFrame:
-    """One row per (ticker, date) and further group column: the winner under the panel's ordering."""
-    win = lines.groupBy(*group_cols, "ticker", "date").agg(F.max(F.struct(*[F.col(c) for c in WINNER_ORDER])).alias("w"))
-    return win.select(*group_cols, "date", "ticker", *[F.col(f"w.{c}").alias(c) for c in WINNER_ORDER])
+def _midnight(day: dt.date) -> Column:
+    return F.lit(dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc))
 
 
-def committed_days(spark: SparkSession, store_root: str) -> list[tuple[dt.date, int]]:
-    """``(day, run)`` of every applied batch, in day order."""
-    commits = read_log(spark, f"{store_root}/commits")
-    return sorted((r["day"], r["run"]) for r in commits.select("day", "run").collect()) if commits is not None else []
+def last_committed_day(spark: SparkSession, store_root: str) -> dt.date | None:
+    """The last delivery day that the stored table holds."""
+    return read_if_stored(spark, f"{store_root}/commits", "day date").agg(F.max("day")).first()[0]
 
 
 def upsert_daily_batches(spark: SparkSession, bars: DataFrame, store_root: str, max_days: int | None = None) -> list[dt.date]:
-    """Apply every pending daily batch after the last committed day; returns the days applied.
+    """Merge every pending daily batch into the stored table; returns the days that were new.
 
     ``max_days`` stops early, as a scheduler's time budget would.  The range
     on ``received_at`` reaches the scan, so lines of other days are skipped.
     """
-    done = committed_days(spark, store_root)
-    if done:
-        after = dt.datetime.combine(done[-1][0] + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
-        bars = bars.where(F.col("received_at") >= F.lit(after))
-    day = arrival_day(F.col("received_at"))
-    pending = bars.select(day.alias("day")).where("day IS NOT NULL").distinct().orderBy("day").collect()
-    days = [r["day"] for r in pending][:max_days]
-    if not days:
-        return []
-    run = max((r for _, r in done), default=0) + 1
-    end = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
-    lines = accepted_lines(bars.where(F.col("received_at") < F.lit(end))).withColumn("arrival_day", day)
-    (reduce_to_winners(lines, "arrival_day").repartitionByRange("arrival_day").sortWithinPartitions("arrival_day")
-     .write.mode("overwrite").parquet(f"{store_root}/batches/run={run}"))
-    spark.createDataFrame([(d,) for d in days], "day date").coalesce(1).write.mode("overwrite").parquet(
-        f"{store_root}/commits/run={run}")
+    last = last_committed_day(spark, store_root)
+    if last:
+        bars = bars.where(F.col("received_at") >= _midnight(last))
+    pending = bars.select(arrival_day(F.col("received_at")).alias("day")).where("day IS NOT NULL").distinct().orderBy("day").collect()
+    days = [r["day"] for r in pending if r["day"] != last][:max_days]
+    end = max([*days, *([last] if last else [])], default=None)
+    if end:
+        merge_bars(price_table(f"{store_root}/prices"), bars.where(F.col("received_at") < _midnight(end + dt.timedelta(days=1))))
+    if days:
+        spark.createDataFrame([(end,)], "day date").write.mode("append").parquet(f"{store_root}/commits")
     return days
 
 
 def read_stored_prices(spark: SparkSession, store_root: str) -> DataFrame:
-    """The stored clean price table with every committed batch applied."""
-    runs = sorted({run for _, run in committed_days(spark, store_root)})
-    if not runs:
-        return spark.createDataFrame([], EMPTY_PRICES)
-    lines = spark.read.option("basePath", f"{store_root}/batches").parquet(*[f"{store_root}/batches/run={r}" for r in runs])
-    return reduce_to_winners(lines).select(*PRICE_COLUMNS)
+    """The stored clean price table."""
+    return read_price_table(spark, f"{store_root}/prices")
 
 
 def incremental_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import runs as rn
 from tidemark.sources.prices import write_report_csv
+from tidemark.sources.run_folders import read_run_folder
 from tidemark.sources.tables import RATE_CARD, RUN_FILES, read_table, shared_work_dir, stored_copy
 
 
 @dataclass
 class RunLogs:
-    """The building blocks shared by every cross-run table."""
+    """The building blocks shared by every cross-run table.
+
+    The files are chosen by their paths alone.  Only then is content read, and
+    only that of the chosen files; so the files are scanned twice, whatever is
+    made of them.
+    """
 
     files: DataFrame
     runs: DataFrame
@@ -24,12 +30,16 @@ class RunLogs:
     attributes: DataFrame
 
     @classmethod
-    def of(cls, run_files: DataFrame, only_timestamped: bool = False) -> "RunLogs":
-        found = rn.discover_runs(run_files, only_timestamped)
-        located = rn.locate_run_files(run_files, found)
-        metadata = rn.parse_run_metadata(run_files, located)
+    def of(cls, run_files: DataFrame, only_timestamped: bool = False, contents: DataFrame | None = None) -> "RunLogs":
+        """``contents`` may hand over a cheaper reader of ``path`` and ``content`` for the files that count."""
+        paths = stored_copy(run_files.select("path"), "run-paths")
+        found = rn.discover_runs(paths, only_timestamped)
+        located = stored_copy(rn.locate_run_files(paths, found), "run-located")
+        source = run_files if contents is None else contents
+        chosen = stored_copy(source.select("path", "content").join(located.select("path"), "path", "left_semi"), "run-contents")
+        metadata = rn.parse_run_metadata(chosen, located)
         attributes = rn.infer_run_attributes(found, metadata)
-        return cls(run_files, found, located, metadata, attributes)
+        return cls(chosen, found, located, metadata, attributes)
 
     def table(self, kind: str) -> DataFrame:
         if kind == "stage":
@@ -42,6 +52,12 @@ def logs(spark: SparkSession, data_dir: str, only_timestamped: bool = False) ->
     return RunLogs.of(read_table(spark, data_dir, RUN_FILES), only_timestamped)
 
 
+def compare_run_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Experiment runs below a folder on disk, side by side: model quality, strategy result and total runtime."""
+    lg = RunLogs.of(read_run_folder(spark, folder), contents=read_run_folder(spark, folder, rn.KIND_FILES.values()))
+    return rn.compare_runs(lg.runs, lg.attributes, lg.table("model"), lg.table("backtest"), lg.table("stage"))
+
+
 def discover_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Experiment run folders with their file counts."""
     return rn.discover_runs(read_table(spark, data_dir, RUN_FILES))
@@ -49,7 +65,8 @@ def discover_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locate_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file the summaries read for every run and result kind."""
-    return logs(spark, data_dir).located
+    files = read_table(spark, data_dir, RUN_FILES)
+    return rn.locate_run_files(files, rn.discover_runs(files))
 
 
 def parse_run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

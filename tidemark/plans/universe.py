@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import universe as uv
+from tidemark.operators.ingest import select_date_range
+from tidemark.operators.reshape import frame_tickers, unpivot_wide_prices
 from tidemark.plans.prices import bars, panel
-from tidemark.sources.tables import UNIVERSE_LINES, read_table
+from tidemark.sources.prices import write_prices, write_report_csv
+from tidemark.sources.run_folders import read_watch_lists
+from tidemark.sources.tables import UNIVERSE_LINES, read_table, stored_copy
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +51,31 @@ def first_n_tickers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
 def universe_coverage_by_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per watch list: tickers found, missing and the history they cover."""
     return uv.universe_coverage_by_list(lines(spark, data_dir), panel(spark, data_dir))
+
+
+def import_watch_list_prices(
+    frame: DataFrame, lists_folder: str, output_dir: str, start: str | None = "2018-01-01", end: str | None = None
+) -> DataFrame:
+    """Store the prices that a wide vendor frame holds for the tickers of all watch-list files in a folder.
+
+    Writes ``prices.parquet``, ``prices_csv`` and ``missing_tickers`` below
+    ``output_dir`` and returns the stored prices, one row for each ticker and
+    date with ``start <= date < end``.  Requested tickers without bars are
+    reported and skipped; if that is all of them, the import fails.  Only the
+    tickers that the frame's header names reach the driver.
+    """
+    spark = frame.sparkSession
+    requested = stored_copy(uv.resolve_universe(read_watch_lists(spark, lists_folder)).select("ticker").distinct(), "requested")
+    offered = spark.createDataFrame([(t,) for t in frame_tickers(frame)], "ticker string")
+    tickers = [r["ticker"] for r in offered.join(requested, "ticker", "left_semi").collect()]
+    prices = select_date_range(unpivot_wide_prices(frame, tickers=tickers), start, end)
+    write_prices(prices, f"{output_dir}/prices.parquet")
+    stored = spark.read.parquet(f"{output_dir}/prices.parquet")
+    write_prices(stored, csv_path=f"{output_dir}/prices_csv")
+    write_report_csv(requested.join(stored, "ticker", "left_anti"), f"{output_dir}/missing_tickers")
+    found, wanted = stored.select("ticker").distinct().count(), requested.count()
+    if not found:
+        raise ValueError(f"none of the {wanted} requested tickers has bars")
+    if found < wanted:
+        logging.getLogger(__name__).warning("%d requested tickers have no bars, see %s/missing_tickers", wanted - found, output_dir)
+    return stored

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import nan_to_null
@@ -41,8 +41,22 @@ def _is_missing_path(err: AnalysisException) -> bool:
 def _read_one(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").lower().endswith(".parquet"):
         return spark.read.parquet(path)
-    # Every CSV field arrives as text and is cast below: no inference pass.
-    return spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
+    # Every CSV field arrives as text and is cast below: no inference pass.  A record is one line, so a large file is
+    # read by several tasks; the writer below escapes line breaks.
+    raw = spark.read.options(header=True, inferSchema=False, escape='"').csv(path)
+    return raw.select(*[_line_breaks_restored(F.col(f"`{c}`")).alias(c) for c in raw.columns])
+
+
+def _line_breaks_escaped(text: Column) -> Column:
+    r"""Line breaks as ``\n`` and ``\r``, backslashes doubled."""
+    for plain, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
+
+
+def _line_breaks_restored(text: Column) -> Column:
+    restored = lambda part: F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+    return F.when(F.contains(text, F.lit("\\")), F.array_join(F.transform(F.split(text, r"\\\\"), restored), "\\")).otherwise(text)
 
 
 def read_first_existing(spark: SparkSession, candidates: Sequence[str]) -> tuple[str, DataFrame]:
@@ -102,8 +116,9 @@ def read_prices(spark: SparkSession, candidates: Sequence[str] | str, strict: bo
 
 
 def _write_csv(df: DataFrame, path: str) -> None:
-    """Text keeps its surrounding spaces, quotes and line breaks."""
-    df.write.mode("overwrite").options(
+    """Text keeps its surrounding spaces and quotes; its line breaks are escaped, so every record is one line."""
+    text = {c: _line_breaks_escaped(F.col(f"`{c}`")) for c, kind in df.dtypes if kind == "string"}
+    df.withColumns(text).write.mode("overwrite").options(
         header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 

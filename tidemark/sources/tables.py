@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 BARS = "bars"
@@ -46,10 +47,11 @@ def stored_copy(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable, pointing it at ``spark.checkpoint.dir``."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            raise ValueError("spark.checkpoint.dir is not set")
-        spark.sparkContext.setCheckpointDir(root)
+def read_if_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``; no rows if nothing is stored there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -1,63 +1,21 @@
-"""Position ledger maintained while scored signals stream in, in any order.
-
-A ledger row depends only on its own signal and on the prediction of the
-row before it in the series order (date, prediction, future_return, label).
-Rows equal in that order key are interchangeable: the first takes the
-previous key's prediction as its previous position, the repeats take their
-own.  The ledger is therefore stored per order key with its repeat count.
-
-Each micro-batch stores its cleaned signals in a batch log, recomputes the
-keys of the (model, ticker) series it touched, and writes only the keys that
-changed: keys that gained rows, and the key right after each of them (whose
-previous position changed).  For a daily batch that is about one key per
-series.  The ledger is the latest stored version of every key.
-"""
+"""Position ledger maintained while scored signals stream in, in any order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.backtest import DEFAULT_COST_RATE, LEDGER_COLUMNS, clean_signals
-from tidemark.streaming import batch_log
-from tidemark.streaming.batch_log import ChangeLog
-
-SERIES = ["model", "ticker"]
-ORDER = ["date", "prediction", "future_return", "label"]
-KEY = [*SERIES, *ORDER]
-COPY = "_copy"
-
+from tidemark.operators.backtest import DEFAULT_COST_RATE, LEDGER_COLUMNS, clean_signals, position_ledger
+from tidemark.streaming.ticker_table import PARTS, TickerTable
 
-def ledger_log(root: str) -> ChangeLog:
-    """Ledger rows keyed by series order key and repeat index."""
-    return ChangeLog(f"{root}/ledger", [*KEY, COPY])
+SIGNAL_COLUMNS = ["model", "date", "ticker", "future_return", "label", "prediction"]
+SIGNAL_SCHEMA = "model string, date date, ticker string, future_return double, label double, prediction double"
+LEDGER_SCHEMA = "model string, date date, ticker string, " + ", ".join(f"{c} double" for c in LEDGER_COLUMNS[2:])
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
-    """Equi-join on ``cols`` where null equals null (still planned as a hash or sort-merge join)."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(r[f"_r_{c}"])
-        cond = term if cond is None else cond & term
-    joined = left.join(r, cond, how)
-    return joined if how in ("left_semi", "left_anti") else joined.drop(*[f"_r_{c}" for c in cols])
-
-
-def _ledger_rows(keys: DataFrame, cost_rate: float) -> DataFrame:
-    """Expand (key, repeats, previous key's prediction) into ledger rows."""
-    copies = keys.select(*KEY, "_prev", F.posexplode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_copy", "_x"))
-    previous = F.when(F.col("_copy") == 0, F.coalesce(F.col("_prev"), F.lit(0.0))).otherwise(F.col("prediction"))
-    trade = F.abs(F.col("prediction") - previous)
-    return copies.select(
-        *SERIES, *ORDER, "_copy",
-        previous.alias("previous_position"),
-        trade.alias("trade_size"),
-        (trade * F.lit(cost_rate)).alias("transaction_cost"),
-        (F.col("prediction") * F.col("future_return") - trade * F.lit(cost_rate)).alias("strategy_return"),
-        F.col("future_return").alias("buy_hold_return"),
-    )
+def ledger_table(root: str, parts: int = PARTS) -> TickerTable:
+    return TickerTable(f"{root}/ledger", LEDGER_SCHEMA, parts)
 
 
 def start_signal_ledger(
@@ -65,37 +23,29 @@ def start_signal_ledger(
     root: str,
     checkpoint: str,
     cost_rate: float = DEFAULT_COST_RATE,
+    parts: int = PARTS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the ledger stream; ``root`` receives the signal log and the ledger."""
+    """Start the ledger stream; ``root`` receives the cleaned signals and the ledger.
+
+    A signal dated before others of its series changes the position that the
+    next one starts from, so the ledger of the touched partitions is computed
+    anew.  Signals are stored with their batch, since equal signals all count:
+    a batch that Spark replays after a stop first takes its earlier rows out.
+    """
+    signals = TickerTable(f"{root}/signals", f"{SIGNAL_SCHEMA}, batch long", parts)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch_log.append_batch(clean_signals(batch), f"{root}/signals", batch_id)
-        new = spark.read.parquet(f"{root}/signals/{batch_log.BATCH}={batch_id}")
-        new_keys = new.select(*KEY).distinct().withColumn("_new", F.lit(True))
-        stored = spark.read.parquet(f"{root}/signals").where(F.col(batch_log.BATCH) <= batch_id)
-        series = stored.join(new.select(*SERIES).distinct(), SERIES, "left_semi")
-        keyed = series.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"))
-        w = Window.partitionBy(*SERIES).orderBy(*ORDER)
-        flagged = _null_safe_join(keyed, new_keys, KEY, "left").withColumns({
-            "_prev": F.lag("prediction").over(w),
-            "_changed": F.coalesce(F.col("_new"), F.lit(False)),
-        }).withColumn("_affected", F.col("_changed") | F.coalesce(F.lag("_changed").over(w), F.lit(False)))
-        affected = flagged.where(F.col("_affected"))
-        ledger_log(root).write_batch(_ledger_rows(affected, cost_rate), batch_id)
+        new = clean_signals(batch).select(*SIGNAL_COLUMNS, F.lit(batch_id).cast("long").alias("batch"))
+        touched = signals.merge(new, lambda rows: rows, stored_rows=F.col("batch") != batch_id)
+        if touched:
+            rows = signals.read(batch.sparkSession, touched)
+            ledger_table(root, parts).replace(position_ledger(rows, cost_rate), touched)
 
-    writer = (
-        signal_stream.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(apply_batch)
-    )
+    writer = signal_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply_batch)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_ledger(spark: SparkSession, root: str, upto_batch: int | None = None) -> DataFrame:
-    """The maintained ledger: the latest stored version of every order key."""
-    current = ledger_log(root).current(spark, upto_batch)
-    if current is None:
-        raise FileNotFoundError(f"no ledger batch has been stored under {root}")
-    return current.select(*SERIES[:1], "date", "ticker", *LEDGER_COLUMNS[2:])
+def read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The stored position ledger."""
+    return ledger_table(root).read(spark)
