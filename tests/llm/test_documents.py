@@ -157,12 +157,12 @@ def test_following_document_across_slices(spark, docs):
 # Made-up personal data.
 PRIVATE = ["+1 (743) 555-3824", "4111 1111 1111 1111", "227.5.221.1", "1980-02-03", "31/12/1999", "und.34@mail7.example.com",
            'token = "24be64439e3e49cf46b2d7c90f3602a3d0b907ff"', "123-45-6789"]
-CLEAN = ["4111111111111112", "licensed CC BY 4.0.", "version 3.", "300.1.1.1", "2020-13-45", "", None, "a@b", "1.2.3.4.5"]
+CLEAN = ["version 1.2.3.4", "release 10.20.30.40", "totals 120 340 5600", "pages 100-200-300", "4111111111111112", "licensed CC BY 4.0.", "version 3.", "300.1.1.1", "2020-13-45", "", None, "a@b", "1.2.3.4.5"]
 
 
 def test_pseudonyms_keep_format_and_links(spark):
     rows = [(i, v) for i, v in enumerate(PRIVATE + CLEAN)] + [(100, " / ".join(PRIVATE)), (101, PRIVATE[5].upper())]
-    got = {r.id: r.text for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, "id long, text string")).collect()}
+    got = {r.id: r.text for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, "id long, text string"), "k").collect()}
     shape = lambda s: re.sub("[a-z]", "a", re.sub("[0-9]", "9", s))
     for i, value in enumerate(PRIVATE):
         assert got[i] != value and value not in got[100] and got[i] in got[100]
@@ -181,13 +181,28 @@ def test_pseudonyms_cover_other_cards_dates_and_phones(spark):
         "(555)123-4567": r"\(\d{3}\)\d{3}-\d{4}", "+1(555)123-4567": r"\+1\(\d{3}\)\d{3}-\d{4}", "+49(30)123-4567": r"\+49\(\d\d\)\d{3}-\d{4}",
     }
     rows = spark.createDataFrame([(v, f"on {v}, she") for v in cases], "value string, text string")
-    got = {r.value: r.text for r in pseudonyms.pseudonymise(rows).collect()}
+    got = {r.value: r.text for r in pseudonyms.pseudonymise(rows, "k").collect()}
     for value, shape in cases.items():
         assert value not in got[value] and re.fullmatch(f"on {shape}, she", got[value]), (value, got[value])
     day = lambda text: [int(x) for x in re.findall(r"\d+", text)]
     assert day(got["03.12.2021"]) == day(got["3/12/2021"]) == day(got["2021/12/03"])[::-1]
 
 
+def test_different_dates_never_share_a_pseudonym(spark):
+    days = spark.range(20_000).select(F.date_add(F.lit("1950-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
+    written = days.select(F.explode(F.array(F.date_format("day", "dd/MM/yyyy"), F.date_format("day", "MM/dd/yyyy"))).alias("text")).distinct()
+    new = pseudonyms.pseudonymise(written, "k")
+    assert new.distinct().count() == written.count() and new.where("NOT text RLIKE '^[0-9]{2}/[0-9]{2}/(19|20)[0-9]{2}$'").count() == 0
+
+
+def test_fingerprints_keep_the_order_of_very_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "_PLACE_BITS", 8)  # a text beyond 256 characters then counts as very long
+    words = sentence(7, 900)
+    df = spark.createDataFrame([(" ".join(words), " ".join(words[450:] + words[:450]))], "a string, b string")
+    near = df.select(fingerprints.likeness(fingerprints.order_minhash(F.col("a")), fingerprints.order_minhash(F.col("b"))).alias("near")).first().near
+    assert 0.2 < near < 0.8
+
+
 def test_character_permutation_is_one_to_one(spark):
     values = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("v"))
     moved = values.select(pseudonyms.permuted_characters(F.col("v"), "k").alias("m")).distinct()

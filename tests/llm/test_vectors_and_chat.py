@@ -24,7 +24,8 @@ def test_neighbours_of_clustered_and_odd_vectors(spark):
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [float("inf")] + [1.0] * 15, [None] + [1.0] * 15]
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(2000 + i, v) for i, v in enumerate(odd)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    assert neighbours.Curves(x).cost < 1  # neighbours stand out, so only part of the windows is searched
+    rows += [(3000 + i, v) for i, v in enumerate([[1.0, 0.0], [0.9, 0.1], [0.0, 1.0], [5.0]])]  # other sizes
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = neighbours.nearest(neighbours.usable_vectors(df, "vec_id", "embedding"), F.col("id") % 50 == 0).collect()
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     hits = 0
@@ -37,9 +38,31 @@ def test_neighbours_of_clustered_and_odd_vectors(spark):
         hits += len({r.vec_id for r in own} & set(np.lexsort((np.arange(1000), -score))[:5]))
     assert hits >= 0.9 * 100
     assert sorted(r.vec_id for r in got if r.query_id == 500) == [501, 502, 503, 504, 505]
+    assert [(r.vec_id, r["rank"]) for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == 3000] == [(3001, 1), (3002, 2)]
     assert neighbours.nearest(neighbours.usable_vectors(df.limit(0), "vec_id", "embedding"), F.lit(True)).count() == 0
 
 
+def test_windows_of_clustered_vectors_do_not_grow_with_the_table(spark, monkeypatch):
+    read, choose = [], neighbours.search_width
+    monkeypatch.setattr(neighbours, "search_width", lambda *args: read.append(choose(*args)) or read[-1])
+    rng = np.random.default_rng(2)
+    for n in (10_000, 20_000):
+        x = rng.normal(size=(n // 10, 16)).repeat(10, axis=0) + 0.02 * rng.normal(size=(n, 16))
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
+        got = neighbours.nearest(df, F.col("id") % 500 == 0).collect()
+        unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+        hits = [r.vec_id in np.argsort(-(unit @ unit[r.query_id]))[1:6] for r in got]
+        assert len(hits) == n // 100 and np.mean(hits) >= 0.9
+    compared = [share * n for (share, _, _), n in zip(read, (10_000, 20_000))]
+    assert read[0][0] < 1 and compared[1] < 1.5 * compared[0]
+
+
+def test_whole_numbers_have_one_form(spark):
+    cases = {'{"b":1.0,"a":"1.0 \\"2.0"}': '{"a":"1.0 \\"2.0","b":1}', "[1, 1.0, 1e0, 1.50, -3.00]": "[1,1,1,1.5,-3]", "1e0": "1", "{": None}
+    got = spark.createDataFrame(list(cases.items()), "text string, want string").select("want", chat.canonical_json(F.col("text")).alias("got"))
+    assert [r.got for r in got.collect()] == list(cases.values())
+
+
 def test_tool_calls_are_linked_checked_and_ordered(spark):
     # Made-up messages.
     ok, columns = '{"b": 1, "a": "x"}', "conv_id long, turn long, role string, text string, call_id string, after_id string, name string, arguments string"

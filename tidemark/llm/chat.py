@@ -13,9 +13,16 @@ JSON_TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|
 LONGEST = 1 << 60  # no chain is this long; circles, which add up without end, stop here
 
 
+# A whole string, which stays as it is, or the zeros after a whole number's point.
+WHOLE_AS_FRACTION = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<=\d)\.0++(?=[],}]|$)'
+
+
 def canonical_json(text: Column) -> Column:
-    """The same JSON value with sorted keys and no spaces; null if ``text`` is not valid JSON."""
-    return F.to_json(F.try_parse_json(text))
+    """The same JSON value with sorted keys, no spaces and whole numbers without a point; null if ``text`` is not valid JSON.
+
+    1, 1.0 and 1e0 are all written as 1.  Whole numbers that were written with an exponent keep one from ten million on.
+    """
+    return F.regexp_replace(F.to_json(F.try_parse_json(text)), WHOLE_AS_FRACTION, "$1")
 
 
 def argument_fault(name: Column, arguments: Column, schemas: dict[str, dict]) -> Column:
@@ -128,7 +135,7 @@ def format_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFram
     )
     parts = {
         "after": F.when(is_call, F.col("after_id")), "arguments": F.when(is_call, F.coalesce(
-            F.try_parse_json("arguments"), F.try_parse_json(F.to_json(F.struct("arguments"))))),
+            F.try_parse_json(canonical_json(F.col("arguments"))), F.try_parse_json(F.to_json(F.struct("arguments"))))),
         "content": F.col("text"), "fault": fault, "id": F.when(is_call | is_result, F.col("call_id")),
         "name": F.col("name"), "role": F.col("role"),
     }

@@ -53,10 +53,11 @@ def order_minhash(text: Column, slots: int = SLOTS) -> Column:
 
     slot = lambda x: F.shiftright(x, _SLOT_AT)
     first = lambda row, x, i: (i == 0) | (slot(F.get(row, i - 1)) != slot(x))
-    placed = F.transform(
-        F.regexp_extract_all(text, F.lit(KMER), 1),
-        lambda k, i: F.xxhash64(k).bitwiseAND(F.lit(~place_mask)) + i.bitwiseAND(F.lit(place_mask)),
-    )
+    kmers = F.regexp_extract_all(text, F.lit(KMER), 1)
+    # Beyond 2**24 characters, neighbouring k-mers share a place.
+    step = F.floor(F.coalesce(F.char_length(text), F.lit(0)) / (place_mask + 1)) + 1
+    placed = bound(step, lambda step: F.transform(
+        kmers, lambda k, i: F.xxhash64(k).bitwiseAND(F.lit(~place_mask)) + F.when(step == 1, i.cast("long")).otherwise(F.floor(i / step))))
     dealt = bound(F.sort_array(placed), lambda row: F.transform(row, lambda x, i: numbered(row, x, i)))
     minima = bound(F.sort_array(dealt), lambda row: F.filter(row, lambda x, i: first(row, x, i)))
     by_slot = bound(minima, lambda row: F.map_from_arrays(

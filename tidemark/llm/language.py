@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import parts_by_length
 from tidemark.llm.sampling import Adam, balanced_sample
 from tidemark.sources.tables import read_table
 
@@ -133,8 +134,8 @@ def identify_languages(df: DataFrame, id_col: str, text_col: str, names: list[st
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.iloc[at : at + 512]
+            for rows in parts_by_length(batch[text_col]):
+                part = batch.iloc[rows]
                 known = part["_letters"].to_numpy(bool)
                 out = pd.DataFrame({id_col: part[id_col], "lang_pred": UNKNOWN, "score": 0.0})
                 if names and known.any():

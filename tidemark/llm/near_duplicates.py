@@ -174,7 +174,7 @@ def _apart(members: DataFrame, components: DataFrame, signatures: DataFrame) ->
     counted = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     mixed = counted.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("components"), F.sum("n").alias("partners"), (F.sum("n") - F.max("n")).alias("strays"),
-        F.max_by("component", "n").alias("largest")).where("components > 1")
+        F.max(F.struct("n", "component"))["component"].alias("largest")).where("components > 1")
     left = placed.join(mixed, "bucket").join(signatures, "doc").select(
         "bucket", "doc", "component", (F.col("component") == F.col("largest")).alias("main"), "signature", "strays", "partners")
     return stored_copy(_dealt(left.where("not main"), left, BLOCK), "comparisons")

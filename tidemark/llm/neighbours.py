@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.tables import read_table, stored_copy
 
-CURVES, DIMENSIONS, BITS = 6, 4, 6
-WINDOWS = 32  # of each curve, holding about equal numbers of vectors
-SAMPLE = 4000  # vectors that the curves are fitted on
-PROBES = 400  # sampled vectors whose neighbours choose how far to search
-RECALL = 0.97  # share of the sample's neighbours that the search must reach
+CURVES, DIMENSIONS, BITS = 6, 4, 8
+STEP = 256  # vectors between two marks on a curve, by which distances along it are measured
+MARKS = 1 << 16  # most marks on a curve
+SAMPLE = 4000  # vectors that the curves are laid out on
+PROBES = 400  # sampled vectors whose true neighbours choose how far to search
+RECALL = 0.97  # share of these neighbours that the search must reach
 BLOCK = 5000  # vectors or queries of one window that meet in one place
 
 
@@ -46,40 +47,42 @@ def hilbert_places(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 
 class Curves:
-    """Projections, shifts and window bounds fitted on a sample, and the cheapest search that finds its neighbours."""
+    """Projections and shifts, laid out on a sample, that give every vector a place on each curve."""
 
     def __init__(self, sample: np.ndarray, seed: int = 3):
         rng = np.random.default_rng(seed)
-        unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
-        self.size = sample.shape[1]
-        self.axes = rng.normal(size=(CURVES, self.size, DIMENSIONS))
+        self.axes = rng.normal(size=(CURVES, sample.shape[1], DIMENSIONS))
         self.shifts = rng.random((CURVES, DIMENSIONS))
-        spread = np.stack([unit @ a for a in self.axes])
+        spread = np.stack([_unit(sample) @ a for a in self.axes])
         self.low, self.high = spread.min(axis=1), spread.max(axis=1) + 1e-9
-        shares = np.linspace(0, 1, WINDOWS + 1)[1:-1]
-        self.bounds = [np.quantile(self._places(unit, c), shares) for c in range(CURVES)]
-
-        probes = unit[:PROBES]
-        near = probes @ unit.T
-        near[np.arange(len(probes)), np.arange(len(probes))] = -2
-        near = np.argsort(-near, axis=1)[:, : min(5, len(unit) - 1)]
-        windows = np.stack([self.windows(unit, c) for c in range(CURVES)])
-        apart = np.abs(windows[:, : len(probes), None] - windows[:, near]).reshape(CURVES, -1)
-        # Searching one curve to its ends reads every vector once and misses none.
-        options = [(1.0, 1, WINDOWS)]
-        for used in range(1, CURVES + 1):
-            closest = np.sort(apart[:used].min(axis=0))
-            reach = int(closest[min(int(RECALL * len(closest)), len(closest) - 1)]) if len(closest) else 0
-            options.append((used * min((2 * reach + 1) / WINDOWS, 1.0), used, reach))
-        self.cost, self.used, self.reach = min(options, key=lambda o: (o[0], o[1], -o[2]))
-
-    def _places(self, unit: np.ndarray, curve: int) -> np.ndarray:
-        share = (unit @ self.axes[curve] - self.low[curve]) / (self.high[curve] - self.low[curve])
-        cells = (np.clip(share, 0, 1) + self.shifts[curve]) / 2 * (1 << BITS)
-        return hilbert_places(np.minimum(cells, (1 << BITS) - 1))
-
-    def windows(self, unit: np.ndarray, curve: int) -> np.ndarray:
-        return np.searchsorted(self.bounds[curve], self._places(unit, curve), side="right")
+
+    def places(self, vectors: np.ndarray) -> np.ndarray:
+        """(vectors, curves)"""
+        unit, found = _unit(vectors), []
+        for axes, low, high, shift in zip(self.axes, self.low, self.high, self.shifts):
+            cells = (np.clip((unit @ axes - low) / (high - low), 0, 1) + shift) / 2 * (1 << BITS)
+            found.append(hilbert_places(np.minimum(cells, (1 << BITS) - 1)))
+        return np.stack(found, axis=1)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def search_width(apart: np.ndarray, marks: int) -> tuple[float, int, int]:
+    """The cheapest search that reaches enough neighbours: ``(share of the vectors it reads, curves, width in marks)``.
+
+    ``apart`` holds, for each curve, how many marks lie between probes and
+    their neighbours.  A query reads its own window and those beside it.
+    Searching one curve as a whole reads every vector once and misses none.
+    """
+    options = [(1.0, 1, marks + 1)]
+    for used in range(1, len(apart) + 1):
+        closest = np.sort(apart[:used].min(axis=0))
+        if len(closest):
+            width = max(int(closest[min(int(RECALL * len(closest)), len(closest) - 1)]), 1)
+            options.append((3 * used * width / (marks + 1), used, width))
+    return min(options, key=lambda o: (o[0], o[1]))
 
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -116,46 +119,81 @@ def _searcher(k: int):
     return search
 
 
+def _true_neighbours(placed: DataFrame, probes: np.ndarray, k: int) -> list:
+    """``probe`` and the ``places`` of each of its ``k`` nearest other vectors, found among all rows."""
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                scores = probes @ _unit(np.stack(batch["vector"])).T
+                scores[scores > 1 - 1e-12] = -2  # the probe itself and its copies
+                top = np.argsort(-scores, axis=1)[:, :k]
+                probe = np.repeat(np.arange(len(probes)), top.shape[1])
+                yield pd.DataFrame({"probe": probe, "score": scores[probe, top.ravel()], "places": batch["places"].to_numpy()[top.ravel()]})
+
+    order = Window.partitionBy("probe").orderBy(F.col("score").desc(), "places")
+    return placed.select("vector", "places").mapInPandas(best, "probe int, score double, places array<long>").where("score > -2").withColumn(
+        "nth", F.row_number().over(order)).where(F.col("nth") <= k).select("probe", "places").collect()
+
+
 def nearest(vectors: DataFrame, is_query: F.Column, k: int = 5) -> DataFrame:
     """The ``k`` nearest other vectors of each query by cosine: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    ``vectors`` has ``id`` (unique) and ``vector``, as from ``usable_vectors``;
-    vectors of another size than the sample's first are left out.  Every vector
-    is projected to a few dimensions and gets a place on several shifted
-    Hilbert curves; a query looks into the windows around its own place on each
-    curve, and the candidates of all curves are ranked together.  A sample
-    decides how many curves and windows this takes.  Where neighbours are
-    hardly closer than other vectors, one curve searched to its ends is
-    cheapest, and the result is then exact.
+    ``vectors`` has ``id`` (unique) and ``vector``, as from ``usable_vectors``.
+    Vectors of different sizes are searched apart, each size with curves of its
+    own.  Every vector is projected to a few dimensions and gets a place on
+    several shifted Hilbert curves.  A query looks into its own window of each
+    curve and into the two beside it, and the candidates of all curves are
+    ranked together.
+
+    How many curves that takes, and how wide their windows are, follows from
+    the true neighbours of a few hundred probes.  Where vectors form clusters,
+    a window holds about as many vectors in a large table as in a small one.
+    Where neighbours are hardly closer than other vectors, one curve searched
+    as a whole is cheapest, and the result is then exact.
     """
-    schema = "query_id long, rank int, vec_id long, score double"
+    empty = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    sizes = sorted(r[0] for r in vectors.select(F.size("vector")).distinct().collect())
+    for size in sizes:
+        empty = empty.union(_nearest_of_one_size(vectors.where(F.size("vector") == size), is_query, k))
+    return empty
+
+
+def _nearest_of_one_size(vectors: DataFrame, is_query: F.Column, k: int) -> DataFrame:
     n = vectors.count()
     draw = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1_000_003)) / 1_000_003
-    sample = vectors.where(draw < min(SAMPLE / max(n, 1), 1.0)).orderBy(F.xxhash64("id")).collect()
-    sample = [r["vector"] for r in sample if len(r["vector"]) == len(sample[0]["vector"])]
-    if len(sample) < 2:
-        if n > SAMPLE:
-            raise ValueError("the sample holds fewer than two vectors of one size")
-        sample = [r["vector"] for r in vectors.limit(2).collect()]
-        if len(sample) < 2:
-            return vectors.sparkSession.createDataFrame([], schema)
-    curves = Curves(np.array(sample))
-
-    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    drawn = vectors.where(draw < SAMPLE / n) if n > SAMPLE else vectors
+    sample = np.array([r["vector"] for r in drawn.orderBy(F.xxhash64("id"), "id").collect()])
+    curves = Curves(sample)
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[batch["vector"].map(len) == curves.size]
-            if not len(batch):
-                continue
-            x = np.stack(batch["vector"])
-            unit = x / np.linalg.norm(x, axis=1, keepdims=True)
-            for curve in range(curves.used):
-                yield batch.assign(curve=curve, window=curves.windows(unit, curve))
-
-    rows = vectors.withColumn("query", is_query).mapInPandas(
-        placed, "id long, vector array<double>, query boolean, curve int, window int")
-    rows = stored_copy(rows, "vectors")
-    reach = F.sequence(F.greatest(F.col("window") - curves.reach, F.lit(0)),
-                       F.least(F.col("window") + curves.reach, F.lit(WINDOWS - 1)))
+            if len(batch):
+                yield batch.assign(places=list(curves.places(np.stack(batch["vector"]))))
+
+    placed = stored_copy(vectors.withColumn("query", is_query).mapInPandas(
+        place, "id long, vector array<double>, query boolean, places array<long>"), "placed")
+    count = min(n // STEP, MARKS)
+    shares = [i / (count + 1) for i in range(1, count + 1)]
+    by_curve = placed.select(*[F.col("places")[c].cast("double").alias(str(c)) for c in range(CURVES)])
+    marks = [np.array(m) for m in by_curve.approxQuantile(by_curve.columns, shares, 0.25 / (count + 1))] if count else [np.empty(0)] * CURVES
+    at = lambda places: np.stack([np.searchsorted(marks[c], places[:, c], side="right") for c in range(CURVES)])
+    probes = sample[:PROBES]
+    found = _true_neighbours(placed, _unit(probes), k)
+    apart = np.empty((CURVES, 0))
+    if found:
+        apart = np.abs(at(curves.places(probes))[:, [r["probe"] for r in found]] - at(np.array([r["places"] for r in found])))
+    _, used, width = search_width(apart, count)
+    last = count // width
+
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                own = at(np.stack(batch.pop("places"))) // width
+                for curve in range(used):
+                    yield batch.assign(curve=curve, window=own[curve])
+
+    rows = stored_copy(placed.mapInPandas(windows, "id long, vector array<double>, query boolean, curve int, window int"), "vectors")
+    reach = F.sequence(F.greatest(F.col("window") - 1, F.lit(0)), F.least(F.col("window") + 1, F.lit(last)))
     asking = rows.where("query").withColumn("window", F.explode(reach))
     count = lambda df, name: df.groupBy("curve", "window").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
     blocks = count(rows, "row_blocks").join(count(asking, "query_blocks"), ["curve", "window"])  # a row for each window

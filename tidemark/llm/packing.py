@@ -153,7 +153,10 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
 
 
 def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Tokenise and pack ``doc_id`` and ``text``; the ids themselves are reduced to a checksum of each piece."""
+    """Tokenise and pack ``doc_id`` and ``text``; the ids themselves are reduced to a checksum of each piece.
+
+    Ids may repeat or be null: every row is packed on its own.
+    """
     pieces = tokenised_pieces(docs, "doc_id", "text", tokenizer)
     facts = stored_copy(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
-    return pack(facts, "doc_id", "piece")
+    return pack(facts, "doc_id", "piece", "ids_crc32")

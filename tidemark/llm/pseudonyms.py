@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,13 @@ PATTERNS = {
     "secret": r"(?i:\b(?:token|secret|password|passwd|api[_-]?key))\s{0,3}[=:]\s{0,3}[\"']?"
               r"(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{16,}+",
     "date": rf"(?<![\d./-])(?:{_DATES})(?![\d/-]|\.\d)",
-    "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\d|\.\d)",
+    # Four single digits, and what follows a word like version, number a release or a section.
+    "ip": r"(?<![\d.]|[vV])(?<!(?i:version|release|build|section|chapter)[ :]{1,2})(?=[\d.]{0,6}\d\d)"
+          r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\d|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3}[ .-]?|\b\d{3}[ .-]\d{3}[ .-])\d{3,4}(?![\d-])"
+    # Groups of digits alone are a phone number only with a country code, brackets, or in the form 234-555-0123.
+    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{3,4}(?![\d-])"
+             r"|(?<![\d.+-])[2-9]\d\d(?:-[2-9]\d\d-|\.[2-9]\d\d\.)\d{4}(?![\d-]|\.\d)"
              r"|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
@@ -115,19 +121,28 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """A date of two centuries, written alike; one that ends in the year is read day first, else month first."""
+    """A date of two centuries, written alike; one that ends in the year is read day first, else month first.
+
+    Dates that can only be read month first have a day beyond the 12th.  They
+    are moved on until they have one again, so no other date shares their new text.
+    """
     first, dashed = F.lit(FIRST_DAY).cast("date"), F.translate(value, "./", "--")
     read = {written: F.try_to_date(dashed, layout) for layout, written in (
         ("yyyy-M-d", "yyyy-MM-dd"), ("d-M-yyyy", "dd-MM-yyyy"), ("M-d-yyyy", "MM-dd-yyyy"))}
+    month_first = F.coalesce(*list(read.values())[:2]).isNull()
+    permuted = lambda day: permuted_number(day, DAYS, f"{key}/date")
+    late = lambda day: F.dayofmonth(F.date_add(first, day.cast("int"))) > 12
 
     def moved(day: Column) -> Column:
-        new = F.date_add(first, permuted_number(day, DAYS, f"{key}/date").cast("int"))
+        # Three days in five lie beyond the 12th, so 64 steps are always enough.
+        walked = F.aggregate(F.sequence(F.lit(1), F.lit(64)), permuted(day), lambda x, _: F.when(late(x), x).otherwise(permuted(x)))
+        new = F.date_add(first, F.when(month_first, walked).otherwise(permuted(day)).cast("int"))
         text = bound(new, lambda x: F.coalesce(*[F.when(r.isNotNull(), F.date_format(x, w)) for w, r in read.items()]))
         # Ten characters have two digits for day and month; shorter dates are written without leading zeros.
         text = F.when(F.length(value) == 10, text).otherwise(F.regexp_replace(text, r"\b0", ""))
         return F.when(day.between(0, DAYS - 1), F.replace(text, F.lit("-"), F.regexp_extract(value, "[./-]", 0))).otherwise(value)
 
-    return bound(F.date_diff(F.coalesce(*read.values()), first), moved)
+    return bound(F.date_diff(F.coalesce(*read.values()), first).cast("long"), moved)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -165,24 +180,28 @@ def pseudonymised(text: Column, key: str) -> Column:
     return F.when(text.rlike("[0-9@]") & text.rlike(ANY), F.concat(F.get(between, F.lit(0)), F.array_join(after, ""))).otherwise(text)
 
 
-def pseudonymise(docs: DataFrame, text_col: str = "text", key: str = "tidemark") -> DataFrame:
+def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Replace personal values in a text column by pseudonyms of the same format.
 
     Covered: e-mail addresses (the name before the @), card numbers of 13 to 19
     digits that pass the check digit, phone numbers written in groups, IPv4
     addresses, social security numbers, calendar dates from 1900 to 2099 in
-    digits with the whole year, and secrets after ``token =`` and the like.  The same value gets the same pseudonym in every document under one
-    ``key``, so links between documents survive; whoever lacks the key cannot
-    undo it.  Null and empty texts, and texts without such values, are kept as
+    digits with the whole year, and secrets after ``token =`` and the like.  The
+    same value gets the same pseudonym in every document under one ``key``, so
+    links between documents survive, and different values get different ones.
+    Whoever has the key can undo it, so keep it secret.  Null and empty texts, and texts without such values, are kept as
     they are.  All other columns are kept.
     """
     return docs.withColumn(text_col, pseudonymised(F.col(text_col), key))
 
 
-def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole corpus with its personal data replaced, and whether a document changed."""
+def documents_with_pseudonyms(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """The whole corpus with its personal data replaced, and whether a document changed.
+
+    Without a ``key`` one is made for this run and forgotten, so nobody can undo it.
+    """
     docs = read_table(spark, data_dir, "documents").withColumn("_before", F.col("text"))
-    out = pseudonymise(docs)
+    out = pseudonymise(docs, key or secrets.token_hex(16))
     return out.select(
         "doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"),
         (~F.col("text").eqNullSafe(F.col("_before"))).alias("changed"),

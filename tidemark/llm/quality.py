@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import parts_by_length
 from tidemark.llm.language import held_out
 from tidemark.llm.sampling import Adam, balanced_sample
 from tidemark.sources.tables import read_table
@@ -116,8 +117,8 @@ def score_quality(df: DataFrame, id_col: str, text_col: str, weights: dict[str,
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
+            for rows in parts_by_length(batch[text_col]):
+                part = batch.iloc[rows]
                 texts = [_blocks((t or "").encode("utf-8", "replace")) for t in part[text_col]]
                 yield pd.DataFrame({id_col: part[id_col], "score": Network(weights).scores(*_joined(texts)).astype(float)})
 

@@ -20,7 +20,8 @@ def balanced_sample(df: DataFrame, label_col: str, id_col: str, per_label: int)
     share = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, min(per_label / n, 1.0))])
     draw = F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1_000_003)) / 1_000_003
     rows = df.where(draw < F.element_at(share, F.col(label_col))).collect()
-    return sorted(rows, key=lambda r: (hash(r[id_col]), str(r)))
+    known = sorted((r for r in rows if r[id_col] is not None), key=lambda r: (r[id_col], str(r)))
+    return known + sorted((r for r in rows if r[id_col] is None), key=str)
 
 
 class Adam:
