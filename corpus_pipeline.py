@@ -2,12 +2,14 @@
 
 Each stage takes the documents that the one before it kept, as it stored them,
 and returns documents again; the last returns the places of their pieces in
-the training sequences.
+the training sequences.  Stages decide on rows, not on ids: documents without
+an id take part like all others, and of repeated rows each is judged once.
 """
 
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,34 +20,42 @@ from tidemark.sources.tables import read_table, stored_copy
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in ``row``, stored so that it never changes."""
+    return stored_copy(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without text or letters.  ``lang`` becomes the prediction."""
-    found = language.identify_languages(docs, "doc_id", "text", *language.language_model(docs))
-    known = found.where(F.col("lang_pred") != language.UNKNOWN).select("doc_id", F.col("lang_pred").alias("_lang"))
-    return docs.join(known, "doc_id").withColumn("lang", F.col("_lang")).select(*COLUMNS)
+    rows = numbered_rows(docs)
+    found = language.identify_languages(rows, "row", "text", *language.language_model(docs))
+    known = found.where(F.col("lang_pred") != language.UNKNOWN).select("row", "lang_pred")
+    return rows.join(known, "row").withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality network scores below its threshold."""
+    """Drop documents that the quality network scores below its threshold; a null text counts as empty."""
+    rows = numbered_rows(docs)
     model = quality.quality_model(docs, read_table(spark, data_dir, "labels"))
-    good = quality.score_quality(docs, "doc_id", "text", model).where(F.col("score") >= quality.GOOD)
-    return docs.join(good.select("doc_id"), "doc_id", "left_semi").select(*COLUMNS)
+    good = quality.score_quality(rows, "row", "text", model).where(F.col("score") >= quality.GOOD)
+    return rows.join(good.select("row"), "row", "left_semi").select(*COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = near_duplicates.near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """Keep the first row of each group of near duplicates; texts without words are like no other and stay."""
+    rows = numbered_rows(docs)
+    kept = near_duplicates.near_duplicate_groups(rows, "row").where("kept").select("row")
+    return rows.join(kept, "row", "left_semi").select(*COLUMNS)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal values by pseudonyms; documents without any stay as they are."""
-    changed = pseudonyms.pseudonymise(docs)
+    """Replace personal values by pseudonyms under a key that is made for this run; documents without any stay as they are."""
+    changed = pseudonyms.pseudonymise(docs, secrets.token_hex(16))
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 2048 tokens."""
+    """Tokenise the documents and pack them into sequences of 2048 tokens; null and empty texts are one end mark each."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
