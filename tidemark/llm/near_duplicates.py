@@ -89,6 +89,22 @@ def _pruned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[plausible(_signatures(batch["sig_a"]), _signatures(batch["sig_b"]))][["a", "b"]]
 
 
+def _split(apart: DataFrame) -> DataFrame:
+    """Split buckets with many strays by a second set of bands, so that documents meet only if they share one of those too.
+
+    Unlike documents, such as those that have no more in common than one
+    frequent passage, rarely do; a pair at the threshold misses all of them once
+    in 200,000 cases.
+    """
+    small = apart.where(F.col("strays") <= BLOCK).withColumn("part", F.lit(0).cast("long"))
+    width = 2 * ROWS  # bytes of a band
+    second = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 1 + (BANDS + i) * width, width)) for i in range(BANDS)])
+    large = apart.where(F.col("strays") > BLOCK).drop("strays", "partners").withColumn("part", F.explode(second))
+    sizes = large.groupBy("bucket", "part").agg(
+        F.count_if(~F.col("main")).alias("strays"), F.count(F.lit(1)).alias("partners")).where("strays > 0 AND partners > 1")
+    return small.unionByName(large.join(sizes, ["bucket", "part"]))
+
+
 def _parts(group: pd.DataFrame, *keys: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places of the strays and of their possible partners, for each value of the keys."""
     for rows in group.groupby(list(keys)).indices.values():
@@ -103,7 +119,7 @@ def _contested(group: pd.DataFrame) -> pd.DataFrame:
     """
     bucket, doc, component, main = (group[c].to_numpy() for c in ("bucket", "doc", "component", "main"))
     values, found = _signatures(group["signature"]), []
-    for strays, rest in _parts(group, "bucket", "mine", "other"):
+    for strays, rest in _parts(group, "bucket", "part", "mine", "other"):
         for i in strays:
             others = rest[(component[rest] != component[i]) & (main[rest] | (doc[rest] > doc[i]))]
             near = others[plausible(values[i : i + 1], values[others])]
@@ -161,10 +177,10 @@ def _dealt(strays: DataFrame, partners: DataFrame, block: int) -> DataFrame:
         partners.select("*", F.lit(False).alias("stray"), every("strays").alias("mine"), own("partners").alias("other")))
 
 
-def _bundled(dealt: DataFrame, block: int, key: str) -> GroupedData:
+def _bundled(dealt: DataFrame, block: int, *keys: str) -> GroupedData:
     """Group the blocks so that small ones share a task's call."""
     groups = max(dealt.count() // (block // 2), 1)
-    return dealt.groupBy(F.pmod(F.xxhash64(key, "mine", "other"), F.lit(groups)))
+    return dealt.groupBy(F.pmod(F.xxhash64(*keys, "mine", "other"), F.lit(groups)))
 
 
 def _apart(members: DataFrame, components: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -177,6 +193,7 @@ def _apart(members: DataFrame, components: DataFrame, signatures: DataFrame) ->
         F.max(F.struct("n", "component"))["component"].alias("largest")).where("components > 1")
     left = placed.join(mixed, "bucket").join(signatures, "doc").select(
         "bucket", "doc", "component", (F.col("component") == F.col("largest")).alias("main"), "signature", "strays", "partners")
+    left = _split(stored_copy(left, "apart"))
     return stored_copy(_dealt(left.where("not main"), left, BLOCK), "comparisons")
 
 
@@ -208,7 +225,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     3. Where a bucket still holds several components, the documents outside
        its largest component are compared with those of other components, in
        blocks of bounded size.  That tells which document may belong to which
-       other component.  The two then meet with their texts, and one confirmed
+       other component; buckets with very many such documents are split first.  The two then meet with their texts, and one confirmed
        link joins them, so no table of all their pairs is ever made.
     4. Every comparison drops a pair as soon as its matches make a similarity
        of 0.75 improbable; the full sets of the rest decide.
@@ -234,7 +251,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = stored_copy(_links(likely, texts), "near-duplicates")
     components = connected_components(links)
     apart = _apart(members, components, signatures)
-    contested = stored_copy(_bundled(apart, BLOCK, "bucket").applyInPandas(
+    contested = stored_copy(_bundled(apart, BLOCK, "bucket", "part").applyInPandas(
         _contested, "doc long, component long").distinct(), "contested")
     meetings = _meetings(contested, components, signatures.join(texts, "doc"))
     joining = _bundled(meetings, TEXTS, "component").applyInPandas(_joining, "a long, b long")
