@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import parts_by_length
+from tidemark.llm.batches import with_computed
 from tidemark.llm.sampling import Adam, balanced_sample
 from tidemark.sources.tables import read_table
 
@@ -125,27 +124,23 @@ def probabilities(weights: dict[str, np.ndarray], texts: list[bytes]) -> np.ndar
     return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
 
 
-def identify_languages(df: DataFrame, id_col: str, text_col: str, names: list[str], weights: dict) -> DataFrame:
-    """The id, ``lang_pred`` and ``score``, the pooled probability of that language, from whole texts.
+def identify_languages(df: DataFrame, keep: str | Sequence[str], text_col: str, names: list[str], weights: dict) -> DataFrame:
+    """The column or columns ``keep``, ``lang_pred`` and ``score``, the pooled probability of that language, from whole texts.
 
     Texts that are null or hold no letter get ``und`` with score 0.
     """
-    kind = dict(df.dtypes)[id_col]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for rows in parts_by_length(batch[text_col]):
-                part = batch.iloc[rows]
-                known = part["_letters"].to_numpy(bool)
-                out = pd.DataFrame({id_col: part[id_col], "lang_pred": UNKNOWN, "score": 0.0})
-                if names and known.any():
-                    found = probabilities(weights, [t.encode("utf-8", "replace") for t in part[text_col][known]])
-                    out.loc[known, "lang_pred"] = np.array(names, object)[found.argmax(axis=1)]
-                    out.loc[known, "score"] = found.max(axis=1)
-                yield out
-
-    letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("_letters")
-    return df.select(id_col, text_col, letters).mapInPandas(run, f"`{id_col}` {kind}, lang_pred string, score double")
+    def predict(texts: list[str | None], letters: list[bool]) -> tuple[list[str], np.ndarray]:
+        languages, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+        known = np.flatnonzero(letters)
+        if names and len(known):
+            found = probabilities(weights, [texts[i].encode("utf-8", "replace") for i in known])
+            scores[known] = found.max(axis=1)
+            for i, best in zip(known.tolist(), found.argmax(axis=1).tolist()):
+                languages[i] = names[best]
+        return languages, scores
+
+    letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    return with_computed(df, [keep] if isinstance(keep, str) else keep, [F.col(text_col), letters], "lang_pred string, score double", predict)
 
 
 def held_out(id_col: str, parts: int, part: int) -> F.Column:

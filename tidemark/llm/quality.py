@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import parts_by_length
+from tidemark.llm.batches import with_computed
 from tidemark.llm.language import held_out
 from tidemark.llm.sampling import Adam, balanced_sample
 from tidemark.sources.tables import read_table
@@ -111,18 +110,13 @@ def train(texts: list[str], good: list[int], prior: float, seed: int = 1) -> dic
     return weights
 
 
-def score_quality(df: DataFrame, id_col: str, text_col: str, weights: dict[str, np.ndarray]) -> DataFrame:
-    """The id and ``score``, the probability (0 to 1) that the whole text is good; null counts as empty."""
-    kind = dict(df.dtypes)[id_col]
+def score_quality(df: DataFrame, keep: str | Sequence[str], text_col: str, weights: dict[str, np.ndarray]) -> DataFrame:
+    """The column or columns ``keep`` and ``score``, the probability (0 to 1) that the whole text is good; null counts as empty."""
+    def score(texts: list[str | None]) -> tuple[np.ndarray]:
+        blocks = [_blocks((t or "").encode("utf-8", "replace")) for t in texts]
+        return (Network(weights).scores(*_joined(blocks)).astype(float),)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for rows in parts_by_length(batch[text_col]):
-                part = batch.iloc[rows]
-                texts = [_blocks((t or "").encode("utf-8", "replace")) for t in part[text_col]]
-                yield pd.DataFrame({id_col: part[id_col], "score": Network(weights).scores(*_joined(texts)).astype(float)})
-
-    return df.select(id_col, text_col).mapInPandas(run, f"`{id_col}` {kind}, score double")
+    return with_computed(df, [keep] if isinstance(keep, str) else keep, [F.col(text_col)], "score double", score)
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
