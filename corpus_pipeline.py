@@ -20,30 +20,23 @@ from tidemark.sources.tables import read_table, stored_copy
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def numbered_rows(docs: DataFrame) -> DataFrame:
-    """The documents with a number of their own in ``row``, stored so that it never changes."""
-    return stored_copy(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without text or letters.  ``lang`` becomes the prediction."""
-    rows = numbered_rows(docs)
-    found = language.identify_languages(rows, "row", "text", *language.language_model(docs))
-    known = found.where(F.col("lang_pred") != language.UNKNOWN).select("row", "lang_pred")
-    return rows.join(known, "row").withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
+    others = [c for c in COLUMNS if c != "lang"]
+    found = language.identify_languages(docs, others, "text", *language.language_model(docs))
+    return found.where(F.col("lang_pred") != language.UNKNOWN).withColumnRenamed("lang_pred", "lang").select(*COLUMNS)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality network scores below its threshold; a null text counts as empty."""
-    rows = numbered_rows(docs)
     model = quality.quality_model(docs, read_table(spark, data_dir, "labels"))
-    good = quality.score_quality(rows, "row", "text", model).where(F.col("score") >= quality.GOOD)
-    return rows.join(good.select("row"), "row", "left_semi").select(*COLUMNS)
+    return quality.score_quality(docs, COLUMNS, "text", model).where(F.col("score") >= quality.GOOD).select(*COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first row of each group of near duplicates; texts without words are like no other and stay."""
-    rows = numbered_rows(docs)
+    # Each row gets a number of its own, stored so that it never changes.
+    rows = stored_copy(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
     kept = near_duplicates.near_duplicate_groups(rows, "row").where("kept").select("row")
     return rows.join(kept, "row", "left_semi").select(*COLUMNS)
 
