@@ -10,6 +10,7 @@ import pytest
 
 from tidemark.operators import models
 from tidemark.operators.metrics import accuracy_and_weighted_f1
+from tidemark.plans.models import validate_walk_forward
 from tidemark.sources.tables import shared_work_dir
 
 FEATURES = ["x1", "x2"]
@@ -78,3 +79,18 @@ def test_training_job_rows_follow_from_the_split_and_the_baseline(spark, data_ro
     for name in ("logistic_regression", "random_forest"):
         assert 0.0 <= rows[name]["area_under_roc"] <= 1.0
         assert 0.0 <= rows[name]["accuracy"] <= 1.0
+
+
+def test_walk_forward_baseline_by_hand(spark, tmp_path):
+    # Made-up rows: A is held throughout, B is bought in the second fold.
+    day = lambda year, d: dt.date(year, 1, d)
+    rows = [(day(2023, 5), "A", 0.1, 1.0, 1.0), (day(2024, 2), "A", 0.1, 1.0, 1.0), (day(2024, 2), "B", -0.1, 0.0, 0.0),
+            (day(2025, 2), "A", 0.2, 1.0, 1.0), (day(2025, 2), "B", 0.4, 1.0, 1.0), (day(2025, 3), "A", -0.5, 0.0, 1.0)]
+    table = spark.createDataFrame([(*r, 10.0) for r in rows], "date date, ticker string, future_return double, label double, baseline_prediction double, close double")
+    got = {r["split_date"].year: r for r in validate_walk_forward(table, str(tmp_path / "predictions"), which=("baseline",)).collect()}
+    assert set(got) == {2024, 2025}
+    assert [got[y][c] for y in (2024, 2025) for c in ("train_rows", "test_rows", "accuracy", "area_under_roc")] == [1, 2, 1.0, None, 3, 3, pytest.approx(2 / 3), None]
+    # A's position is carried over the second split date, so only B pays for entering there.
+    assert got[2024]["cumulative_return"] == pytest.approx((0.1 - 0.001 + 0) / 2)
+    assert got[2025]["cumulative_return"] == pytest.approx((1 + (0.2 + 0.4 - 0.001) / 2) * 0.5 - 1)
+    assert got[2025]["buy_hold_return"] == pytest.approx(1.3 * 0.5 - 1)
