@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import backtest as bt
-from tidemark.operators import metrics
+from tidemark.operators import metrics, significance
 from tidemark.operators.features import daily_returns as daily_return_rows
 from tidemark.operators.features import forward_return_labels
-from tidemark.operators.models import MODELS
-from tidemark.plans.features import build_feature_table
-from tidemark.plans.models import QUERY_RF_PARAMS, baseline_test_predictions, run_training, store_predictions
+from tidemark.operators.models import MODELS, predict_baseline
+from tidemark.operators.split import train_test
+from tidemark.plans.features import build_feature_table, point_in_time_features
+from tidemark.plans.models import (
+    QUERY_RF_PARAMS, baseline_test_predictions, materialized_features, run_training, store_predictions,
+)
 from tidemark.plans.prices import panel
 from tidemark.sources.prices import PRICE_COLUMNS, require_columns, write_report_csv
 from tidemark.sources.tables import SIGNALS, read_table, shared_work_dir, stored_copy
@@ -202,3 +205,23 @@ def run_models_and_backtests(feature_table: DataFrame, output_dir: str, rf_param
 def train_and_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole project run: features from raw bars, all models trained, and how each would have done after costs."""
     return run_models_and_backtests(build_feature_table(spark, data_dir), shared_work_dir(spark, "project-run"), QUERY_RF_PARAMS)
+
+
+def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the crossover strategy's result rests on bars that came, or were corrected, after the signal was due.
+
+    Basis ``final`` takes its signals from all bars, ``as_known`` from those
+    known in time.  Both are judged by the same returns on the same period.
+    """
+    _, test, cut = train_test(materialized_features(spark, data_dir))
+    known = point_in_time_features(spark, data_dir).where(F.col("date") > F.lit(cut))
+    signals_of = {"final": test, "as_known": known}
+    final, as_known = (predict_baseline(rows).withColumn("basis", F.lit(basis)) for basis, rows in signals_of.items())
+    predictions = stored_copy(final.unionByName(as_known), "point-in-time-signals")
+    bases = spark.range(1).select(F.explode(F.array(*map(F.lit, signals_of))).alias("basis"))
+    return bt.backtest_report(predictions, keys=["basis"], present=bases)
+
+
+def strategy_alpha_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's mean daily return beyond its exposure to buy-and-hold, and whether luck could explain it."""
+    return significance.strategy_alpha(bt.portfolio_daily(ledger(spark, data_dir)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import features as feat
-from tidemark.operators import universe
+from tidemark.operators import point_in_time, universe
 from tidemark.operators.ingest import accepted_lines, best_bar_per_day, clean_price_panel
 from tidemark.plans.prices import bars, panel
 from tidemark.sources.prices import read_prices
@@ -100,3 +100,8 @@ def first_n_ticker_features(spark: SparkSession, data_dir: str, n: int = 10) ->
 def feature_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model feature ranks tickers by their next-bar return."""
     return feat.feature_rank_correlation(feature_table(spark, data_dir))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str, cutoff_days: int = point_in_time.DEFAULT_CUTOFF_DAYS) -> DataFrame:
+    """The feature table as it stood when each signal was due, free of late and corrected bars."""
+    return point_in_time.point_in_time_features(bars(spark, data_dir), cutoff_days)

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import backtest, metrics, models, split
+from tidemark.operators import backtest, drift, metrics, models, split
 from tidemark.operators.features import build_feature_table
 from tidemark.plans.prices import panel
 from tidemark.sources.tables import shared_work_dir, stored_copy
@@ -225,3 +225,58 @@ def validate_walk_forward(
 def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the models' quality and returns last: each is refitted every year from 2024 on and tested on the year that follows."""
     return validate_walk_forward(materialized_features(spark, data_dir), shared_work_dir(spark, "walk-forward"), rf_params=QUERY_RF_PARAMS)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how far each feature has moved from the values the models were trained on."""
+    return drift.feature_drift(split.time_split(materialized_features(spark, data_dir)))
+
+
+# Settings to try for each fitted model: the parameter's name and its values.
+CANDIDATES = {models.LOGISTIC_REGRESSION: ("reg_param", (0.001, 0.01, 0.1)), models.RANDOM_FOREST: ("max_depth", (4, 6, 8))}
+
+
+def tune_models(feature_table: DataFrame, models_path: str, candidates=None, rf_params: dict | None = None) -> DataFrame:
+    """Choose each model's setting on the latest part of the training period, then test the chosen ones once.
+
+    Every candidate is fitted on the earlier 80% of the training dates and
+    judged by its ROC area on the rest.  The best (ties: the smaller value) is
+    refitted on the whole train side, saved below ``models_path`` and scores
+    the test side, which no earlier step reads.
+    """
+    spark, candidates = feature_table.sparkSession, candidates or CANDIDATES
+    train, test, _ = split.train_test(feature_table)
+    earlier, later, _ = split.train_test(train, split_date=None)
+    grid = [(name, parameter, float(value)) for name, (parameter, values) in candidates.items() for value in values]
+
+    def scored(name: str, parameter: str, value: float, fit_on: DataFrame, rows: DataFrame):
+        chosen = {parameter: int(value) if parameter == "max_depth" else value}
+        model, found = fit_and_score(name, fit_on, rows, {**(rf_params or {}), **chosen}, chosen)
+        return model, found.withColumn("value", F.lit(value))
+
+    def quality(tasks: list[tuple], fit_on: DataFrame, rows: DataFrame, save: bool = False) -> dict[tuple, tuple]:
+        with ThreadPoolExecutor(len(candidates)) as pool:
+            fitted = list(pool.map(lambda task: scored(*task, fit_on, rows), tasks))
+            if save:
+                list(pool.map(lambda task, pair: models.save_model(pair[0], f"{models_path}/{task[0]}"), tasks, fitted))
+        together = fitted[0][1]
+        for _, other in fitted[1:]:
+            together = together.unionByName(other)
+        # One row per candidate.
+        return {(r["model"], r["value"]): (r["accuracy"], r["area_under_roc"])
+                for r in metrics.evaluate_signals(together, ["model", "value"]).collect()}
+
+    validated = quality(grid, earlier, later)
+    area = {task: validated.get((task[0], task[2]), (None, None))[1] for task in grid}
+    best = [max((t for t in grid if t[0] == name), key=lambda t: (area[t] is not None, area[t] or 0.0, -t[2])) for name in candidates]
+    tested = quality(best, train, test, save=True)
+    sizes = earlier.count(), later.count()
+    rows = [(*task, *sizes, area[task], task in best, *(tested.get((task[0], task[2]), (None, None)) if task in best else (None, None)))
+            for task in grid]
+    return spark.createDataFrame(rows, "model string, parameter string, value double, fit_rows long, validation_rows long, "
+                                       "validation_auc double, chosen boolean, test_accuracy double, test_auc double")
+
+
+def tune_direction_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which penalty and which tree depth suit the two fitted models, and how the chosen ones do on the test side."""
+    return tune_models(materialized_features(spark, data_dir), f"{shared_work_dir(spark, 'tuning')}/models", rf_params=QUERY_RF_PARAMS)
