@@ -33,6 +33,26 @@ def test_days_without_two_values_do_not_count(spark):
     assert [tuple(r) for r in feature_rank_correlation(table, ["f"]).collect()] == [("f", 0, None, None)]
 
 
+def test_ranks_share_ties_and_leave_out_missing_values(spark):
+    nan = float("nan")
+    rows = [(DAY, 0.3, 1.0, 5.0), (DAY, 0.1, 1.0, nan), (DAY, 0.1, 7.0, 2.0), (DAY, 0.2, nan, 2.0), (DAY, -0.4, None, 9.0), (DAY, None, 3.0, 3.0)]
+    rows += [(DAY + dt.timedelta(days=1), y, x, 1.0) for y, x in ((0.1, 1.0), (0.2, 2.0), (0.2, 3.0), (0.5, -1.0))]
+    table = spark.createDataFrame(rows, "date date, future_return double, f double, g double")
+    frame = pd.DataFrame(rows, columns=["date", "y", "f", "g"]).dropna(subset=["y"])
+    got = {r["feature"]: r for r in feature_rank_correlation(table, ["f", "g"]).collect()}
+    for name, dates in (("f", 2), ("g", 1)):
+        days = [d[name].rank().corr(d["y"].rank()) for _, d in frame.dropna(subset=[name]).groupby("date") if d[name].nunique() > 1]
+        assert got[name]["dates"] == len(days) == dates
+        assert got[name]["mean_correlation"] == pytest.approx(sum(days) / dates)
+    assert [tuple(r) for r in feature_rank_correlation(table.limit(0), ["f"]).collect()] == [("f", 0, None, None)]
+
+
+def test_rank_correlation_shuffles_once_by_date(spark, sf001, tmp_path):
+    features.feature_table(spark, sf001).write.parquet(str(tmp_path / "features"))
+    found = feature_rank_correlation(spark.read.parquet(str(tmp_path / "features")))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_consensus_averages_models_and_ignores_repeats(spark):
     rows = [("m", DAY, " a ", 1.0), ("m", DAY, "A", 1.0), ("m", DAY, "A", -3.0), ("n", DAY, "A", 1.0),
             ("n", DAY, "A", float("nan")), ("n", DAY, "B", 1.0), ("n", None, "A", 1.0)]

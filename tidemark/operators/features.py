@@ -203,21 +203,29 @@ def feature_rank_correlation(table: DataFrame, features: Sequence[str] | None =
     """How well each feature ranks tickers by their next return: the daily rank correlation, averaged over days.
 
     Equal values share the mean of their ranks.  A day counts if both sides
-    have at least two different values.  Every feature has a row.
+    have at least two different values.  Every feature has a row.  The rows are
+    shuffled once, by date, whatever the number of features.
     """
     features = list(features or feature_names())
-    long = table.where(F.col("future_return").isNotNull()).select("date", "future_return", F.inline(F.array(*[
-        F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("value")) for name in features
-    ]))).where(F.col("value").isNotNull() & ~F.isnan("value"))
-
-    def mean_rank(name: str) -> Column:
-        day = Window.partitionBy("feature", "date")
-        return F.rank().over(day.orderBy(name)) + (F.count(F.lit(1)).over(Window.partitionBy("feature", "date", name)) - 1) / 2
-
-    daily = long.select("feature", "date", mean_rank("value").alias("x"), mean_rank("future_return").alias("y")).groupBy(
-        "feature", "date").agg(F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("r"))
-    summary = daily.groupBy("feature").agg(
-        F.count("r").alias("dates"), F.avg("r").alias("mean_correlation"), F.stddev_samp("r").alias("stddev_correlation"))
-    named = table.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, features))).alias("feature"))
-    return named.join(summary, "feature", "left").select(
-        "feature", F.coalesce("dates", F.lit(0)).alias("dates"), "mean_correlation", "stddev_correlation")
+    values = {name: F.nanvl(F.col(name).cast("double"), F.lit(None).cast("double")).alias(name) for name in features}
+    rows = table.where(F.col("future_return").isNotNull()).select("date", "future_return", *values.values())
+
+    # Mean ranks up to shift and scale, which correlation ignores: rows up to this one less rows from this one on.
+    rising, falling = (Window.partitionBy("date").orderBy(order) for order in (F.asc("future_return"), F.desc("future_return")))
+
+    def own_rank(name: str) -> Column:
+        day = Window.partitionBy("date").orderBy(F.asc_nulls_last(name))
+        return F.when(F.col(name).isNotNull(), F.rank().over(day) + F.count(name).over(day))
+
+    def return_rank(name: str) -> Column:
+        """Among the day's rows that have the feature."""
+        return F.when(F.col(name).isNotNull(), F.count(name).over(rising) - F.count(name).over(falling))
+
+    ranked = rows.select("date", *[own_rank(name).alias(f"x_{name}") for name in features],
+                         *[return_rank(name).alias(f"y_{name}") for name in features])
+    daily = ranked.groupBy("date").agg(*[
+        F.try_divide(F.covar_pop(f"x_{name}", f"y_{name}"), F.stddev_pop(f"x_{name}") * F.stddev_pop(f"y_{name}")).alias(name)
+        for name in features])
+    return daily.agg(F.array(*[
+        F.struct(F.lit(name).alias("feature"), F.count(name).alias("dates"), F.avg(name).alias("mean_correlation"),
+                 F.stddev_samp(name).alias("stddev_correlation")) for name in features]).alias("_rows")).select(F.inline("_rows"))
