@@ -7,10 +7,12 @@ import hashlib
 import os
 import random
 import re
+import struct
 import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -128,6 +130,72 @@ def test_number_permutation_is_one_to_one(spark, size):
     assert sorted(r.p for r in places) == list(range(size))
 
 
+def hashed(value: bytes, seed: int = 42) -> int:
+    """Spark's xxhash64 of one value."""
+    h = xxhash.xxh64(value, seed=seed % 2**64).intdigest()
+    return h - 2**64 if h >= 2**63 else h
+
+
+def test_shards_can_be_computed_without_the_table(spark):
+    """A plain version of the keyed permutation gives every row's shard and slot."""
+    n, side = 150, 13
+
+    def moved(x: int) -> int:
+        left, right = divmod(x, side)
+        for i in range(6):
+            left, right = right, (left + hashed(f"shards/{i}".encode(), hashed(struct.pack("<q", right))) % side) % side
+        return left * side + right
+
+    rows = spark.range(n).selectExpr("id * 3 - 100 AS id")
+    got = {r.id: (r.shard, r.slot) for r in sharding.assign_shards(rows, "id", shards=8).collect()}
+    for number in range(n):
+        place = moved(number)
+        while place >= n:
+            place = moved(place)
+        assert got[number * 3 - 100] == (place % 8, place // 8)
+
+
+def plain_order_minhash(text: str) -> dict[int, tuple]:
+    """Per filled slot its k-mer and the next slot's, in text order."""
+    blank, kmers, i = " \t\n\r\f\v", [], 0
+    run = lambda at, inside: next((j for j in range(at, len(text)) if (text[j] in blank) == inside), len(text))
+    while (i := run(i, False)) < len(text):
+        end = run(i, True)
+        follow = run(min(i + 8, end), False)
+        kmers.append(text[i : min(follow + 8, run(follow, True))])
+        i = i + 1 if end - i > 8 else end
+    seen, minima = collections.Counter(), {}
+    for place, kmer in enumerate(kmers):
+        short = hashed(kmer.encode()) >> 24
+        h = hashed(struct.pack("<i", seen[short]), hashed(struct.pack("<q", short)))
+        seen[short] += 1
+        minima[h % 64] = min(minima.get(h % 64, (2**64, 0)), (h % 2**64 >> 31, place))
+    slots = sorted(minima)
+    pairs = {}
+    for slot, following in zip(slots, slots[1:] + slots[:1]):
+        (a, at), (b, other) = minima[slot], minima[following]
+        pairs[slot] = (slot, a, following, b) if at <= other else (following, b, slot, a, "turned")
+    return pairs
+
+
+def test_fingerprints_match_a_plain_version(spark):
+    base = sentence(11, 300)
+    texts = [" ".join(base), " ".join(base[:250] + sentence(12, 50)), " ".join(base[100:] + base[:100]), " \t".join(base[:40]) + "\n",
+             "abcdefgh" * 40, "x" + "abcdefgh" * 40, "漢字かな" * 30 + " é🙂", "a b", "", "  ", "the same " * 90, "the same " * 80]
+    prints = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select(
+        "id", fingerprints.order_minhash(F.col("text")).alias("p"))
+    near = prints.alias("x").join(prints.alias("y"), F.col("x.id") <= F.col("y.id")).select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"), fingerprints.likeness(F.col("x.p"), F.col("y.p")).alias("near"))
+    plain = [plain_order_minhash(t) for t in texts]
+    for r in prints.collect():
+        assert {i for i, v in enumerate(r.p) if v is not None} == set(plain[r.id])
+    for r in near.collect():
+        a, b = plain[r.a], plain[r.b]
+        filled = a.keys() | b.keys()
+        want = sum(a.get(s) == b.get(s) for s in filled) / len(filled) if filled else 1.0
+        assert r.near == pytest.approx(want), (r.a, r.b)
+
+
 def test_fingerprints_follow_edits(spark, docs):
     base = sentence(3, 400)
     texts = [base, base, base[:300] + sentence(4, 100), base[200:] + base[:200], sentence(5, 400), ["x"] * 400, ["x"] * 300, []]
