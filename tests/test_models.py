@@ -7,6 +7,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators import models
 from tidemark.operators.metrics import accuracy_and_weighted_f1
@@ -94,3 +95,13 @@ def test_walk_forward_baseline_by_hand(spark, tmp_path):
     assert got[2024]["cumulative_return"] == pytest.approx((0.1 - 0.001 + 0) / 2)
     assert got[2025]["cumulative_return"] == pytest.approx((1 + (0.2 + 0.4 - 0.001) / 2) * 0.5 - 1)
     assert got[2025]["buy_hold_return"] == pytest.approx(1.3 * 0.5 - 1)
+
+
+def test_rows_arranged_once_serve_fits_on_any_period(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(40)]
+    rows = [(t, d, float(i % 2), float(i)) for t in "CAB" for i, d in enumerate(days)]
+    table = spark.createDataFrame(rows, "ticker string, date date, label double, ma5 double")
+    arranged, early = models.arranged_for_fits(table), F.col("date") < F.lit(days[25])
+    alone = models.stable_training_input(table.where(early))
+    assert arranged.where(early).rdd.glom().collect() == alone.rdd.glom().collect()
+    arranged.unpersist()
