@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import backtest as bt
-from tidemark.operators.features import build_feature_table
+from tidemark.operators.features import build_feature_table, feature_names
 from tidemark.operators.ingest import clean_price_panel
 from tidemark.operators import models
 from tidemark.plans.price_store import arrival_day, last_committed_day, read_stored_prices, upsert_daily_batches
@@ -143,3 +143,11 @@ def test_bars_that_arrive_after_their_day_was_applied_are_not_lost(spark):
     upsert_daily_batches(spark, at_noon, store)
     assert upsert_daily_batches(spark, bars, store) == []
     assert sorted(read_stored_prices(spark, store).collect()) == sorted(clean_price_panel(bars).collect())
+
+
+def test_refreshed_features_are_shuffled_once_and_scores_hold_no_copy_of_them(spark, tmp_path):
+    table = feature_table(str(tmp_path / "features"), 4)
+    dealt = table.dealt(clean_price_panel(made_up_bars(spark, n_days=12)).localCheckpoint())
+    refreshed = build_feature_table(dealt, entity=[PART, "ticker"])
+    assert refreshed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert not set(feature_names()) & set(score_table(str(tmp_path / "scores")).read(spark).columns)
