@@ -130,3 +130,10 @@ def test_odd_tickers_survive_csv_files_of_one_line_a_record(spark, tmp_path):
     assert sorted(r["ticker"] for r in read_prices(spark, str(tmp_path / "csv")).collect()) == sorted(tickers)
     lines = sum(len(f.read_text().splitlines()) - 1 for f in (tmp_path / "csv").glob("*.csv"))
     assert lines == len(tickers)
+
+
+def test_a_wide_frame_may_name_tickers_with_quotes(spark):
+    ticker = "A'B`C\\D"  # made up for this test
+    frame = spark.createDataFrame([("2024-01-02", (1.0, 2.0))], f"date string, `{ticker.replace('`', '``')}` struct<Open: double, Close: double>")
+    row = unpivot_wide_prices(frame).first()
+    assert (row["ticker"], row["open"], row["close"], row["adj_close"]) == (ticker, 1.0, 2.0, 2.0)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,20 +50,20 @@ def _name(ticker: str) -> str:
     return ticker.strip().upper()
 
 
-def _group(ticker: str, getters: dict[str, Column]) -> Column:
-    values = []
-    for field in VALUE_COLUMNS:
-        if field in getters:
-            values.append(getters[field].cast("double").alias(field))
-        elif field == "adj_close" and "close" in getters:
-            values.append(getters["close"].cast("double").alias(field))
-        else:
-            values.append(F.lit(None).cast("double").alias(field))
-    return F.struct(F.lit(_name(ticker)).alias("ticker"), *values)
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _ticker_columns(wide: DataFrame, date_col: str, tickers: Sequence[str] | None) -> dict[str, dict[str, Column]]:
-    """For every ticker group of a frame with two header levels, its price fields by their plain names."""
+def _group(ticker: str, getters: dict[str, str]) -> str:
+    """One ticker's row as SQL, from the SQL names of its fields; a frame may have too many tickers for single columns."""
+    sources = {"adj_close": getters.get("close", "NULL"), **getters}
+    values = ", ".join(f"CAST({sources.get(field, 'NULL')} AS DOUBLE) AS {field}" for field in VALUE_COLUMNS)
+    name = _name(ticker).replace("\\", "\\\\").replace("'", "\\'")
+    return f"struct('{name}' AS ticker, {values})"
+
+
+def _ticker_columns(wide: DataFrame, date_col: str, tickers: Sequence[str] | None) -> dict[str, dict[str, str]]:
+    """For every ticker group of a frame with two header levels, the SQL names of its price fields by their plain names."""
     structs = [f for f in wide.schema.fields if isinstance(f.dataType, StructType) and f.name != date_col]
     outer = [f.name for f in structs]
     inner = sorted({g.name for f in structs for g in f.dataType.fields})
@@ -75,8 +75,8 @@ def _ticker_columns(wide: DataFrame, date_col: str, tickers: Sequence[str] | Non
         found = [len({normalize_field_name(n) for n in level} & set(VALUE_COLUMNS)) for level in (inner, outer)]
     if found[0] == found[1]:
         raise ValueError("cannot tell which header level of the wide frame holds tickers; name them in `tickers`")
-    cells = [(f.name, g.name, F.col(f"`{f.name}`").getField(g.name)) for f in structs for g in f.dataType.fields]
-    groups: dict[str, dict[str, Column]] = {}
+    cells = [(f.name, g.name, f"{_quoted(f.name)}.{_quoted(g.name)}") for f in structs for g in f.dataType.fields]
+    groups: dict[str, dict[str, str]] = {}
     for first, second, value in cells:
         ticker, field = (first, second) if found[0] > found[1] else (second, first)
         if normalize_field_name(field) in VALUE_COLUMNS:
@@ -103,7 +103,7 @@ def unpivot_wide_prices(wide: DataFrame, date_col: str | None = None, tickers: S
     if not any(isinstance(f.dataType, StructType) and f.name != date_col for f in wide.schema.fields):
         if tickers is None or len(tickers) != 1:
             raise ValueError("a flat wide frame must hold exactly one ticker, named in `tickers`")
-        getters = {normalize_field_name(c): F.col(f"`{c}`") for c in wide.columns if c != date_col}
+        getters = {normalize_field_name(c): _quoted(c) for c in wide.columns if c != date_col}
         if not getters.keys() & set(VALUE_COLUMNS):
             raise ValueError("the flat frame has no price fields")
         groups = [_group(tickers[0], getters)]
@@ -113,6 +113,6 @@ def unpivot_wide_prices(wide: DataFrame, date_col: str | None = None, tickers: S
                   if wanted is None or _name(t) in wanted]
     if not groups:
         return wide.sparkSession.createDataFrame([], "date date, ticker string, " + ", ".join(f"{c} double" for c in VALUE_COLUMNS))
-    parts = [wide.select(F.to_date(F.col(f"`{date_col}`")).alias("date"), F.inline(F.array(*groups[at : at + GROUPS])))
+    parts = [wide.select(F.to_date(F.col(f"`{date_col}`")).alias("date"), F.expr(f"inline(array({', '.join(groups[at : at + GROUPS])}))"))
              for at in range(0, len(groups), GROUPS)]
     return union_by_name(parts).where(F.col("close").isNotNull()).select(*PRICE_COLUMNS)
