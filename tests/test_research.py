@@ -50,7 +50,9 @@ def test_ranks_share_ties_and_leave_out_missing_values(spark):
 def test_rank_correlation_shuffles_once_by_date(spark, sf001, tmp_path):
     features.feature_table(spark, sf001).write.parquet(str(tmp_path / "features"))
     found = feature_rank_correlation(spark.read.parquet(str(tmp_path / "features")))
-    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Sort [") == 1  # every sort of a task holds all of its rows
 
 
 def test_consensus_averages_models_and_ignores_repeats(spark):

@@ -10,10 +10,13 @@ ticker never overloads a task whatever the number of tickers.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidemark.sources.prices import PRICE_COLUMNS
 
@@ -210,28 +213,24 @@ def feature_rank_correlation(table: DataFrame, features: Sequence[str] | None =
 
     Equal values share the mean of their ranks.  A day counts if both sides
     have at least two different values.  Every feature has a row.  The rows are
-    shuffled once, by date, whatever the number of features.
+    shuffled and sorted once, by date, whatever the number of features; a task
+    then holds one day's tickers at a time.
     """
     features = list(features or feature_names())
-    values = {name: F.nanvl(F.col(name).cast("double"), F.lit(None).cast("double")).alias(name) for name in features}
-    rows = table.where(F.col("future_return").isNotNull()).select("date", "future_return", *values.values())
-
-    # Mean ranks up to shift and scale, which correlation ignores: rows up to this one less rows from this one on.
-    rising, falling = (Window.partitionBy("date").orderBy(order) for order in (F.asc("future_return"), F.desc("future_return")))
-
-    def own_rank(name: str) -> Column:
-        day = Window.partitionBy("date").orderBy(F.asc_nulls_last(name))
-        return F.when(F.col(name).isNotNull(), F.rank().over(day) + F.count(name).over(day))
-
-    def return_rank(name: str) -> Column:
-        """Among the day's rows that have the feature."""
-        return F.when(F.col(name).isNotNull(), F.count(name).over(rising) - F.count(name).over(falling))
-
-    ranked = rows.select("date", *[own_rank(name).alias(f"x_{name}") for name in features],
-                         *[return_rank(name).alias(f"y_{name}") for name in features])
-    daily = ranked.groupBy("date").agg(*[
-        F.try_divide(F.covar_pop(f"x_{name}", f"y_{name}"), F.stddev_pop(f"x_{name}") * F.stddev_pop(f"y_{name}")).alias(name)
-        for name in features])
+    rows = table.where(F.col("future_return").isNotNull()).select(
+        "date", F.col("future_return").cast("double"), *[F.col(name).cast("double").alias(name) for name in features])
+
+    def correlate(day: pd.DataFrame) -> pd.DataFrame:
+        found = {}
+        for name in features:
+            known = day[day[name].notna()]
+            x, y = known[name].rank(), known["future_return"].rank(na_option="bottom")
+            x, y = (x - x.mean()).to_numpy(), (y - y.mean()).to_numpy()
+            spread = math.sqrt(x @ x) * math.sqrt(y @ y)
+            found[name] = [x @ y / spread if spread else None]
+        return pd.DataFrame(found, dtype="float64")
+
+    daily = rows.groupBy("date").applyInPandas(correlate, StructType([StructField(name, DoubleType()) for name in features]))
     return daily.agg(F.array(*[
         F.struct(F.lit(name).alias("feature"), F.count(name).alias("dates"), F.avg(name).alias("mean_correlation"),
                  F.stddev_samp(name).alias("stddev_correlation")) for name in features]).alias("_rows")).select(F.inline("_rows"))
