@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of_spark
 from tidemark.operators.features import build_feature_table, feature_names
 from tidemark.operators.ingest import clean_price_panel
-from tidemark.operators.point_in_time import point_in_time_features
+from tidemark.operators.point_in_time import DEPTH, bar_versions, known_histories, point_in_time_features
 from tidemark.plans import backtest
 from tidemark.sources.tables import read_table
 
@@ -59,6 +59,12 @@ def test_punctual_bars_give_the_feature_table(spark):
     assert_close(by_key(point_in_time_features(bars)), by_key(build_feature_table(clean_price_panel(bars))))
 
 
+def test_each_date_is_one_row_with_its_history(spark):
+    histories = known_histories(bar_versions(invented_bars(spark, {3: 9}))).collect()
+    assert len(histories) == 59  # all dates but the late one
+    assert min(len(r["bars"]) for r in histories if r["date"] > dt.date(2024, 2, 1)) >= DEPTH
+
+
 def test_long_outage_counts_once_it_is_delivered(spark):
     bars = invented_bars(spark, {i: 50 - i for i in range(10, 45)})
     got = by_key(point_in_time_features(bars))
