@@ -105,3 +105,14 @@ def test_rows_arranged_once_serve_fits_on_any_period(spark):
     alone = models.stable_training_input(table.where(early))
     assert arranged.where(early).rdd.glom().collect() == alone.rdd.glom().collect()
     arranged.unpersist()
+
+
+def test_training_rows_are_cut_by_cores_not_by_table_size(spark):
+    table, key = planted(spark, 60).withColumn("ma5", F.col("x1")), "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "5000")
+    try:
+        parts = models.stable_training_input(table).rdd.getNumPartitions()
+    finally:
+        spark.conf.set(key, before)
+    assert parts == models.FIT_PARTS_PER_CORE * spark.sparkContext.defaultParallelism
