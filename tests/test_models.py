@@ -116,3 +116,13 @@ def test_training_rows_are_cut_by_cores_not_by_table_size(spark):
     finally:
         spark.conf.set(key, before)
     assert parts == models.FIT_PARTS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def test_a_lone_logistic_fit_shuffles_no_training_rows(spark, tmp_path, monkeypatch):
+    from tidemark.plans import models as plans
+
+    monkeypatch.setattr(models, "arranged_for_fits", lambda *_: pytest.fail("the rows were arranged"))
+    data = planted(spark).toDF("date", "ticker", "close", "future_return", "label", "baseline_prediction", "ma5", "ma10")
+    history = plans.run_training(spark, data, *[str(tmp_path / x) for x in ("predictions", "models", "metrics")], split_date="2020-06-01",
+                                 which=["logistic_regression"], lr_params={"features": ["ma5", "ma10"]})
+    assert history.first()["accuracy"] > 0.8

@@ -87,7 +87,7 @@ def store_predictions(predictions: DataFrame, path: str) -> None:
 def fit_and_score(name: str, train: DataFrame, test: DataFrame, rf_params: dict | None = None, lr_params: dict | None = None):
     """Fit the model called ``name`` on ``train``: ``(model, predictions for test)``; the baseline has no model and no scores.
 
-    ``train`` comes from :func:`tidemark.operators.models.arranged_for_fits`.
+    For a forest, ``train`` comes from :func:`tidemark.operators.models.arranged_for_fits`.
     """
     if name == models.BASELINE:
         none = F.lit(None).cast("array<double>")
@@ -117,12 +117,13 @@ def run_training(
     Predictions are written partitioned by model with dynamic partition
     overwrite, so re-running one model replaces only its part.
     """
-    _, test, cut = split.train_test(feature_table, split_date, fraction)
+    train, test, cut = split.train_test(feature_table, split_date, fraction)
     unknown = [m for m in which if m not in models.MODELS]
     if unknown:
         raise ValueError(f"unknown models {unknown}; choose from {models.MODELS}")
 
-    arranged = models.arranged_for_fits(feature_table.where(F.col("date") <= F.lit(cut)), rf_params, lr_params)
+    # Only forests draw their samples by a row's place; other fits read the table as it is stored.
+    arranged = models.arranged_for_fits(train, rf_params, lr_params) if models.RANDOM_FOREST in which else train
 
     def train_one(name: str) -> DataFrame:
         model, preds = fit_and_score(name, arranged, test, rf_params, lr_params)
@@ -133,7 +134,8 @@ def run_training(
     # their jobs side by side on the same executors.
     with ThreadPoolExecutor(max_workers=max(len(which), 1)) as pool:
         scored = list(pool.map(train_one, which))
-    arranged.unpersist()
+    if arranged is not train:
+        arranged.unpersist()
     all_preds = scored[0]
     for df in scored[1:]:
         all_preds = all_preds.unionByName(df)
