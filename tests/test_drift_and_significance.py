@@ -23,6 +23,14 @@ def test_drift_of_small_samples(spark):
         ("f", dt.date(2024, 2, 1), 4, 2, 0.5), ("f", dt.date(2024, 3, 1), 4, 1, 1.0)]
 
 
+def test_drift_sorts_once_for_all_features(spark):
+    rows = [(side, DAY, float(i), float(-i)) for side in ("train", "test") for i in range(9)]
+    found = feature_drift(spark.createDataFrame(rows, "split string, date date, f double, g double"), ["f", "g"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join") == 0 and plan.count("Sort [part") == 1
+    assert {r["distance"] for r in found.collect()} == {0.0}
+
+
 def test_drift_matches_sorted_arrays(spark, sf001):
     table = models.split.time_split(models.materialized_features(spark, sf001))
     pdf = table.toPandas()
