@@ -137,3 +137,24 @@ def test_a_wide_frame_may_name_tickers_with_quotes(spark):
     frame = spark.createDataFrame([("2024-01-02", (1.0, 2.0))], f"date string, `{ticker.replace('`', '``')}` struct<Open: double, Close: double>")
     row = unpivot_wide_prices(frame).first()
     assert (row["ticker"], row["open"], row["close"], row["adj_close"]) == (ticker, 1.0, 2.0, 2.0)
+
+
+def test_a_wide_frame_may_have_tickers_as_keys_of_maps(spark, tmp_path):
+    """Far more tickers than a schema can name, in both header orders."""
+    group = "named_struct('Open', id + 0.5D, 'Adj Close', IF(id % 2 = 0, id + 2D, NULL), 'Close', IF(id = 7, NULL, id + 1D), 'Dividends', 0D)"
+    entries = f"transform(sequence(0, 19999), id -> struct(concat(' t', id), {group}))"
+    outer = spark.sql(f"SELECT DATE'2024-01-02' + CAST(d.id AS INT) AS date, map_from_entries({entries}) AS quotes FROM range(2) d").localCheckpoint()
+    fields = outer.selectExpr("date", *[f"transform_values(quotes, (t, g) -> g.`{f}`) AS `{f}`" for f in ("Adj Close", "Close", "Dividends")],
+                              "map_filter(transform_values(quotes, (t, g) -> g.Open), (t, v) -> v > 9) AS Open")
+    for frame, lowest in ((outer, 0.5), (fields, None)):
+        rows = unpivot_wide_prices(frame)
+        assert rows.count() == 2 * 19_999 and rows.where("ticker = 'T7'").count() == 0
+        got = unpivot_wide_prices(frame, tickers=["t0", "T11", "GONE"]).orderBy("date", "ticker").collect()
+        assert [r[:] for r in got[:2]] == [(dt.date(2024, 1, 2), "T0", lowest, None, None, 1.0, 2.0, None),
+                                           (dt.date(2024, 1, 2), "T11", 11.5, None, None, 12.0, None, None)]
+    (tmp_path / "lists").mkdir()
+    (tmp_path / "lists" / "a.txt").write_text("t5\nt7\nt19999\n")
+    stored = import_watch_list_prices(outer, str(tmp_path / "lists"), str(tmp_path / "out"), start="2024-01-03").collect()
+    assert sorted((r["ticker"], r["date"].day, r["close"]) for r in stored) == [("T19999", 3, 20000.0), ("T5", 3, 6.0)]
+    with pytest.raises(ValueError, match="not tickers"):
+        unpivot_wide_prices(outer.selectExpr("date", "transform_values(quotes, (t, g) -> named_struct('X', 1D)) AS quotes"))

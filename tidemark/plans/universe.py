@@ -11,7 +11,7 @@ from tidemark.operators import universe as uv
 from tidemark.operators.ingest import select_date_range
 from tidemark.operators.reshape import frame_tickers, unpivot_wide_prices
 from tidemark.plans.prices import bars, panel
-from tidemark.sources.prices import write_prices, write_report_csv
+from tidemark.sources.prices import PRICE_COLUMNS, write_prices, write_report_csv
 from tidemark.sources.run_folders import read_watch_lists
 from tidemark.sources.tables import UNIVERSE_LINES, read_table, stored_copy
 
@@ -61,15 +61,17 @@ def import_watch_list_prices(
     Writes ``prices.parquet``, ``prices_csv`` and ``missing_tickers`` below
     ``output_dir`` and returns the stored prices, one row for each ticker and
     date with ``start <= date < end``.  Requested tickers without bars are
-    reported and skipped; if that is all of them, the import fails.  Only the
-    tickers that the frame's header names reach the driver.
+    reported and skipped; if that is all of them, the import fails.  Only
+    tickers that are columns of the frame reach the driver, not keys of its maps.
     """
     spark = frame.sparkSession
     requested = stored_copy(uv.resolve_universe(read_watch_lists(spark, lists_folder)).select("ticker").distinct(), "requested")
-    offered = spark.createDataFrame([(t,) for t in frame_tickers(frame)], "ticker string")
-    tickers = [r["ticker"] for r in offered.join(requested, "ticker", "left_semi").collect()]
+    tickers = frame_tickers(frame)
+    if tickers is not None:  # only the requested columns are read
+        offered = spark.createDataFrame([(t,) for t in tickers], "ticker string")
+        tickers = [r["ticker"] for r in offered.join(requested, "ticker", "left_semi").collect()]
     prices = select_date_range(unpivot_wide_prices(frame, tickers=tickers), start, end)
-    write_prices(prices, f"{output_dir}/prices.parquet")
+    write_prices(prices.join(requested, "ticker", "left_semi").select(*PRICE_COLUMNS), f"{output_dir}/prices.parquet")
     stored = spark.read.parquet(f"{output_dir}/prices.parquet")
     write_prices(stored, csv_path=f"{output_dir}/prices_csv")
     write_report_csv(requested.join(stored, "ticker", "left_anti"), f"{output_dir}/missing_tickers")
