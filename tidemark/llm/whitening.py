@@ -98,7 +98,11 @@ class Whitening:
         x = x if fits else x.astype(object)
         far = self.rows * x - (self.sums.astype(np.int64) if fits else self.sums)
         exact = far if x.shape[1] * int(np.abs(far).max()) ** 2 < 2**62 else far.astype(object)
-        return [Decimal(int(d)) for d in (exact * exact).sum(axis=1)], (far / self.rows).astype(float) @ self.matrix
+        # Summed in one order for every row, so equal vectors stay equal; a matrix product may round rows differently.
+        whitened = np.zeros((len(x), self.matrix.shape[1]))
+        for values, weights in zip((far / self.rows).astype(float).T, self.matrix):
+            whitened += np.outer(values, weights)
+        return [Decimal(int(d)) for d in (exact * exact).sum(axis=1)], whitened
 
 
 def fit_whitening(vectors: DataFrame, components: int = COMPONENTS) -> dict[int, Whitening]:
