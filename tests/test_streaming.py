@@ -151,3 +151,15 @@ def test_refreshed_features_are_shuffled_once_and_scores_hold_no_copy_of_them(sp
     refreshed = build_feature_table(dealt, entity=[PART, "ticker"])
     assert refreshed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert not set(feature_names()) & set(score_table(str(tmp_path / "scores")).read(spark).columns)
+
+
+def test_features_of_merged_bars_are_computed_without_another_shuffle(spark, tmp_path):
+    bars, exchanges, rows = made_up_bars(spark, n_days=12), [], []
+
+    def derive(merged, parts):
+        for table in (merged, build_feature_table(merged, entity=[PART, "ticker"])):
+            rows.append(table.count())
+            exchanges.append(table._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+
+    touched = merge_bars(price_table(str(tmp_path / "prices"), 4), bars, derive)
+    assert touched and rows == [24, 12] and exchanges[0] == exchanges[1]
